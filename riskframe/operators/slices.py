@@ -96,7 +96,7 @@ class Slices:
         return self.carry(sliced, summary, carried).withColumns(totals)
 
     def _in_order(self, *subgroup: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *subgroup).orderBy(SLICE)
+        return Window.partitionBy(*self.keys, *subgroup).orderBy(F.coalesce(SLICE, F.lit(0)))
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -60,6 +60,9 @@ def write_hostile_copy(source_dir, target_dir) -> str:
     draw = random.Random(1)
     for name, schema in TABLES.items():
         rows = read_rows(source_dir, name)
+        if name == "score_log":
+            # Copies must stay equal, so they are made again after the corruption.
+            rows = list({row["txn_id"]: row for row in rows}.values())
         protected = _NEVER_NULL | ({"is_fraud"} if name == "wide_train" else set())
         kinds = {field.name: field.dataType.simpleString() for field in schema if field.name not in protected}
         for row in [] if name in _CLEAN_TABLES else rows:
