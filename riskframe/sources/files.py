@@ -62,6 +62,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a report or a model's settings as one new JSON file. Non-finite numbers become null."""
     text = json.dumps(_strict(document), indent=2, default=str)
     system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} already exists; outputs are never overwritten")
     stream = system.create(location, False)
     try:
         stream.write(text.encode())

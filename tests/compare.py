@@ -37,6 +37,12 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_near_rank(values, found: float, share: float, tolerance: float) -> None:
+    """``found`` is the quantile ``share`` of ``values``, give or take ``tolerance`` in rank."""
+    values = np.asarray(values)
+    assert np.mean(values < found) <= share + tolerance and np.mean(values <= found) >= share - tolerance
+
+
 def pairwise_auc(scores, labels) -> float:
     scores, labels = np.asarray(scores), np.asarray(labels)
     margins = scores[labels == 1][:, None] - scores[labels == 0][None, :]

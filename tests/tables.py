@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -45,7 +46,11 @@ def write_rows(data_dir, name: str, rows: list[dict], parts: int = 1) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     table, size = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), math.ceil(len(rows) / parts)
     for part in range(parts):
-        pq.write_table(table.slice(part * size, size), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+        # A running stream must see the file whole, and takes files in the order of their modification times.
+        number, hidden = len(list(folder.iterdir())), folder / "_arriving"
+        pq.write_table(table.slice(part * size, size), hidden)
+        os.utime(hidden, (START.timestamp() + number,) * 2)
+        hidden.rename(folder / f"part-{number:03d}.parquet")
     return str(data_dir)
 
 
