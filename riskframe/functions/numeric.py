@@ -46,6 +46,11 @@ def ratio(numerator: ColumnLike, denominator: ColumnLike, default: float | None
     return quotient if default is None else F.coalesce(quotient, F.lit(default))
 
 
+def big_count(count: ColumnLike) -> Column:
+    """A count in a type in which the product of two is exact and cannot overflow."""
+    return as_column(count).cast("decimal(18,0)")
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.lit(low), F.least(F.lit(high), value))
 

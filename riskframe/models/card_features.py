@@ -17,6 +17,8 @@ from riskframe.sources.schemas import CARD_INPUTS
 
 CARD_FEATURES = [*CARD_INPUTS, "hour_index", "time_period", "amount_log", "amount_bin"]
 
+STATE_FILE = "preprocessing.json"
+
 AMOUNT_BINS = 10
 # Upper ends of the fixed amount bands; the last band is open.
 AMOUNT_BAND_ENDS = (50.0, 100.0, 300.0)
@@ -43,12 +45,12 @@ class CardFeatures:
         """Derive and standardise all features; other columns pass through."""
         return self.scaler.apply(self.derive(cards))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_json(spark, f"{folder}/{STATE_FILE}", asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> CardFeatures:
-        state = files.read_json(spark, path, "card preprocessing state")
+    def load(cls, spark: SparkSession, folder: str) -> CardFeatures:
+        state = files.read_json(spark, f"{folder}/{STATE_FILE}", "card preprocessing state")
         return cls(state["amount_edges"], Scaler(**state["scaler"]))
 
 

@@ -52,12 +52,11 @@ class Term:
 
     def standardised(self) -> Column:
         """The feature's scaled value; a null or non-finite input counts as 0 before scaling."""
-        return F.expr(self.standardised_sql())
+        return F.expr(f"{self.centred_sql()} * {double_sql(1 / self.feature_scale)}")
 
-    def standardised_sql(self, unit: float = 1.0) -> str:
+    def centred_sql(self) -> str:
         value = finite_sql(REQUEST_FIELDS.get(self.feature, self.feature), 0.0)
-        centred = f"{value} * {double_sql(unit)} - {double_sql(self.feature_mean * unit)}"
-        return f"({centred}) / {double_sql(self.feature_scale)}"
+        return f"({value} - {double_sql(self.feature_mean)})"
 
 
 @dataclass(frozen=True)
@@ -93,7 +92,8 @@ class LinearModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``model_score``."""
-        parts = [f"{double_sql(term.weight)} * ({term.standardised_sql(_HEADROOM)})" for term in self.terms]
+        slopes = {term: _HEADROOM * term.weight / term.feature_scale for term in self.terms}
+        parts = [f"{term.centred_sql()} * {double_sql(slope)}" for term, slope in slopes.items()]
         log_odds = F.expr(f"({' + '.join(parts)}) / {double_sql(_HEADROOM)} + {double_sql(self.intercept)}")
         return rows.withColumn("log_odds", log_odds).withColumn("model_score", sigmoid("log_odds"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import double_sql, finite, finite_sql
-from riskframe.operators.rows import melt
+from riskframe.operators.rows import of_finite, per_column
 
 
 @dataclass(frozen=True)
@@ -22,20 +22,22 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        cells = melt(rows, columns).withColumn("value", finite("value", 0.0))
-        varies = F.min("value") < F.max("value")
-        moments = cells.groupBy("feature").agg(
-            finite(F.when(varies, F.avg("value")).otherwise(F.min("value")), 0.0),
-            finite(F.when(varies, F.nullif(F.stddev_pop("value"), F.lit(0.0))), 1.0),
+        functions = {"low": "min", "high": "max", "mean": "avg", "std": "stddev_pop"}
+        varies = F.col("low") < F.col("high")
+        moments = per_column(rows, columns, of_finite(functions, default=0.0)).select(
+            "feature",
+            finite(F.when(varies, F.col("mean")).otherwise(F.col("low")), 0.0),
+            finite(F.when(varies & (F.col("std") > 0), F.col("std")), 1.0),
         )
         found = {name: (mean, scale) for name, mean, scale in moments.collect()}
-        means, scales = zip(*(found.get(name, (0.0, 1.0)) for name in columns), strict=True)
+        means, scales = zip(*(found[name] for name in columns), strict=True)
         return cls(list(columns), list(means), list(scales))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace the fitted columns by their standardised values."""
+        # Checked divisions would make the generated code too long for the JVM to compile.
         scaled = {
-            name: f"({finite_sql(name, 0.0)} - {double_sql(mean)}) / {double_sql(scale)} AS {name}"
+            name: f"({finite_sql(name, 0.0)} - {double_sql(mean)}) * {double_sql(1 / scale)} AS {name}"
             for name, mean, scale in zip(self.columns, self.means, self.scales, strict=True)
         }
         return rows.selectExpr(*(scaled.get(name, name) for name in rows.columns))

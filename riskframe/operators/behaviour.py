@@ -14,11 +14,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import exceeds, finite, ratio
+from riskframe.functions.text import non_empty
 from riskframe.operators.rows import LABEL, labelled
-from riskframe.operators.slices import SLICE, Slices
+from riskframe.operators.slices import Slices
+from riskframe.session import concurrently
 
 TIME = "event_time"
 
+# The flags that backtests and explanations use, with the key whose history each follows.
+HISTORY_FLAGS = {
+    "amount_very_high": "customer_id",
+    "amount_high": "customer_id",
+    "velocity_high": "customer_id",
+    "device_new": "device_id",
+}
+
 
 def timeline(log: DataFrame, key: str) -> Slices:
     """Time slices of each customer's or device's history, drawn from the raw log."""
@@ -133,7 +143,17 @@ def with_gap_anomaly(rows: DataFrame, slices: Slices, limit: float = 3.0) -> Dat
     usual = {"_mean": F.avg("_log"), "_std": F.stddev_pop("_log"), "_low": F.min("_log"), "_high": F.max("_log")}
     deviations = F.when(F.col("_low") < F.col("_high"), ratio(F.col("_log") - F.col("_mean"), "_std"))
     flag = exceeds(F.abs(deviations), limit).alias("sequence_anomaly")
-    return slices.over_group(gaps.select(*rows.columns, SLICE, "gap_s", "_log"), usual).select(*rows.columns, "gap_s", flag)
+    return slices.over_group(gaps, usual).select(*rows.columns, "gap_s", flag)
+
+
+def with_history_flags(log: DataFrame) -> DataFrame:
+    """Add ``HISTORY_FLAGS`` to a stored log without copies. They are false where the customer or device is unknown."""
+    by_customer, by_device = concurrently(
+        log.sparkSession, lambda: timeline(log, "customer_id"), lambda: timeline(log, "device_id")
+    )
+    flagged = with_velocity(with_amount_deviation(with_first_seen(log, by_device), by_customer), by_customer)
+    known = {"customer_id": F.col("customer_id").isNotNull(), "device_id": non_empty("device_id").isNotNull()}
+    return flagged.select(*log.columns, *((known[key] & F.col(flag)).alias(flag) for flag, key in HISTORY_FLAGS.items()))
 
 
 def backtest(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

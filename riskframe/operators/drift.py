@@ -8,9 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import ColumnLike, as_column, bin_index, clamp, doubles, grid_ceiling, ratio
-from riskframe.operators.ranking import class_counts, wide
-from riskframe.operators.rows import SCORE, labelled_scores
+from riskframe.functions.numeric import (
+    ColumnLike,
+    as_column,
+    big_count,
+    bin_index,
+    clamp,
+    doubles,
+    grid_ceiling,
+    is_finite,
+    ratio,
+)
+from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.ranking import class_counts
+from riskframe.operators.rows import SCORE, labelled_scores, melt, tagged_union
+from riskframe.sources.workspace import pin
 
 GREEN, YELLOW, RED = STATUSES = ("green", "yellow", "red")
 
@@ -51,7 +63,7 @@ def score_bins(scores: DataFrame, by: Sequence[ColumnLike] = ()) -> DataFrame:
     counts = F.array(*(F.count_if(F.col("_bin") == index) for index in range(PSI_BINS)))
     binned = scores.withColumn("_bin", bin_index(SCORE, PSI_EDGES))
     totals = binned.groupBy(*by).agg(F.count("*").alias("n_rows"), counts.alias("counts"))
-    smoothed = F.transform("counts", lambda n: (n + PSI_EPSILON) / (F.col("n_rows") + PSI_BINS * PSI_EPSILON))
+    smoothed = F.transform("counts", lambda count: _smoothed_share(count, F.col("n_rows")))
     return totals.withColumn("shares", smoothed)
 
 
@@ -69,7 +81,7 @@ class Baseline:
 
     def contributions(self) -> Column:
         """Over ``score_bins``: each bin's part in the population stability index."""
-        return F.zip_with("shares", doubles(self.shares), lambda now, then: (now - then) * F.log(now / then))
+        return F.zip_with("shares", doubles(self.shares), _contribution)
 
     def psi(self) -> Column:
         """Over ``score_bins``: the population stability index."""
@@ -88,6 +100,26 @@ class Baseline:
         return score_bins(current).withColumns(columns).select(F.inline(F.arrays_zip(*columns)))
 
 
+def feature_stability(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stability index of each column, over the exact deciles of ``expected`` and one more bin for missing values."""
+    shares = {f"decile_{step}": step / PSI_BINS for step in range(1, PSI_BINS)}
+    deciles = pin(exact_quantiles(melt(expected, columns), ["feature"], "value", shares))
+    sides = {"expected": melt(expected, columns), "actual": melt(actual, columns)}
+    # The deciles have one row per column.
+    cells = tagged_union("side", sides).join(F.broadcast(deciles), "feature", "left")
+    decile = sum(F.when(F.col("value") > F.col(edge), 1).otherwise(0) for edge in shares)
+    counts = cells.groupBy("feature", F.when(is_finite("value"), decile).alias("bin")).agg(
+        *(F.count_if(F.col("side") == side).alias(side) for side in sides)
+    )
+    feature = Window.partitionBy("feature")
+    spread = counts.withColumns({side: _smoothed_share(F.col(side), F.sum(side).over(feature)) for side in sides})
+    is_missing = F.col("bin").isNull().cast("double")
+    return spread.groupBy("feature").agg(
+        *(F.sum(is_missing * F.col(side)).alias(f"{side}_missing_rate") for side in sides),
+        F.sum(_contribution(F.col("actual"), F.col("expected"))).alias("psi"),
+    )
+
+
 def ks_curve(scores: DataFrame, steps: int = KS_STEPS) -> DataFrame:
     """Both classes' cumulative shares on an even grid over [0, 1], with the points of widest gap marked.
 
@@ -106,7 +138,7 @@ def ks_curve(scores: DataFrame, steps: int = KS_STEPS) -> DataFrame:
         *(F.sum(name).over(up_to).alias(name) for name in ("fraud", "legit")),
         *(F.sum(name).over(whole).alias(f"all_{name}") for name in ("fraud", "legit")),
     )
-    exact_gap = wide("fraud") * wide("all_legit") - wide("legit") * wide("all_fraud")
+    exact_gap = big_count("fraud") * big_count("all_legit") - big_count("legit") * big_count("all_fraud")
 
     def is_peak(gap: Column) -> Column:
         peak = F.min(F.struct(-gap, "grid_index")).over(whole)["grid_index"]
@@ -130,3 +162,11 @@ def ks_statistic(scores: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_ks_point"), F.col("threshold"))).alias("ks_threshold"),
         F.max(gap).alias("signed_ks"),
     )
+
+
+def _smoothed_share(count: Column, total: Column) -> Column:
+    return (count + PSI_EPSILON) / (total + PSI_BINS * PSI_EPSILON)
+
+
+def _contribution(actual: Column, expected: Column) -> Column:
+    return (actual - expected) * F.log(actual / expected)

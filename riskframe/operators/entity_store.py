@@ -14,7 +14,7 @@ from riskframe.functions.text import entity_key, non_empty
 from riskframe.operators.entities import ENTITY, LOG_ENTITIES
 from riskframe.operators.lookup import hot_keys, oversized_parts, salted_left_join
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.rows import latest_by_key, melt
+from riskframe.operators.rows import LABEL, latest_by_key, melt
 from riskframe.operators.slices import Slices
 
 KEY = "entity_key"
@@ -97,6 +97,23 @@ def with_entity_risk(rows: DataFrame, store: DataFrame, row_id: str) -> DataFram
     return attached.withColumn("entity_risk", highest_risk())
 
 
+def lookup_coverage(attached: DataFrame, by: Column) -> DataFrame:
+    """Per value of ``by`` and entity type: lookups, hits, and fraud rates among labelled hits and misses."""
+    lookups = [
+        F.struct(F.lit(entity_type), entity_id.isNotNull(), F.col(f"{entity_type}_risk").isNotNull())
+        for entity_type, entity_id in request_entities().items()
+    ]
+    named = attached.select("*", F.inline(F.array(*lookups)).alias("entity_type", "_named", "_known")).where("_named")
+    known, verdict = F.col("_known"), F.when(F.col(LABEL).isin(0, 1), F.col(LABEL))
+    return named.groupBy(by, "entity_type").agg(
+        F.count("*").alias("n_lookups"),
+        F.count_if(known).alias("n_known"),
+        (F.count_if(known) / F.count("*")).alias("coverage"),
+        F.avg(F.when(known, verdict)).alias("known_fraud_rate"),
+        F.avg(F.when(~known, verdict)).alias("unknown_fraud_rate"),
+    )
+
+
 def fill_with_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Replace nulls by each column's exact median. ``rows`` is read several times, so it should be stored."""
     medians = exact_quantiles(melt(rows, columns), ["feature"], "value", {"median": 0.5})
@@ -111,23 +128,22 @@ def entity_risk_as_of(transactions: DataFrame, store: DataFrame, updates: DataFr
     one timeline per key, on which each transaction takes the last risk published before it.
     """
     keys = [entity_key(F.lit(entity_type), entity_id) for entity_type, entity_id in request_entities().items()]
-    lookups = transactions.select(
-        "txn_id", "model_score", F.col("event_time").alias("_at"), F.explode_outer(F.array_compact(F.array(*keys))).alias(KEY)
-    )
+    named = transactions.select("txn_id", "model_score", "event_time", F.posexplode(F.array(*keys)).alias("_nth", KEY))
+    # The first key stays even if it is null, so that a transaction without entities keeps a row.
+    lookups = named.where(F.col(KEY).isNotNull() | (F.col("_nth") == 0)).drop("_nth")
 
-    def versions(table: DataFrame, since: Column, serial: Column) -> DataFrame:
-        version = F.struct(since.alias("since"), serial.alias("serial"), "risk_score")
-        return table.select(KEY, since.alias("_at"), version.alias("_version"))
-
-    published = versions(valid_updates(updates), F.col("exported_at"), F.col("update_id"))
-    initial = versions(store, clock(datetime.min), F.lit(None).cast("long"))
+    exports = valid_updates(updates).groupBy(KEY, F.col("exported_at").alias("event_time"))
+    published = exports.agg(F.max_by("risk_score", "update_id").alias("risk_score"))
+    initial = store.select(KEY, clock(datetime.min).alias("event_time"), "risk_score")
     history = published.unionByName(initial).where(F.substring_index(KEY, "#", 1).isin(*LOG_ENTITIES))
-    timeline = lookups.unionByName(history, allowMissingColumns=True)
-
-    slices = Slices.draw(timeline, [KEY], "_at")
-    sliced = slices.assign(timeline)
-    summary = slices.summarise(sliced, F.max("_version").alias("_version"))
-    carried = slices.carry(sliced, summary, {"_earlier": F.max("_version").over(slices.earlier())})
-    in_force = F.coalesce(F.max("_version").over(slices.window().orderBy("_at")), "_earlier")["risk_score"]
-    found = carried.withColumn("_risk", in_force).where(F.col("txn_id").isNotNull())
+
+    slices = Slices.draw(lookups.unionByName(history, allowMissingColumns=True), [KEY], "event_time")
+    history = slices.assign(history)
+    closing = F.max_by("risk_score", "event_time").alias("_closing")
+    summary = slices.summarise(history.unionByName(slices.every_slice(), allowMissingColumns=True), closing)
+    timeline = slices.assign(lookups).unionByName(history, allowMissingColumns=True)
+    carried = slices.carry(timeline, summary, {"_opening": F.last("_closing", ignorenulls=True).over(slices.earlier())})
+
+    latest = F.last("risk_score", ignorenulls=True).over(slices.window().orderBy("event_time"))
+    found = carried.withColumn("_risk", F.coalesce(latest, "_opening")).where(F.col("txn_id").isNotNull())
     return found.groupBy("txn_id", "model_score").agg(F.greatest(F.lit(0.0), F.max("_risk")).alias("entity_risk"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +81,8 @@ def mean_contributions(rows: DataFrame, model: LinearModel) -> DataFrame:
         for term in model.terms
     ]
     ranked = rows.agg(F.sort_array(F.array(*means), asc=False).alias("terms")).select(F.posexplode("terms"))
-    return ranked.select("col.feature", "col.importance", "col.reason_code", (F.col("pos") + 1).alias("importance_rank"))
+    rank = (F.col("pos") + 1).alias("importance_rank")
+    return ranked.select("col.feature", "col.importance", "col.reason_code", rank)
 
 
 def rule_reasons(limits: RuleLimits = RuleLimits()) -> Column:
@@ -92,10 +94,15 @@ def rule_reasons(limits: RuleLimits = RuleLimits()) -> Column:
         ENTITY_REASON: finite("entity_risk") > limits.notable_entity_risk,
         "card_not_present_risk": F.col("channel") == "card_not_present",
     }
+    return codes_that_apply(rules)
+
+
+def codes_that_apply(rules: Mapping[str, Column]) -> Column:
+    """The codes whose condition is true, in the order given."""
     return F.array_compact(F.array(*(F.when(applies, code) for code, applies in rules.items())))
 
 
-def entity_flags(anomaly_threshold: float | None, limits: RuleLimits = RuleLimits()) -> list[Column]:
+def entity_flags(anomaly_threshold: float | None, limits: RuleLimits = RuleLimits()) -> dict[str, Column]:
     """Never-null flags for a transaction that has its entities' ``risk`` and ``fraud_rate`` attached."""
     flags = {
         "device_fraud": F.col("device_info_fraud_rate") > limits.device_fraud_rate,
@@ -107,7 +114,7 @@ def entity_flags(anomaly_threshold: float | None, limits: RuleLimits = RuleLimit
         "time_unusual": is_night("event_time"),
         "pattern_anomaly": finite("anomaly_score") > F.lit(anomaly_threshold),
     }
-    return [F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()]
+    return {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
 
 
 def uses_proxy() -> Column:

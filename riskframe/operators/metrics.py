@@ -29,36 +29,33 @@ _FEED_BUCKETS = 4096
 
 
 def prediction_points(transactions: DataFrame) -> DataFrame:
-    """The metric points of each transaction, with Channel and, on DecisionCount, Decision as dimensions."""
-
-    def point(name: str, value: Column, unit: str, decision: Column) -> Column:
-        fields = {"metric_name": F.lit(name), "metric_value": value, "unit": F.lit(unit), "_decision": decision}
-        return F.struct(*(field.alias(key) for key, field in fields.items()))
-
-    undecided, decision = F.lit(None).cast("string"), F.col("decision")
-    points = [point(name, finite(column), unit, undecided) for name, (column, unit) in PREDICTION_METRICS.items()]
-    points.append(point("PredictionCount", F.lit(1.0), "Count", undecided))
-    points.append(point("DecisionCount", F.when(decision.isNotNull(), 1.0), "Count", decision))
-    exploded = transactions.select("txn_id", "event_time", "channel", F.inline(F.array(*points)))
-    return exploded.where(F.col("metric_value").isNotNull()).select(
-        "txn_id",
-        "metric_name",
-        F.col("event_time").alias("point_time"),
-        "metric_value",
-        "unit",
-        dimensions({"Channel": non_empty("channel"), "Decision": F.col("_decision")}),
+    """The metric points of each transaction.
+
+    The channel and, on DecisionCount, the decision appear as plain columns to filter on and again as ``dimensions``.
+    """
+
+    def point(name: str, value: Column, unit: str, decision: Column | None = None) -> Column:
+        fields = {"metric_name": name, "metric_value": value, "unit": unit, "decision": F.lit(decision).cast("string")}
+        return F.struct(*(F.lit(field).alias(key) for key, field in fields.items()))
+
+    points = [point(name, finite(column), unit) for name, (column, unit) in PREDICTION_METRICS.items()]
+    points.append(point("PredictionCount", F.lit(1.0), "Count"))
+    points.append(point("DecisionCount", F.when(F.col("decision").isNotNull(), 1.0), "Count", F.col("decision")))
+    exploded = transactions.select(
+        "txn_id", F.col("event_time").alias("point_time"), non_empty("channel").alias("channel"), F.inline(F.array(*points))
     )
+    columns = ["txn_id", "metric_name", "point_time", "metric_value", "unit", "channel", "decision"]
+    labels = dimensions({"Channel": F.col("channel"), "Decision": F.col("decision")})
+    return exploded.where(F.col("metric_value").isNotNull()).select(*columns, labels)
 
 
 def dimensions(values: Mapping[str, Column]) -> Column:
     """The ``dimensions`` of a metric point, leaving out those without a value."""
-    pairs = F.array(*(F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()))
-    return F.filter(pairs, lambda pair: pair["value"].isNotNull()).alias("dimensions")
-
-
-def dimension(name: str) -> Column:
-    """The value of one of a metric point's dimensions."""
-    return F.get(F.filter("dimensions", lambda pair: pair["name"] == name), 0)["value"]
+    pairs = [
+        F.when(value.isNull(), F.array()).otherwise(F.array(F.struct(F.lit(name).alias("name"), value.alias("value"))))
+        for name, value in values.items()
+    ]
+    return F.concat(*pairs).alias("dimensions")
 
 
 def as_points(metrics: DataFrame, job: str) -> DataFrame:

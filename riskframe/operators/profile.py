@@ -1,7 +1,7 @@
 """Column statistics for tables with hundreds of columns.
 
-Cells are melted into ``(feature, value)`` rows and grouped by feature. That keeps plans small, and spreads the final
-merge over many tasks instead of handing hundreds of partial results per input file to a single one.
+Columns are scanned in blocks narrow enough for generated code. Sketches are built per input partition and merged per
+column, so that no single task has to merge hundreds of sketches from every input file.
 """
 
 from __future__ import annotations
@@ -12,24 +12,25 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import finite, ratio
+from riskframe.functions.numeric import finite, finite_sql, ratio
 from riskframe.operators.quantiles import QUARTILES, exact_quantiles
-from riskframe.operators.rows import LABEL, melt, union_all
+from riskframe.operators.rows import LABEL, melt, of_finite, per_column, union_all
 from riskframe.sources.workspace import local_table
 
 _SKETCH_BITS = 14
-_QUARTILE_ACCURACY = 1000
+_QUARTILE_SKETCH_SIZE = 2048
 
 _INTEGER_RANGES = {"tinyint": np.iinfo(np.int8), "smallint": np.iinfo(np.int16), "int": np.iinfo(np.int32)}
 _INTEGER_TYPES = (*_INTEGER_RANGES, "bigint")
 _FLOAT_TYPES = ("float", "double")
+_EXTENT = {"n_values": "count", "minimum": "min", "maximum": "max"}
 
 
 def dataset_summary(rows: DataFrame, row_id: str, elapsed_s: str) -> DataFrame:
     """One row: size, class balance, missing cells and time span."""
     n_fraud, n_legit = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
     time = finite(F.col(elapsed_s).cast("double"))
-    n_present = _by_type(rows, rows.columns, lambda cells: cells.select("feature")).agg(F.count("*")).scalar()
+    n_present = present_counts(rows, rows.columns).agg(F.sum("n_present")).scalar()
     return rows.agg(
         F.count("*").alias("n_samples"),
         F.lit(len(set(rows.columns) - {row_id, elapsed_s, LABEL})).alias("n_features"),
@@ -44,86 +45,98 @@ def dataset_summary(rows: DataFrame, row_id: str, elapsed_s: str) -> DataFrame:
 
 def present_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_present``, the cells that are neither null nor NaN, per column."""
-    counts = _by_type(rows, columns, lambda cells: cells.select("feature")).groupBy("feature").agg(_n_present())
-    return _for_all_columns(rows, columns, counts)
+    present = _present_values(rows)
+    return per_column(rows, columns, {"n_present": lambda name: f"count({present[name]})"})
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_present`` and the exact ``n_distinct`` per column."""
-    runs = _by_type(rows, columns, lambda cells: cells.groupBy("feature", "value").count().drop("value"))
-    counts = runs.groupBy("feature").agg(F.sum("count").alias("n_present"), F.count("*").alias("n_distinct"))
-    return _for_all_columns(rows, columns, counts)
+    """``dtype``, ``n_present`` and the exact ``n_distinct`` per column.
+
+    Each value of each column is its own group, so a column with very many values is spread over all tasks.
+    """
+    types = dict(rows.dtypes)
+
+    def counts(kind: str) -> DataFrame:
+        runs = melt(rows, [name for name in columns if types[name] == kind], kind).groupBy("feature", "value").count()
+        is_present = F.expr(_present_sql("value", kind)).isNotNull()
+        return runs.groupBy("feature", F.lit(kind).alias("dtype")).agg(
+            F.sum(F.when(is_present, F.col("count")).otherwise(0)).alias("n_present"),
+            F.count_if(is_present).alias("n_distinct"),
+        )
+
+    return union_all(map(counts, sorted({types[name] for name in columns})))
 
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_present`` and a HyperLogLog estimate of ``n_distinct``, good to about 1%, per column. No values are shuffled."""
-    hashes = _by_type(rows, columns, lambda cells: cells.select("feature", F.xxhash64("value").alias("hash")))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("n_distinct")
-    return _for_all_columns(rows, columns, hashes.groupBy("feature").agg(_n_present(), estimate))
+    """``n_present`` and a HyperLogLog estimate of ``n_distinct``, good to about 1%. No values are shuffled."""
+    present = _present_values(rows)
+    partial = {
+        "n": lambda name: f"count({present[name]})",
+        "sketch": lambda name: f"hll_sketch_agg(if({present[name]} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})",
+    }
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct")
+    parts = per_column(rows, columns, partial, F.spark_partition_id())
+    return _for_all_columns(columns, parts.groupBy("feature").agg(F.sum("n").alias("n_present"), estimate)).fillna(0)
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
-    cells = melt(rows, columns).withColumn("value", finite("value"))
-    moments = cells.groupBy("feature").agg(*_extent(), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
-    quartiles = exact_quantiles(cells, ["feature"], "value", QUARTILES).drop("n_values")
+    moments = per_column(rows, columns, of_finite(_EXTENT | {"mean": "avg", "std": "stddev_samp"}))
+    quartiles = exact_quantiles(melt(rows, columns), ["feature"], "value", QUARTILES).drop("n_values")
     described = moments.join(quartiles, "feature", "left")
     return described.select("feature", "n_values", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
 def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes with quartiles whose rank is off by at most 0.1%, in a single pass."""
-    cells = melt(rows, columns).withColumn("value", finite("value"))
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), _QUARTILE_ACCURACY).alias("quartiles")
-    quartiles = [F.col("quartiles")[position].alias(name) for position, name in enumerate(QUARTILES)]
-    return cells.groupBy("feature").agg(*_extent(), sketch).select("feature", "n_values", "minimum", *quartiles, "maximum")
+    """Exact count and extremes, and quartiles from a KLL sketch whose ranks are good to about 0.15%, in one pass."""
+    sketch = {"sketch": lambda name: f"kll_sketch_agg_double({finite_sql(name)}, {_QUARTILE_SKETCH_SIZE})"}
+    parts = per_column(rows, columns, of_finite(_EXTENT) | sketch, F.spark_partition_id()).where("n_values > 0")
+    merged = parts.groupBy("feature").agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("minimum").alias("minimum"),
+        *(
+            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(share)).alias(name)
+            for name, share in QUARTILES.items()
+        ),
+        F.max("maximum").alias("maximum"),
+    )
+    return _for_all_columns(columns, merged).fillna(0, ["n_values"])
 
 
 def narrowest_types(rows: DataFrame, keep: Sequence[str] = (LABEL,)) -> DataFrame:
     """Per numeric column, its extremes and the smallest type that holds them with room to spare at both ends."""
-    columns = [name for name, kind in rows.dtypes if kind in _INTEGER_TYPES + _FLOAT_TYPES and name not in keep]
-    extremes = melt(rows, columns).where(~F.isnan("value")).groupBy("feature").agg(*_extent())
-
-    def inside(limits) -> Column:
-        return (F.col("minimum") > float(limits.min)) & (F.col("maximum") < float(limits.max))
-
-    narrow = F.when(F.col("dtype").isin(*_FLOAT_TYPES) & inside(np.finfo(np.float32)), "float")
+    types, present = dict(rows.dtypes), _present_values(rows)
+    columns = [name for name, kind in types.items() if kind in _INTEGER_TYPES + _FLOAT_TYPES and name not in keep]
+    figures = {
+        "minimum": lambda name: f"double(min({present[name]}))",
+        "maximum": lambda name: f"double(max({present[name]}))",
+        "narrow_type": lambda name: f"'{types[name]}'",
+    }
+
+    def fits(kinds: Sequence[str], limits) -> Column:
+        inside = (F.col("minimum") > float(limits.min)) & (F.col("maximum") < float(limits.max))
+        return F.col("narrow_type").isin(*kinds) & inside
+
+    narrow = F.when(fits(_FLOAT_TYPES, np.finfo(np.float32)), "float")
     for name, limits in _INTEGER_RANGES.items():
-        narrow = narrow.when(F.col("dtype").isin(*_INTEGER_TYPES) & inside(limits), name)
-    known = _catalogue(rows, columns).join(extremes, "feature", "left")
-    return known.select("feature", "minimum", "maximum", narrow.otherwise(F.col("dtype")).alias("narrow_type"))
+        narrow = narrow.when(fits(_INTEGER_TYPES, limits), name)
+    return per_column(rows, columns, figures).withColumn("narrow_type", narrow.otherwise(F.col("narrow_type")))
 
 
 def with_types(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast the named columns and leave the others as they are."""
-    return rows.selectExpr(*(f"cast({name} AS {types[name]}) AS {name}" if name in types else name for name in rows.columns))
-
-
-def _by_type(rows: DataFrame, columns: Sequence[str], reduce_cells: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``reduce_cells`` to the present cells of each kind of column, so that no value changes by a cast."""
-    kinds: dict[str, list[str]] = {}
-    types = dict(rows.dtypes)
-    for name in columns:
-        widest = "double" if types[name] in _FLOAT_TYPES else "bigint" if types[name] in _INTEGER_TYPES else "string"
-        kinds.setdefault(widest, []).append(name)
-    present = {"double": "value IS NOT NULL AND NOT isnan(value)"}
-    return union_all(
-        reduce_cells(melt(rows, names, kind).where(present.get(kind, "value IS NOT NULL"))) for kind, names in kinds.items()
-    )
-
-
-def _catalogue(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    types = dict(rows.dtypes)
-    return local_table(rows.sparkSession, [(name, types[name]) for name in columns], "feature string, dtype string")
+    casts = {name: f"cast({name} AS {kind}) AS {name}" for name, kind in types.items()}
+    return rows.selectExpr(*(casts.get(name, name) for name in rows.columns))
 
 
-def _for_all_columns(rows: DataFrame, columns: Sequence[str], counts: DataFrame) -> DataFrame:
-    return _catalogue(rows, columns).join(counts, "feature", "left").fillna(0)
+def _present_sql(column: str, kind: str) -> str:
+    return f"if(isnan({column}), NULL, {column})" if kind in _FLOAT_TYPES else column
 
 
-def _n_present() -> Column:
-    return F.count("*").alias("n_present")
+def _present_values(rows: DataFrame) -> dict[str, str]:
+    return {name: _present_sql(name, kind) for name, kind in rows.dtypes}
 
 
-def _extent() -> list[Column]:
-    return [F.count("value").alias("n_values"), F.min("value").alias("minimum"), F.max("value").alias("maximum")]
+def _for_all_columns(columns: Sequence[str], figures: DataFrame) -> DataFrame:
+    names = local_table(figures.sparkSession, [(name,) for name in columns], "feature string")
+    return names.join(figures, "feature", "left")

@@ -18,9 +18,15 @@ from riskframe.operators.slices import SLICE, Slices
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
+def as_fraction(share: float) -> Fraction:
+    """The simple fraction that a share such as 0.7 stands for."""
+    return Fraction(share).limit_denominator(10**8)
+
+
 def scaled_rank(count: Column, share: Fraction) -> Column:
     """``count * share`` rounded down, in whole numbers so that a rank is never off by a floating-point error."""
-    return F.call_function("div", count.cast("decimal(19,0)") * share.numerator, F.lit(share.denominator))
+    whole, part = F.lit(share.denominator), share.numerator
+    return F.call_function("div", count, whole) * part + F.call_function("div", count % whole * part, whole)
 
 
 def order_statistics(
@@ -46,7 +52,8 @@ def order_statistics(
             "_total": F.sum("_size").over(slices.group()),
         }
     )
-    holds_rank = F.exists(F.array(*ranks(F.col("_total"))), lambda rank: _covers(rank, "_before", "_size"))
+    wanted = ranks(F.col("_total"))
+    holds_rank = F.exists(F.array(*wanted), lambda rank: _covers(rank, "_before", "_size"))
     # A group's first slice always stays, so that the group has a row even if every rank lies outside it.
     carried = {"_before": F.col("_before"), "_total": F.col("_total"), "_needed": holds_rank | (F.col("_before") == 0)}
     needed = slices.carry(sliced, sizes, carried).where(F.coalesce("_needed", F.lit(True)))
@@ -56,7 +63,7 @@ def order_statistics(
     ranked = runs.withColumns(
         {"_before": reached - F.col("_size"), "_total": F.coalesce("_total", F.sum("_size").over(slices.window()))}
     )
-    picks = [F.max(F.when(_covers(rank, "_before", "_size"), F.col(value))) for rank in ranks(F.col("_total"))]
+    picks = [F.max(F.when(_covers(rank, "_before", "_size"), F.col(value))) for rank in wanted]
     return ranked.groupBy(*keys).agg(F.max("_total").alias("n_values"), F.array(*picks).alias("picked"))
 
 
@@ -64,14 +71,15 @@ def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], repeats: str | None = None
 ) -> DataFrame:
     """Per group with finite values, ``n_values`` and one linearly interpolated quantile per entry of ``shares``."""
-    exact = {name: Fraction(str(share)) for name, share in shares.items()}
+    exact = {name: as_fraction(share) for name, share in shares.items()}
 
     def neighbours(count: Column) -> list[Column]:
-        return [scaled_rank(count - 1, share) + step for share in exact.values() for step in (0, 1)]
+        lower = [scaled_rank(count - 1, share) for share in exact.values()]
+        return [rank for low in lower for rank in (low, low + 1)]
 
     def interpolated(position: int, share: Fraction) -> Column:
         low, high = F.col("picked")[2 * position], F.col("picked")[2 * position + 1]
-        remainder = ((F.col("n_values") - 1).cast("decimal(19,0)") * share.numerator % share.denominator).cast("double")
+        remainder = (F.col("n_values") - 1) % share.denominator * share.numerator % share.denominator
         return F.when(remainder == 0, low).otherwise(low + (high - low) * (remainder / share.denominator))
 
     picked = order_statistics(rows.where(is_finite(value)), keys, value, neighbours, repeats)

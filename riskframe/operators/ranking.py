@@ -6,12 +6,12 @@ Scores may all be distinct, so their running counts are computed in slices rathe
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import is_finite, ratio
+from riskframe.functions.numeric import big_count, is_finite, ratio
+from riskframe.operators.quantiles import as_fraction
 from riskframe.operators.rows import LABEL, SCORE, labelled_scores
 from riskframe.operators.slices import SLICE, Slices
 
@@ -22,11 +22,6 @@ def class_counts() -> list[Column]:
     return [F.count_if(F.col(LABEL) == 1).alias("fraud"), F.count_if(F.col(LABEL) == 0).alias("legit")]
 
 
-def wide(count: str | Column) -> Column:
-    """A count in a type whose products cannot overflow."""
-    return (F.col(count) if isinstance(count, str) else count).cast("decimal(18,0)")
-
-
 def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the share of fraud-legitimate pairs in which the fraud scores higher, ties counting half.
 
@@ -37,12 +32,12 @@ def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = slices.assign(rows.groupBy(*by, SCORE).agg(*class_counts()))
     legit_up_to = F.sum("legit").over(slices.window().orderBy(SCORE))
     per_slice = (
-        counts.withColumn("half_wins", wide("fraud") * wide(2 * legit_up_to - F.col("legit")))
+        counts.withColumn("half_wins", big_count("fraud") * big_count(2 * legit_up_to - F.col("legit")))
         .groupBy(*by, SLICE)
         .agg(*(F.sum(name).alias(name) for name in ("fraud", "legit", "half_wins")))
     )
     legit_before = F.coalesce(F.sum("legit").over(slices.earlier()), F.lit(0))
-    across = per_slice.withColumn("half_wins", F.col("half_wins") + wide("fraud") * wide(2 * legit_before))
+    across = per_slice.withColumn("half_wins", F.col("half_wins") + big_count("fraud") * big_count(2 * legit_before))
     half_pairs = 2.0 * F.sum("fraud") * F.sum("legit")
     return across.groupBy(*by).agg(ratio(F.sum("half_wins").cast("double"), half_pairs).alias("auc"))
 
@@ -69,17 +64,22 @@ def curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def curve_summary(
-    points: DataFrame, by: Sequence[str] = (), target_fpr: float = 0.01, target_recall: float = 0.5
+    points: DataFrame,
+    by: Sequence[str] = (),
+    target_fpr: float = 0.01,
+    target_recall: float = 0.5,
+    may_flag_nothing: bool = True,
 ) -> DataFrame:
     """The figures of a model report, from the ``curve`` of each group. All but the counts need both classes.
 
     ``threshold``, ``actual_fpr`` and ``recall`` describe the operating point nearest ``target_fpr``. Distances are
-    compared exactly, ties go to the higher threshold, and flagging nothing (a null threshold) competes too.
+    compared exactly and ties go to the higher threshold. With ``may_flag_nothing``, a null threshold competes too.
     """
-    target = Fraction(str(target_fpr))
-    distance_of_nothing = wide("n_legit") * target.numerator
-    distance = F.abs(wide("fp") * target.denominator - distance_of_nothing)
-    nearest = F.min(F.when(distance < distance_of_nothing, F.struct(distance, -F.col("threshold"), "threshold", "fpr", "tpr")))
+    target = as_fraction(target_fpr)
+    distance_of_nothing = big_count("n_legit") * target.numerator
+    distance = F.abs(big_count("fp") * target.denominator - distance_of_nothing)
+    candidate = F.struct(distance, -F.col("threshold"), "threshold", "fpr", "tpr")
+    nearest = F.min(F.when(distance < distance_of_nothing, candidate) if may_flag_nothing else candidate)
     recall_step = ratio("fraud_at_threshold", "n_fraud")
     legit_beaten = 1 - F.col("fpr") + ratio("legit_at_threshold", "n_legit") / 2
     figures = {
@@ -106,10 +106,13 @@ def confusion(scores: DataFrame, thresholds: Sequence[float] = STANDARD_THRESHOL
     def cells(threshold: float) -> Column:
         flagged = F.col(SCORE) >= threshold
         kinds = {"tp": flagged & fraud, "fp": flagged & ~fraud, "fn": ~flagged & fraud, "tn": ~flagged & ~fraud}
-        return F.struct(F.lit(threshold).alias("threshold"), *(F.count_if(test).alias(name) for name, test in kinds.items()))
+        counts = [F.count_if(test).alias(name) for name, test in kinds.items()]
+        return F.struct(F.lit(threshold).alias("threshold"), *counts)
 
     totals = labelled_scores(scores).agg(
-        F.array(*map(cells, thresholds)).alias("cells"), F.count("*").alias("n_samples"), F.avg(LABEL).alias("fraud_rate")
+        F.array(*map(cells, thresholds)).alias("cells"),
+        F.count("*").alias("n_samples"),
+        F.avg(LABEL).alias("fraud_rate"),
     )
     return totals.select(F.inline("cells"), "n_samples", "fraud_rate").withColumns(
         {

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from typing import Protocol
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import is_finite
 from riskframe.functions.policy import ContextPolicy, Thresholds, combined_score, consequence, decide
+from riskframe.models.card_scorer import CardModel
 from riskframe.operators.entities import LOG_ENTITIES
 from riskframe.operators.entity_store import with_entity_risk
 from riskframe.sources.requests import ENTITY_FIELDS, error_message, parse_requests, status_code
@@ -20,11 +19,6 @@ REPORTED_DECIMALS = 4
 ENTITY_RISKS = {"device_info": "device_risk", "id_23": "ip_risk", "p_emaildomain": "email_risk"}
 
 
-class CardModel(Protocol):
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``model_score`` to rows that hold the 30 card inputs."""
-
-
 def apply_model(requests: DataFrame, model: CardModel, *keep: str) -> DataFrame:
     """Parse raw requests and score the valid ones, keeping only what later steps need and the ``keep`` columns.
 
@@ -72,5 +66,6 @@ def decide_in_context(rows: DataFrame, policy: ContextPolicy = ContextPolicy())
     adjusted = timed.withColumns(policy.adjustments("channel", F.col("hour"), "trust_level"))
     total = (F.col("channel_adj") + F.col("time_adj")) + F.col("trust_adj")
     bounded = adjusted.withColumn("total_adj", total).withColumns(policy.thresholds(F.col("total_adj")))
-    decided = bounded.withColumn("decision", decide("risk_score", F.col("pass_threshold"), F.col("challenge_threshold")))
+    decision = decide("risk_score", F.col("pass_threshold"), F.col("challenge_threshold"))
+    decided = bounded.withColumn("decision", decision)
     return decided.select("*", *(consequence("decision", name) for name in ("action", "message", "colour")))

@@ -5,8 +5,8 @@ share of the table. Here a small random sample of rows serves as cut points: eac
 at the cuts that fell in it, so every slice holds about the same small share of the table whatever the skew. Windows
 then run per slice, and what a slice needs to know about the rest of its group comes from a per-slice summary.
 
-Only groups with cuts have summaries, so cuts and summaries are bounded by the size of the sample, which follows the
-number of shuffle partitions and not the data. Which rows are drawn affects balance only, never results.
+Only groups with cuts have summaries, so cuts and summaries are bounded by ``MAX_CUTS`` however large the data, and
+can be broadcast. Which rows are drawn affects balance only, never results.
 """
 
 from __future__ import annotations
@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+IS_CUT = "_is_cut"
+
 CUTS_PER_PARTITION = 8
-MAX_CUTS = 100_000
+USUAL_CUTS, MAX_CUTS = 4_000, 100_000
+MIN_ROWS_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -35,18 +38,23 @@ class Slices:
     def draw(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
         """Draw cuts from ``rows``, which need only resemble the rows to be sliced, so pass the cheapest such scan."""
         spark = rows.sparkSession
-        wanted = min(CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(max(USUAL_CUTS, CUTS_PER_PARTITION * partitions), MAX_CUTS // 2)
         points = rows.select(*keys, order)
-        sample = points.sample(min(1.0, wanted / max(points.count(), 1)), seed=0)
-        drawn = sample.distinct().limit(MAX_CUTS).groupBy(*keys).agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
+        sample = points.sample(min(1 / MIN_ROWS_PER_SLICE, wanted / max(points.count(), 1)), seed=0)
+        drawn = sample.limit(MAX_CUTS).groupBy(*keys).agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
         cuts = drawn.toArrow()
         most_cuts = max((len(group) for group in cuts["_cuts"]), default=0)
         return cls(tuple(keys), order, spark.createDataFrame(cuts, drawn.schema), most_cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number: how many of its group's cuts lie at or before the row, null in uncut groups."""
+        """Add whether the row's group is cut, and the slice number: how many of its cuts lie at or before the row.
+
+        The number is found by binary search, one projection per step. Filter on ``IS_CUT`` and never on the number:
+        to push such a filter down, Spark would inline every step into the next, tripling the expression each time.
+        """
         rows = _attach(rows, self.cuts, self.keys) if self.keys else rows.withColumn("_cuts", self.cuts.scalar())
-        rows = rows.withColumn(SLICE, F.expr("if(_cuts IS NULL, NULL, 0)"))
+        rows = rows.withColumns({IS_CUT: F.col("_cuts").isNotNull(), SLICE: F.lit(0)})
         for bit in reversed(range(self.most_cuts.bit_length())):
             reached = f"get(_cuts, {SLICE} + {2**bit - 1}) <= `{self.order}`"
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if({reached}, {2**bit}, 0)"))
@@ -58,7 +66,12 @@ class Slices:
 
     def summarise(self, sliced: DataFrame, *aggregates: Column, subgroup: Sequence[str] = ()) -> DataFrame:
         """One row per slice of each cut group. ``subgroup`` columns must have few values, like an hour of day."""
-        return sliced.where(F.col(SLICE).isNotNull()).groupBy(*self.keys, *subgroup, SLICE).agg(*aggregates)
+        return sliced.where(IS_CUT).groupBy(*self.keys, *subgroup, SLICE).agg(*aggregates)
+
+    def every_slice(self) -> DataFrame:
+        """A bare row for each slice of each cut group, to add to rows whose summary must not skip empty slices."""
+        number = F.explode(F.sequence(F.lit(0), F.size("_cuts")))
+        return self.cuts.select(*self.keys, F.lit(True).alias(IS_CUT), number.alias(SLICE))
 
     def group(self, *subgroup: str) -> WindowSpec:
         """Over a summary: all slices of the same group."""
@@ -77,7 +90,7 @@ class Slices:
 
     def over_group(self, sliced: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Give each row ``aggregates`` of its whole group: by a window if uncut, otherwise by a partial aggregation."""
-        cut = F.col(SLICE).isNotNull()
+        cut = F.col(IS_CUT)
         whole = sliced.where(cut).groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
         return _attach(sliced, whole, self.keys).withColumns(
             {name: F.when(cut, F.col(name)).otherwise(value.over(self.window())) for name, value in aggregates.items()}
@@ -96,7 +109,7 @@ class Slices:
         return self.carry(sliced, summary, carried).withColumns(totals)
 
     def _in_order(self, *subgroup: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *subgroup).orderBy(F.coalesce(SLICE, F.lit(0)))
+        return Window.partitionBy(*self.keys, *subgroup).orderBy(SLICE)
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:

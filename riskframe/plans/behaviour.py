@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.temporal import is_night
-from riskframe.functions.text import non_empty
 from riskframe.operators import behaviour
 from riskframe.operators.behaviour import TIME
 from riskframe.operators.explain import uses_proxy
@@ -47,18 +46,9 @@ def behaviour_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the behavioural rules, alone and together, would have caught confirmed fraud."""
     columns = (TIME, "customer_id", "device_id", "amount", "ip_proxy", LABEL)
     log = materialize(transactions(read_table(spark, data_dir, "score_log"), *columns))
-    by_customer, by_device = (behaviour.timeline(log, key) for key in ("customer_id", "device_id"))
-    flagged = behaviour.with_first_seen(log, by_device)
-    flagged = behaviour.with_velocity(behaviour.with_amount_deviation(flagged, by_customer), by_customer)
-    has_customer = F.col("customer_id").isNotNull()
-    rules = {
-        "velocity_high": has_customer & F.col("velocity_high"),
-        "amount_high": has_customer & F.col("amount_high"),
-        "device_new": non_empty("device_id").isNotNull() & F.col("device_new"),
-        "time_unusual": is_night(TIME),
-        "ip_proxy": uses_proxy(),
-    }
-    return behaviour.backtest(flagged, rules)
+    rules = {name: F.col(name) for name in ("velocity_high", "amount_high", "device_new")}
+    rules |= {"time_unusual": is_night(TIME), "ip_proxy": uses_proxy()}
+    return behaviour.backtest(behaviour.with_history_flags(log), rules)
 
 
 def _customer_histories(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Slices]:

@@ -94,6 +94,21 @@ LEFT JOIN entity_store card ON card.entity_key = 'card1#' || card1::VARCHAR
 LEFT JOIN entity_store device ON device.entity_key = 'device_info#' || device_info
 """
 
+ENTITY_COVERAGE = f"""
+SELECT event_date, kind AS entity_type, count(*) AS n_lookups, count(entity_key) AS n_known,
+       n_known / n_lookups AS coverage,
+       avg(is_fraud) FILTER (is_fraud IN (0, 1) AND entity_key IS NOT NULL) AS known_fraud_rate,
+       avg(is_fraud) FILTER (is_fraud IN (0, 1) AND entity_key IS NULL) AS unknown_fraud_rate
+FROM (
+    SELECT event_time::DATE AS event_date, is_fraud, device_id AS device_info, ip_proxy AS id_23,
+           email_domain AS p_emaildomain
+    FROM {TRANSACTIONS}
+) UNPIVOT (id FOR kind IN (device_info, id_23, p_emaildomain))
+LEFT JOIN entity_store ON entity_key = kind || '#' || id
+WHERE id != ''
+GROUP BY event_date, kind
+"""
+
 RESCORED_DECISIONS = f"""
 WITH fresh AS (SELECT entity_type, entity_id, risk_score AS risk FROM ({ENTITY_RISK_SCORES}) WHERE entity_id != ''),
 rescored AS (

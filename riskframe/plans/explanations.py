@@ -5,17 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.policy import ContextPolicy
 from riskframe.models.anomaly import ANOMALY_SCORE, anomaly_threshold
 from riskframe.models.linear import LinearModel
 from riskframe.operators import explain
+from riskframe.operators.behaviour import with_history_flags
 from riskframe.operators.entity_store import attach_entities, request_entities, with_entity_risk
 from riskframe.operators.explain import RuleLimits
 from riskframe.operators.rows import LABEL, transactions
+from riskframe.operators.scoring import decide_in_context
 from riskframe.sources.requests import ENTITY_FIELDS, parse_requests
 from riskframe.sources.schemas import CARD_INPUTS
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import materialize, output_folder, write_table
 
+# The reason codes of an explained decision, most telling first.
+REASON_ORDER = (
+    "entity_risk_very_high",
+    "entity_risk_high",
+    "device_fraud",
+    "ip_fraud",
+    "email_fraud",
+    "amount_very_high",
+    "amount_high",
+    "velocity_high",
+    "pattern_anomaly",
+    "device_new",
+    "proxy_used",
+    "time_unusual",
+)
+
+_ENTITY_RULE_INPUTS = ("event_time", ANOMALY_SCORE, LABEL, *ENTITY_FIELDS)
+
 
 def top_reason_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 5) -> DataFrame:
     """Write an explanation for each valid request and return its strongest reasons, one per row."""
@@ -44,8 +65,25 @@ def rule_reason_codes(spark: SparkSession, data_dir: str, limits: RuleLimits = R
 
 def entity_rule_flags(spark: SparkSession, data_dir: str, limits: RuleLimits = RuleLimits()) -> DataFrame:
     """Flag transactions whose entities have a fraud history or whose pattern is rare among legitimate ones."""
-    columns = ("event_time", ANOMALY_SCORE, LABEL, *ENTITY_FIELDS)
-    log = materialize(transactions(read_table(spark, data_dir, "score_log"), *columns))
+    log = materialize(transactions(read_table(spark, data_dir, "score_log"), *_ENTITY_RULE_INPUTS))
+    flags = explain.entity_flags(anomaly_threshold(log), limits)
+    store = read_table(spark, data_dir, "entity_store")
+    return _with_entity_history(log, store, like=log).withColumns(flags).select("txn_id", *flags)
+
+
+def explained_decisions(
+    spark: SparkSession, data_dir: str, policy: ContextPolicy = ContextPolicy(), limits: RuleLimits = RuleLimits()
+) -> DataFrame:
+    """The record an analyst sees for each scored transaction: its decision in context and every rule that it meets."""
+    context = ("customer_id", "amount", "channel", "trust_level", "risk_score")
+    log = materialize(transactions(read_table(spark, data_dir, "score_log"), *_ENTITY_RULE_INPUTS, *context))
+    attached = _with_entity_history(with_history_flags(log), read_table(spark, data_dir, "entity_store"), like=log)
+    flagged = attached.withColumns(explain.entity_flags(anomaly_threshold(log), limits))
+    codes = explain.codes_that_apply({code: F.col(code) for code in REASON_ORDER}).alias("reason_codes")
+    decided = decide_in_context(flagged, policy).select("txn_id", "risk_score", "decision", "action", codes)
+    return decided.withColumn("primary_reason", F.get("reason_codes", 0))
+
+
+def _with_entity_history(rows: DataFrame, store: DataFrame, like: DataFrame) -> DataFrame:
     figures = {"risk_score": "risk", "fraud_rate": "fraud_rate"}
-    attached = attach_entities(log, read_table(spark, data_dir, "entity_store"), request_entities(), figures, "txn_id")
-    return attached.select("txn_id", *explain.entity_flags(anomaly_threshold(log), limits))
+    return attach_entities(rows, store, request_entities(), figures, "txn_id", like)

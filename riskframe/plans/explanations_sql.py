@@ -1,6 +1,8 @@
 """DuckDB statements of what the explanation jobs return."""
 
-from riskframe.plans.scoring_sql import CARD_CONTRIBUTIONS, SCORED_REQUESTS, TRANSACTIONS
+from riskframe.plans.behaviour_sql import AMOUNT_DEVIATION, CUSTOMER_VELOCITY, DEVICE_FIRST_SEEN
+from riskframe.plans.explanations import REASON_ORDER
+from riskframe.plans.scoring_sql import CARD_CONTRIBUTIONS, CONTEXT_DECISIONS, SCORED_REQUESTS, TRANSACTIONS
 
 TOP_REASONS = f"""
 WITH {SCORED_REQUESTS},
@@ -57,3 +59,18 @@ flags AS (
 )
 SELECT txn_id, coalesce(COLUMNS(* EXCLUDE (txn_id)), false) FROM flags
 """
+
+_CODES = ", ".join(f"CASE WHEN {code} THEN '{code}' END" for code in REASON_ORDER)
+
+EXPLAINED_DECISIONS = f"""
+SELECT *, reason_codes[1] AS primary_reason
+FROM (
+    SELECT txn_id, risk_score, decision, action, list_filter([{_CODES}], lambda code: code IS NOT NULL) AS reason_codes
+    FROM ({CONTEXT_DECISIONS})
+    JOIN (SELECT txn_id, risk_score FROM {TRANSACTIONS}) USING (txn_id)
+    JOIN ({ENTITY_RULE_FLAGS}) USING (txn_id)
+    LEFT JOIN ({AMOUNT_DEVIATION}) USING (txn_id)
+    LEFT JOIN ({CUSTOMER_VELOCITY}) USING (txn_id)
+    LEFT JOIN ({DEVICE_FIRST_SEEN}) USING (txn_id)
+)
+"""

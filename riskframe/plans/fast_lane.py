@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.boosted import CARD_BOOSTING, BoostedModel, Boosting, packed
 from riskframe.models.card_features import CARD_FEATURES, CardFeatures
+from riskframe.models.card_scorer import CardScorer
 from riskframe.models.linear import WEIGHTS_TABLE, LinearModel
 from riskframe.models.scaler import Scaler
 from riskframe.operators import ranking, sampling
@@ -36,26 +36,6 @@ ID = "row_id"
 TARGET_AUC, TARGET_RECALL = 0.95, 0.70
 
 
-@dataclass(frozen=True)
-class CardScorer:
-    """A logistic model on the 34 card features, which scores rows that hold only the 30 request fields."""
-
-    features: CardFeatures
-    model: LinearModel
-
-    @classmethod
-    def fit(cls, cards: DataFrame, features: CardFeatures) -> CardScorer:
-        return cls(features, LinearModel.fit(features.derive(cards), features.scaler))
-
-    @classmethod
-    def load(cls, spark: SparkSession, run_folder: str) -> CardScorer:
-        """The logistic model of a fast-lane run."""
-        return cls(CardFeatures.load(spark, f"{run_folder}/preprocessing.json"), LinearModel.load(spark, run_folder))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        return self.model.score(self.features.derive(rows))
-
-
 def train_fast_lane(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = CARD_BOOSTING
 ) -> DataFrame:
@@ -79,7 +59,7 @@ def train_card_models(cards: DataFrame, run_folder: str, boosting: Boosting = CA
     by = ["model", "split"]
     curves = write_table(ranking.curve(write_table(both, f"{run_folder}/scores"), by), f"{run_folder}/curves")
     meets_targets = (F.col("auc") >= TARGET_AUC) & (F.col("recall") >= TARGET_RECALL)
-    results = pin(ranking.curve_summary(curves, by).withColumn("meets_targets", meets_targets))
+    results = pin(ranking.curve_summary(curves, by, may_flag_nothing=False).withColumn("meets_targets", meets_targets))
     report = {"targets": {"auc": TARGET_AUC, "recall": TARGET_RECALL}, "results": records(results)}
     files.write_json(spark, f"{run_folder}/{RUN_REPORT}", report)
     return results.select(*by, "n_rows", "n_fraud", "auc", "recall", "threshold", "meets_targets")
@@ -125,7 +105,7 @@ def fit_boosted_card_model(
 def _split_and_fit_features(cards: DataFrame, folder: str) -> tuple[DataFrame, CardFeatures]:
     split = sampling.stratified_split(cards, ID)
     features = CardFeatures.fit(split.where("split = 'train'"))
-    features.save(cards.sparkSession, f"{folder}/preprocessing.json")
+    features.save(cards.sparkSession, folder)
     return split, features
 
 

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.card_features import CARD_FEATURES, CardFeatures, with_fixed_bands
-from riskframe.models.wide_features import ColumnRules, WideFeatures, text_columns, with_combined_keys
+from riskframe.models.wide_features import (
+    FREQUENCY_SOURCES,
+    ColumnRules,
+    WideFeatures,
+    text_columns,
+    with_combined_keys,
+)
 from riskframe.operators.dictionaries import build_dictionary, category_counts, unseen
+from riskframe.operators.profile import present_counts
 from riskframe.operators.rows import LABEL
 from riskframe.sources.tables import read_table, read_wide
 from riskframe.sources.workspace import materialize, output_folder, write_table
@@ -17,8 +24,8 @@ def preprocess_card(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Build and standardise the card models' 34 features, and save both them and the fitted state."""
     cards = read_table(spark, data_dir, "card_txns")
     folder = output_folder(spark, "card-features", out_dir)
-    CardFeatures.fit(cards).save(spark, f"{folder}/preprocessing.json")
-    features = CardFeatures.load(spark, f"{folder}/preprocessing.json").transform(cards)
+    CardFeatures.fit(cards).save(spark, folder)
+    features = CardFeatures.load(spark, folder).transform(cards)
     return write_table(features.select("row_id", LABEL, *CARD_FEATURES), f"{folder}/features")
 
 
@@ -45,6 +52,15 @@ def category_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(dictionary, f"{output_folder(spark, 'dictionaries', out_dir)}/category_dictionary")
 
 
+def frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each region, card, issuer and e-mail domain is among the training rows that have one."""
+    train = read_table(spark, data_dir, "wide_train")
+    counts = category_counts(train, FREQUENCY_SOURCES, missing_is_category=False)
+    # One row per column.
+    totals = F.broadcast(present_counts(train, FREQUENCY_SOURCES))
+    return counts.join(totals, "feature").withColumn("share", F.col("n_rows") / F.col("n_present")).drop("n_present")
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in new transactions that training never saw, and how much of the new traffic has them."""
     new = unseen(_category_counts(spark, data_dir, "test"), _category_counts(spark, data_dir, "train"))

@@ -58,6 +58,13 @@ SELECT feature, category, row_number() OVER (PARTITION BY feature ORDER BY categ
 FROM {_category_counts("wide_train")}
 """
 
+FREQUENCY_TABLES = """
+SELECT feature, category, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share
+FROM (SELECT COLUMNS(['addr1', 'card1', 'card2', 'card3', 'p_emaildomain'])::VARCHAR FROM wide_train)
+UNPIVOT (category FOR feature IN (COLUMNS(*)))
+GROUP BY feature, category
+"""
+
 UNSEEN_CATEGORIES = f"""
 SELECT * FROM {_category_counts("wide_test")} ANTI JOIN {_category_counts("wide_train")} USING (feature, category)
 """

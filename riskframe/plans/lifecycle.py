@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from riskframe.functions.policy import Thresholds
 from riskframe.functions.temporal import clock
 from riskframe.functions.text import MISSING_CATEGORY
 from riskframe.models.boosted import CARD_BOOSTING, WIDE_BOOSTING, Boosting
-from riskframe.models.linear import LinearModel
 from riskframe.operators.drift import RED, STATUSES, DriftLimits
 from riskframe.operators.entities import ENTITY
 from riskframe.operators.rows import SCORE
@@ -23,15 +22,17 @@ from riskframe.operators.thresholds import Search
 from riskframe.plans import deep_lane, fast_lane
 from riskframe.plans.entities import load_exports
 from riskframe.plans.operations import publish_metrics
-from riskframe.plans.quality import compare_and_report
-from riskframe.plans.scoring import answer_requests
+from riskframe.plans.quality import check_drift
+from riskframe.plans.scoring import score_request_batch
 from riskframe.plans.tuning import tune_and_report
 from riskframe.session import concurrently
 from riskframe.sources import files
+from riskframe.sources.store import read_store
 from riskframe.sources.tables import read_table, read_wide
-from riskframe.sources.workspace import RUN_REPORT, local_table, new_run_folder, output_folder
+from riskframe.sources.workspace import RUN_REPORT, latest_run_folder, local_table, new_run_folder, output_folder
 
 MODES = ("all", "threshold-only", "drift-only")
+DEPLOYMENT = "deployment"
 
 _log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def run_optimization(
         }
 
     def check() -> dict:
-        found = compare_and_report(validation, read_table(spark, data_dir, "score_log"), folder, limits).first()
+        found = check_drift(spark, data_dir, folder, limits).first()
         level = float(STATUSES.index(found.overall_status))
         return {"PSI": found.psi, "CurrentAUC": found.current_auc, "CurrentKS": found.current_ks, "DriftStatus": level}
 
@@ -78,6 +79,24 @@ def run_optimization(
     return metrics
 
 
+@dataclass(frozen=True)
+class Deployment:
+    """What requests are scored with. Without folders, the model and the store are those among the input tables."""
+
+    thresholds: Thresholds = Thresholds()
+    model_dir: str | None = None
+    store_dir: str | None = None
+
+    @classmethod
+    def latest(cls, spark: SparkSession, runs_dir: str | None) -> Deployment:
+        """What the newest finished run of ``retrain_and_redeploy`` in ``runs_dir`` left deployed."""
+        run = runs_dir and latest_run_folder(spark, DEPLOYMENT, runs_dir)
+        if not run:
+            return cls()
+        deployed = files.read_json(spark, f"{run}/{RUN_REPORT}")[DEPLOYMENT]
+        return cls(**deployed | {"thresholds": Thresholds(**deployed["thresholds"])})
+
+
 def retrain_and_redeploy(
     spark: SparkSession,
     data_dir: str,
@@ -89,34 +108,28 @@ def retrain_and_redeploy(
 ) -> DataFrame:
     """Check drift and, if it is critical, renew both models, the entity store and the thresholds; then score requests.
 
-    Otherwise the requests are scored with what is deployed. The result is that of ``score_request_batch``, with the
-    drift status and the thresholds used. Everything goes to a new run folder, and its report, written last, names the
-    parts of the deployment, so a run that stops halfway deploys nothing.
+    Otherwise the requests are scored with what is already deployed. The result is that of ``score_request_batch``,
+    with the drift status and the thresholds used. Each run has a new folder in ``out_dir``, and its report, written
+    last, names the deployment, so a run that stops halfway deploys nothing.
     """
-    folder = new_run_folder(spark, "deployment", out_dir)
-    validation, log, store, requests = (
-        read_table(spark, data_dir, name) for name in ("baseline_scores", "score_log", "entity_store", "score_requests")
-    )
-    status = compare_and_report(validation, log, folder, limits).first().overall_status
-    retrained, parts = force or status == RED, {}
+    deployment, folder = Deployment.latest(spark, out_dir), new_run_folder(spark, DEPLOYMENT, out_dir)
+    status = check_drift(spark, data_dir, folder, limits).first().overall_status
+    retrained = force or status == RED
     if retrained:
-        parts = {lane.JOB: new_run_folder(spark, lane.JOB, folder) for lane in (fast_lane, deep_lane)}
-        card_run, wide_run = parts.values()
+        card_run, wide_run, store_dir = (f"{folder}/{part}" for part in (fast_lane.JOB, deep_lane.JOB, "entity-store"))
         _, risk = concurrently(
             spark,
             lambda: fast_lane.train_card_models(read_table(spark, data_dir, "card_txns"), card_run, card_boosting),
             lambda: deep_lane.train_wide_models(read_wide(spark, data_dir), wide_run, wide_boosting),
         )
-        parts["entity-store"] = f"{folder}/entity-store"
-        store = load_exports(_as_export(risk), parts["entity-store"], store)
-        model, thresholds = fast_lane.CardScorer.load(spark, card_run), _retune(spark, card_run, folder)
-    else:
-        model, thresholds = LinearModel.load(spark, data_dir), Thresholds()
-
-    answers = answer_requests(requests, model, store, folder, thresholds)
-    outcome = {"drift_status": status, "retrained": retrained, **asdict(thresholds)}
-    files.write_json(spark, f"{folder}/{RUN_REPORT}", {**outcome, "parts": parts})
-    return answers.withColumns({name: F.lit(value) for name, value in outcome.items()})
+        load_exports(_as_export(risk), store_dir, read_store(spark, data_dir, deployment.store_dir))
+        deployment = Deployment(_retune(spark, card_run, folder), card_run, store_dir)
+
+    answers = score_request_batch(spark, data_dir, folder, **vars(deployment))
+    outcome = {"drift_status": status, "retrained": retrained}
+    files.write_json(spark, f"{folder}/{RUN_REPORT}", outcome | {DEPLOYMENT: asdict(deployment)})
+    context = outcome | asdict(deployment.thresholds)
+    return answers.withColumns({name: F.lit(value) for name, value in context.items()})
 
 
 def _as_export(risk: DataFrame) -> DataFrame:

@@ -34,9 +34,7 @@ def publish_prediction_metrics(spark: SparkSession, data_dir: str, out_dir: str
     measured = [column for column, _ in metrics.PREDICTION_METRICS.values()]
     log = transactions(read_table(spark, data_dir, "score_log"), "event_time", "channel", "decision", *measured)
     path = f"{output_folder(spark, 'prediction-metrics', out_dir)}/prediction_metrics"
-    points = append_new(metrics.prediction_points(log), path, ["txn_id"])
-    named = points.withColumns({"channel": metrics.dimension("Channel"), "decision": metrics.dimension("Decision")})
-    return named.drop("dimensions")
+    return append_new(metrics.prediction_points(log), path, ["txn_id"]).drop("dimensions")
 
 
 def publish_performance_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

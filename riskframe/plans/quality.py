@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
 from riskframe.functions.text import or_empty
+from riskframe.models.wide_features import ColumnRules
 from riskframe.operators import drift, ranking
 from riskframe.operators.drift import RED, YELLOW, Baseline, DriftLimits
 from riskframe.operators.quantiles import exact_quantiles
@@ -94,6 +95,15 @@ def daily_model_quality(spark: SparkSession, data_dir: str, limits: DriftLimits
     return stability.join(aucs, by, "left").withColumn("status", status)
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, limits: DriftLimits = DriftLimits(), rules: ColumnRules = ColumnRules()
+) -> DataFrame:
+    """Which measurements of wide transactions have shifted between the training period and new traffic."""
+    train, new = (rules.candidates(read_table(spark, data_dir, name)) for name in ("wide_train", "wide_test"))
+    columns = [name for name, kind in train.dtypes if kind == "double"]
+    return drift.feature_stability(train, new, columns).withColumn("psi_status", limits.status("psi"))
+
+
 def score_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median score of frauds and of legitimate transactions, in validation and in production."""
     scores, by = labelled_scores(_all_scores(spark, data_dir)), ["source", LABEL]

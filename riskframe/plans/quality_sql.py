@@ -97,6 +97,34 @@ FROM (
 )
 """
 
+FEATURE_DRIFT = rf"""
+WITH cells AS (
+    SELECT is_new, feature, CASE WHEN isfinite(value) THEN value END AS value
+    FROM (SELECT false AS is_new, * FROM wide_train UNION ALL BY NAME SELECT true AS is_new, * FROM wide_test)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS('^(transaction_amt|(dist|c|d|v)\d+)$')))
+    WHERE feature NOT LIKE 'v%' OR TRY_CAST(feature[2:] AS INTEGER) BETWEEN 95 AND 137
+       OR TRY_CAST(feature[2:] AS INTEGER) BETWEEN 279 AND 321
+), trained AS (
+    SELECT feature, list(value ORDER BY value) AS sorted, count(*) - 1 AS last, unnest(range(1, 10)) AS k
+    FROM cells WHERE NOT is_new AND value IS NOT NULL GROUP BY feature
+), deciles AS (
+    SELECT feature, list(low + (coalesce(high, low) - low) * (k * last % 10 / 10)) AS edges
+    FROM (SELECT *, sorted[k * last // 10 + 1] AS low, sorted[k * last // 10 + 2] AS high FROM trained)
+    GROUP BY feature
+), shares AS (
+    SELECT feature, bin, (old + 1e-10) / (sum(old) OVER own + 1e-9) AS e, (new + 1e-10) / (sum(new) OVER own + 1e-9) AS a
+    FROM (
+        SELECT feature, count(*) FILTER (NOT is_new) AS old, count(*) FILTER (is_new) AS new,
+               if(value IS NULL, -1, coalesce(len(list_filter(edges, lambda edge: edge < value)), 0)) AS bin
+        FROM cells LEFT JOIN deciles USING (feature) GROUP BY ALL
+    )
+    WINDOW own AS (PARTITION BY feature)
+)
+SELECT feature, sum(if(bin = -1, e, 0)) AS expected_missing_rate, sum(if(bin = -1, a, 0)) AS actual_missing_rate,
+       sum((a - e) * ln(a / e)) AS psi, {PSI_STATUS} AS psi_status
+FROM shares GROUP BY feature
+"""
+
 SCORE_CLASS_STATS = f"""
 SELECT source, is_fraud, count(*) AS n_rows, avg(risk_score) AS mean_score, median(risk_score) AS median_score
 FROM {_SCORES} WHERE {USABLE}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from riskframe.models.wide_features import ELAPSED, ID
 from riskframe.operators import sampling
 from riskframe.operators.rows import LABEL, tagged_union
 from riskframe.operators.sampling import SEED
-from riskframe.session import concurrently
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import output_folder, records, write_report, write_table
 
@@ -37,13 +35,13 @@ def stratified_sample(
 ) -> DataFrame:
     """Write shuffled development samples of wide transactions that keep the fraud rate."""
     folder = output_folder(spark, "wide-samples", out_dir)
-    samples = sampling.stratified_samples(read_table(spark, data_dir, "wide_train"), ID, sizes, seed)
-
-    def write(size: int) -> tuple[int, DataFrame]:
-        stored = write_table(sampling.shuffled(samples[size], ID, seed), f"{folder}/sample_{size}")
-        return size, stored.select(ID, LABEL, ELAPSED)
-
-    return tagged_union("sample_size", dict(concurrently(spark, *(partial(write, size) for size in samples))))
+    rows, samples = read_table(spark, data_dir, "wide_train"), {}
+    filters = sampling.stratified_samples(rows, ID, sizes, seed)
+    # Each sample lies within the next larger one, so only the largest has to scan the wide table.
+    for size in sorted(filters, reverse=True):
+        rows = write_table(sampling.shuffled(rows.where(filters[size]), ID, seed), f"{folder}/sample_{size}")
+        samples[size] = rows.select(ID, LABEL, ELAPSED)
+    return tagged_union("sample_size", samples)
 
 
 def card_row_sample(
@@ -51,7 +49,8 @@ def card_row_sample(
 ) -> DataFrame:
     """Uniform samples of card transactions, for quick explanations and smoke tests."""
     cards = read_table(spark, data_dir, "card_txns").select("row_id", "time_s", "amount", LABEL)
-    return tagged_union("sample_size", sampling.uniform_samples(cards, "row_id", sizes, seed))
+    filters = sampling.uniform_samples(cards, "row_id", sizes, seed)
+    return tagged_union("sample_size", {size: cards.where(is_drawn) for size, is_drawn in filters.items()})
 
 
 def month_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:

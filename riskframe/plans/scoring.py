@@ -6,27 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.policy import ContextPolicy, Thresholds, consequence
-from riskframe.models.linear import LinearModel
+from riskframe.models.card_scorer import CardModel, load_card_model
 from riskframe.operators import scoring
 from riskframe.operators.rows import LABEL, transactions
 from riskframe.session import concurrently
 from riskframe.sources.requests import OK, response_json
 from riskframe.sources.sinks import append_new
+from riskframe.sources.store import read_store
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import materialize, output_folder, write_table
 
 
 def score_request_batch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    thresholds: Thresholds = Thresholds(),
+    model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Parse, validate, score and decide the raw requests with the deployed model and entity store."""
-    requests, store = (read_table(spark, data_dir, name) for name in ("score_requests", "entity_store"))
-    folder = output_folder(spark, "request-scoring", out_dir)
-    return answer_requests(requests, LinearModel.load(spark, data_dir), store, folder, thresholds)
+    """Parse, validate, score and decide the raw requests.
+
+    The model and the entity store are those in ``data_dir``, unless ``model_dir`` names the output of a training job
+    or ``store_dir`` that of ``load_entity_store``.
+    """
+    requests, store = read_table(spark, data_dir, "score_requests"), read_store(spark, data_dir, store_dir)
+    model = load_card_model(spark, model_dir or data_dir)
+    return answer_requests(requests, model, store, output_folder(spark, "request-scoring", out_dir), thresholds)
 
 
 def answer_requests(
-    requests: DataFrame, model: scoring.CardModel, store: DataFrame, out_dir: str, thresholds: Thresholds = Thresholds()
+    requests: DataFrame, model: CardModel, store: DataFrame, out_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Add each request not yet answered to ``responses`` or ``rejects``, and return the status and scores of all."""
     modelled = materialize(scoring.apply_model(requests, model).distinct())
@@ -44,9 +54,11 @@ def answer_requests(
     return answered.unionByName(rejects.select("request_id", "status"), allowMissingColumns=True)
 
 
-def score_card_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_card_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score every card transaction with the deployed model and write the scores with their labels, for tuning."""
-    scored = LinearModel.load(spark, data_dir).score(read_table(spark, data_dir, "card_txns"))
+    scored = load_card_model(spark, model_dir or data_dir).score(read_table(spark, data_dir, "card_txns"))
     folder = output_folder(spark, "card-scores", out_dir)
     return write_table(scored.select("row_id", LABEL, "log_odds", "model_score"), f"{folder}/card_scores")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import is_finite
 from riskframe.functions.temporal import to_clock
 from riskframe.functions.text import DECIMAL_PATTERN, mapped, non_empty
 from riskframe.sources.schemas import CARD_INPUTS, REQUEST_FIELDS
@@ -20,9 +21,6 @@ ERROR_MESSAGES = {
     "bad_value": "V1-V28, Time and Amount must be finite numbers",
 }
 
-# Numbers are read as text so that quoted ones pass too; variants keep the JSON type where it matters.
-_FIELDS = [f"{name}: string" for name in REQUEST_FIELDS] + [f"{name}: variant" for name in (*ENTITY_FIELDS, "body")]
-_SCHEMA = f"array<struct<{', '.join(_FIELDS)}, _seal: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -31,30 +29,36 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     The payload is a JSON object, or an envelope whose ``body`` holds that object as text. ``error_type`` is null for
     a valid request. An entity id is null unless it is a non-empty JSON string. Works on batches and streams.
+
+    Nearly all requests hold thirty plain numbers and are parsed straight to doubles. Only the others are parsed again,
+    to text, which is slower but keeps quoted numbers and shows what is wrong.
     """
-    body = F.col("_outer.body")
-    opened = _with_object(requests, F.col("payload"), "_outer").withColumn("_body", _json_string(body))
-    unwrapped = _with_object(opened, F.col("_body"), "_inner").select(
-        *requests.columns,
-        F.when(body.isNull(), F.col("payload")).otherwise(F.col("_body")).alias("_text"),
-        F.when(body.isNull(), F.col("_outer")).otherwise(F.col("_inner")).alias("_request"),
+    as_numbers = _with_request(requests, F.col("payload"), "double", "_numbers")
+    checked = as_numbers.withColumn("_plain", _all_finite(f"_numbers.{field}" for field in REQUEST_FIELDS))
+    both = _with_request(checked, F.when(~F.col("_plain"), F.col("payload")), "string", "_texts")
+    values = both.selectExpr(
+        "*",
+        *(
+            f"if(_plain, _numbers.{field}, try_cast(_texts.{field} AS double)) AS {column}"
+            for field, column in REQUEST_FIELDS.items()
+        ),
+        *(f"if(_plain, _numbers.{field}, _texts.{field}) AS {field}" for field in ENTITY_FIELDS),
     )
 
-    texts = [f"_request.{name}" for name in REQUEST_FIELDS]
-    numbers = unwrapped.selectExpr("*", *(f"try_cast({t} AS double) AS {name}" for t, name in zip(texts, CARD_INPUTS)))
     # The cast alone would also accept words like "1d"; the pattern alone would let one text pass for two numbers.
-    all_decimal = F.concat_ws(";", *texts).rlike(rf"\A(?:{DECIMAL_PATTERN}(?:;|\z)){{{len(texts)}}}\z")
-    all_finite = F.forall(F.array(*CARD_INPUTS), is_finite)
-    absent = F.array_except(F.lit(list(REQUEST_FIELDS)), F.json_object_keys("_text"))
+    joined = F.concat_ws(";", *(f"_texts.{field}" for field in REQUEST_FIELDS))
+    all_decimal = joined.rlike(rf"\A(?:{DECIMAL_PATTERN}(?:;|\z)){{{len(REQUEST_FIELDS)}}}\z")
+    absent = F.array_except(F.lit(list(REQUEST_FIELDS)), F.json_object_keys("_json"))
     error_type = (
-        F.when(F.col("_request").isNull(), "malformed")
-        .when(all_decimal & all_finite, F.lit(None))
+        F.when(F.col("_plain") | (all_decimal & _all_finite(CARD_INPUTS)), F.lit(None))
+        .when(F.col("_texts").isNull(), "malformed")
         .when(F.size(absent) > 0, "missing_field")
         .otherwise("bad_value")
     )
-    ids = [non_empty(_json_string(F.col(f"_request.{name}"))).alias(name) for name in ENTITY_FIELDS]
+    ids = [non_empty(_json_string(F.col(name))).alias(name) for name in ENTITY_FIELDS]
     # A generator keeps later filters from being pushed below it, where each would parse the payload again.
-    return numbers.select(*requests.columns, F.inline(F.array(F.struct(error_type.alias("error_type"), *CARD_INPUTS, *ids))))
+    parsed = F.inline(F.array(F.struct(error_type.alias("error_type"), *CARD_INPUTS, *ids)))
+    return values.select(*requests.columns, parsed)
 
 
 def status_code(error_type: str = "error_type") -> Column:
@@ -79,7 +83,22 @@ def response_json() -> Column:
     return F.to_json(answer, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}).alias("response")
 
 
-def _with_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
+def _with_request(rows: DataFrame, payload: Column, number_type: str, name: str) -> DataFrame:
+    """Add the request in ``payload`` as the struct column ``name``, and its own JSON text as ``_json``."""
+    # Variants keep the JSON type, and tell a null value from an absent key.
+    fields = dict.fromkeys(REQUEST_FIELDS, number_type) | dict.fromkeys((*ENTITY_FIELDS, "body"), "variant")
+    body = F.col("_outer.body")
+    opened = _with_object(rows, payload, fields, "_outer").withColumn("_body", _json_string(body))
+    unwrapped = _with_object(opened, F.col("_body"), fields, "_inner").withColumns(
+        {
+            "_json": F.when(body.isNull(), payload).otherwise(F.col("_body")),
+            name: F.when(body.isNull(), F.col("_outer")).otherwise(F.col("_inner")),
+        }
+    )
+    return unwrapped.drop("_outer", "_body", "_inner")
+
+
+def _with_object(rows: DataFrame, text: Column, fields: Mapping[str, str], name: str) -> DataFrame:
     """Parse ``text`` into the struct column ``name``, null unless the whole text is one strict JSON object.
 
     Spark's parser stops at the end of the first value and ignores what follows. So the text is put in an array ahead
@@ -87,9 +106,15 @@ def _with_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = rows.withColumn(name, F.from_json(sealed, _SCHEMA, _STRICT_JSON))
+    members = ", ".join(f"{field}: {kind}" for field, kind in fields.items())
+    parsed = rows.withColumn(name, F.from_json(sealed, f"array<struct<{members}, _seal: string>>", _STRICT_JSON))
     return parsed.withColumn(name, F.when(F.get(name, 1)["_seal"] == seal, F.get(name, 0)))
 
 
+def _all_finite(values: Iterable[str]) -> Column:
+    """Zero times a value is zero unless the value is null, NaN or infinite."""
+    return F.expr(" + ".join(f"0 * {value}" for value in values)).eqNullSafe(0.0)
+
+
 def _json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

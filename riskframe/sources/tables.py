@@ -32,6 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet, or by the path's extension JSON lines or CSV with a header, into ``schema``."""
+    files.require(spark, path, "input")
     if _format(path) == "csv":
         return _conform(_csv_options(spark.read).csv(path), schema, path)
     return spark.read.schema(schema).format(_format(path)).load(path)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.errors import MissingInputError
 from riskframe.sources import files
 
 RUN_REPORT = "results.json"
@@ -40,12 +39,12 @@ def new_run_folder(spark: SparkSession, job: str, parent: str | None = None) ->
     return f"{parent or shared_folder(spark) + '/riskframe'}/{job}-{started}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_run_folder(spark: SparkSession, job: str, parent: str) -> str:
-    """The newest run of ``job`` that got as far as its report, which a run writes last."""
+def latest_run_folder(spark: SparkSession, job: str, parent: str) -> str | None:
+    """The newest run of ``job``, if any, that got as far as its report, which a run writes last."""
     for name in reversed(files.list_names(spark, parent)):
         if name.startswith(f"{job}-") and files.exists(spark, f"{parent}/{name}/{RUN_REPORT}"):
             return f"{parent}/{name}"
-    raise MissingInputError(f"no finished {job} run found in {parent}")
+    return None
 
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:

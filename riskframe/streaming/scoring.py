@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import is_finite
 from riskframe.functions.policy import Thresholds
 from riskframe.functions.temporal import clock, period_start
-from riskframe.models.linear import LinearModel
+from riskframe.models.card_scorer import load_card_model
 from riskframe.operators import scoring
 from riskframe.operators.entity_store import entity_risk_as_of
 from riskframe.operators.metrics import PERIOD_S
-from riskframe.plans.entities import current_store
 from riskframe.sources.requests import ENTITY_FIELDS, ERROR_STATUS, parse_requests
 from riskframe.sources.sinks import AppendTable, KeyedTable
+from riskframe.sources.store import read_store
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import output_folder
 from riskframe.streaming.runner import (
@@ -37,6 +37,7 @@ def stream_score_requests(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
     thresholds: Thresholds = Thresholds(),
+    model_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Score each request on the stream exactly once, into ``decisions`` or ``rejects``.
@@ -49,12 +50,11 @@ def stream_score_requests(
     rejects = AppendTable(spark, f"{folder}/rejects", _REJECTS)
 
     def answer(batch: DataFrame, number: int) -> None:
-        store = current_store(spark, store_dir) if store_dir else read_table(spark, data_dir, "entity_store")
-        decisions.append(scoring.decide_requests(batch, store, thresholds), number)
+        decisions.append(scoring.decide_requests(batch, read_store(spark, data_dir, store_dir), thresholds), number)
         rejects.append(scoring.rejected_requests(batch), number)
 
     requests = read_events(spark, data_dir, "score_requests", options)
-    modelled = scoring.apply_model(requests, LinearModel.load(spark, data_dir), EVENT_INSTANT)
+    modelled = scoring.apply_model(requests, load_card_model(spark, model_dir or data_dir), EVENT_INSTANT)
     columns = ("received_at", "error_type", "payload", "model_score", *ENTITY_FIELDS)
     run_stream(first_deliveries(modelled, "request_id", *columns), answer, folder, options)
     return decisions.read()

@@ -10,6 +10,7 @@ import pytest
 
 from riskframe.errors import UnusableDataError
 from riskframe.models.boosted import CARD_BOOSTING, BoostedModel, packed
+from riskframe.models.card_scorer import load_card_model
 from riskframe.models.linear import LinearModel
 from riskframe.plans import fast_lane
 from riskframe.sources.schemas import CARD_INPUTS, REQUEST_FIELDS
@@ -85,7 +86,7 @@ def test_the_reported_figures_equal_brute_force_and_hold_on_unseen_rows(trained)
 def test_both_models_reload_and_score_alike(spark, small_dir, trained):
     _, folder = trained
     cards = read_table(spark, small_dir, "card_txns").where("is_fraud IN (0, 1)")
-    scorer, boosted = fast_lane.CardScorer.load(spark, folder), BoostedModel.load(spark, f"{folder}/boosted")
+    scorer, boosted = load_card_model(spark, folder), BoostedModel.load(spark, f"{folder}/boosted")
     again = {
         "logistic": scorer.score(cards).select("row_id", "model_score"),
         "boosted": boosted.score(packed(scorer.features.transform(cards), boosted.feature_names, "row_id")),

@@ -67,7 +67,7 @@ def test_wide_features_equal_brute_force_on_training_and_new_rows(request, tmp_p
 def test_reloaded_card_state_encodes_any_part_of_the_table_alike(spark, tiny_dir, tmp_path):
     whole = features.preprocess_card(spark, tiny_dir, tmp_path)
     part = read_table(spark, tiny_dir, "card_txns").where("row_id < 10")
-    again = CardFeatures.load(spark, f"{tmp_path}/preprocessing.json").transform(part)
+    again = CardFeatures.load(spark, str(tmp_path)).transform(part)
     assert_same_rows(again.select(*whole.columns).collect(), whole.where("row_id < 10").collect())
 
 

@@ -83,8 +83,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_the_latest_run_is_the_newest_that_finished(spark, tmp_path):
-    with pytest.raises(MissingInputError):
-        workspace.latest_run_folder(spark, "training", str(tmp_path))
+    assert workspace.latest_run_folder(spark, "training", str(tmp_path)) is None
     older, newer, unfinished = (workspace.new_run_folder(spark, "training", str(tmp_path)) for _ in range(3))
     for folder in (older, newer):
         files.write_json(spark, f"{folder}/{workspace.RUN_REPORT}", {"auc": float("nan")})
