@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import double_sql, finite, finite_sql
-from riskframe.operators.rows import of_finite, per_column
+from riskframe.operators.rows import melt
 
 
 @dataclass(frozen=True)
@@ -22,15 +22,13 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        functions = {"low": "min", "high": "max", "mean": "avg", "std": "stddev_pop"}
-        varies = F.col("low") < F.col("high")
-        moments = per_column(rows, columns, of_finite(functions, default=0.0)).select(
-            "feature",
-            finite(F.when(varies, F.col("mean")).otherwise(F.col("low")), 0.0),
-            finite(F.when(varies & (F.col("std") > 0), F.col("std")), 1.0),
-        )
-        found = {name: (mean, scale) for name, mean, scale in moments.collect()}
-        means, scales = zip(*(found[name] for name in columns), strict=True)
+        value = F.col("value")
+        varies = (F.min(value) < F.max(value)) & (F.stddev_pop(value) > 0)
+        mean = F.when(varies, F.avg(value)).otherwise(F.min(value))
+        cells = melt(rows, columns).withColumn("value", finite(value, 0.0))
+        moments = cells.groupBy("feature").agg(finite(mean, 0.0), finite(F.when(varies, F.stddev_pop(value)), 1.0))
+        found = {name: scaling for name, *scaling in moments.collect()}
+        means, scales = zip(*(found.get(name, (0.0, 1.0)) for name in columns), strict=True)
         return cls(list(columns), list(means), list(scales))
 
     def apply(self, rows: DataFrame) -> DataFrame:

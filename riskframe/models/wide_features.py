@@ -13,7 +13,6 @@ from riskframe.functions.numeric import finite, finite_sql
 from riskframe.functions.temporal import calendar_parts
 from riskframe.functions.text import category, combined_category
 from riskframe.operators.dictionaries import ENTRY, build_dictionary, category_counts, encode
-from riskframe.operators.profile import present_counts
 from riskframe.operators.rows import LABEL
 from riskframe.sources import files
 from riskframe.sources.schemas import numbered
@@ -87,10 +86,7 @@ class WideFeatures:
     @classmethod
     def fit(cls, rows: DataFrame, rules: ColumnRules = ColumnRules()) -> WideFeatures:
         """Fit on transactions with their identity values. ``rows`` is read several times, so it should be stored."""
-        n_rows = max(rows.count(), 1)
-        identity = [name for name in rows.columns if feature_group(name) == "id"]
-        present = present_counts(rows, identity).collect() if identity else []
-        missing = {found.feature: (n_rows - found.n_present) / n_rows for found in present}
+        missing = _identity_missing_rates(rows)
         kept = [name for name in rows.columns if rules.keeps(name, missing.get(name))]
 
         derived = with_derived_columns(rows.selectExpr(*kept))
@@ -98,8 +94,9 @@ class WideFeatures:
         counted = [name for name in FREQUENCY_SOURCES if name in kept]
         numeric = [name for name in derived.columns if name not in (ID, ELAPSED, LABEL, *coded)]
 
-        categories = _categories(derived, coded, counted)
-        dictionary = build_dictionary(category_counts(categories, categories.columns[1:], missing_is_category=False))
+        texts = _categories(coded, counted)
+        counts = category_counts(derived.withColumns(texts), list(texts), missing_is_category=False)
+        dictionary = build_dictionary(counts)
         # A stored -1 already means missing, so it is encoded like a missing value and not by its frequency.
         frequency = F.when(F.col("category") == "-1", MISSING).otherwise(F.col("share"))
         encoded = F.when(F.col("feature").isin(coded), F.col("code")).otherwise(frequency)
@@ -111,12 +108,11 @@ class WideFeatures:
 
     def transform(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The id, the ``keep`` columns and every feature as a float; missing and unseen values are -1."""
-        derived = with_derived_columns(rows)
-        categories = _categories(derived, self.coded, self.counted)
-        encoded = encode(categories, ID, categories.columns[1:], self.encodings, MISSING)
+        texts = _categories(self.coded, self.counted)
+        categorised = with_derived_columns(rows).withColumns(texts).selectExpr(ID, *keep, *self.names)
+        encoded = encode(categorised, ID, list(texts), self.encodings)
         floats = {name: finite_sql(f"float({name})", MISSING) for name in self.names}
-        joined = derived.selectExpr(ID, *keep, *self.numeric).join(encoded, ID)
-        return joined.selectExpr(ID, *keep, *(f"float({value}) AS {name}" for name, value in floats.items()))
+        return encoded.selectExpr(ID, *keep, *(f"float({value}) AS {name}" for name, value in floats.items()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encodings.write.parquet(f"{folder}/encodings")
@@ -129,10 +125,14 @@ class WideFeatures:
         return cls(**columns, encodings=spark.read.schema(_ENCODINGS_SCHEMA).parquet(f"{folder}/encodings"))
 
 
-def _categories(derived: DataFrame, coded: Sequence[str], counted: Sequence[str]) -> DataFrame:
-    """The id and the text to look up per feature. Null is a category among codes but has no frequency."""
-    return derived.select(
-        ID,
-        *(category(name).alias(name) for name in coded),
-        *(F.col(name).cast("string").alias(name + _FREQUENCY_SUFFIX) for name in counted),
-    )
+def _identity_missing_rates(rows: DataFrame) -> dict[str, float | None]:
+    identity = {name: kind for name, kind in rows.dtypes if feature_group(name) == "id"}
+    values = {name: f"nanvl({name}, NULL)" if kind == "double" else name for name, kind in identity.items()}
+    rates = [f"try_divide(count(*) - count({value}), count(*)) AS {name}" for name, value in values.items()]
+    return rows.selectExpr(*rates).first().asDict() if rates else {}
+
+
+def _categories(coded: Sequence[str], counted: Sequence[str]) -> dict[str, Column]:
+    """The text to look up per feature. Null is a category among codes but has no frequency."""
+    frequencies = {name + _FREQUENCY_SUFFIX: F.col(name).cast("string") for name in counted}
+    return {name: category(name) for name in coded} | frequencies

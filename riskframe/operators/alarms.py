@@ -1,26 +1,36 @@
 """Alarms that sound when a statistic stays over its limit for several adjacent periods.
 
-The input has one row per series and period, so a series is as long as the calendar, however busy the service.
+Readings are first reduced to one statistic per series and period, so the rows that are put in order per series are as
+many as the calendar allows, however busy the service.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import exceeds
-from riskframe.functions.temporal import seconds
+from riskframe.functions.numeric import exceeds, is_finite
+from riskframe.functions.temporal import period_start, seconds
 from riskframe.functions.text import mapped
-from riskframe.operators.metrics import PERIOD_S, SERIES, series_values
+from riskframe.operators.metrics import PERIOD_S
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.rows import union_all
 
 ALARM, OK = "ALARM", "OK"
-
-_AGGREGATES = {"sum": F.sum, "mean": F.avg, "maximum": F.max, "minimum": F.min, "count": F.count}
+STARTED, CLEARED = "started", "cleared"
+
+# The statistics other than percentiles, as aggregates over a period's tallies.
+_FROM_TALLIES = {
+    "sum": "sum(total)",
+    "mean": "sum(total) / sum(n_readings)",
+    "maximum": "max(high)",
+    "minimum": "min(low)",
+    "count": "double(sum(n_readings))",
+}
 
 
 @dataclass(frozen=True)
@@ -53,19 +63,6 @@ SERVICE_RULES = {
 }
 
 
-def period_statistics(points: DataFrame, rules: Mapping[str, AlarmRule]) -> DataFrame:
-    """The ``statistic`` that its rule watches, per metric, series and period. Rules of one kind share a scan."""
-
-    def evaluate(statistic: str, period_s: int) -> DataFrame:
-        names = [name for name, rule in rules.items() if (rule.statistic, rule.period_s) == (statistic, period_s)]
-        values = series_values(points.where(F.col("metric_name").isin(names)), period_s)
-        if statistic in _AGGREGATES:
-            return values.groupBy(*SERIES).agg(_AGGREGATES[statistic]("metric_value").cast("double").alias("statistic"))
-        return exact_quantiles(values, SERIES, "metric_value", {"statistic": rules[names[0]].share}).drop("n_values")
-
-    return union_all(evaluate(*kind) for kind in sorted({(rule.statistic, rule.period_s) for rule in rules.values()}))
-
-
 @dataclass(frozen=True)
 class Alarms:
     """Rules by name, and the columns that identify a series; the first of them holds the rule's name."""
@@ -73,11 +70,41 @@ class Alarms:
     rules: Mapping[str, AlarmRule]
     series: Sequence[str] = ("metric_name", "series")
 
-    def states(self, statistics: DataFrame) -> DataFrame:
-        """Add ``breached`` and ``state``. A period without a row breaks a run of breaches."""
+    @property
+    def cycle_s(self) -> int:
+        """The shortest time that holds whole periods of every rule."""
+        return math.lcm(*(rule.period_s for rule in self.rules.values()))
+
+    @property
+    def longest_run(self) -> int:
+        return max(rule.periods for rule in self.rules.values())
+
+    def tally(self, readings: DataFrame) -> DataFrame:
+        """Condense the watched series' ``point_time`` and ``metric_value`` into rows that later readings can add to.
+
+        There is a row per ``tick``, which divides every rule's period, and for percentile rules per distinct value.
+        """
+        name, value = F.col(self.series[0]), F.col("metric_value")
+        by_value = name.isin([key for key, rule in self.rules.items() if rule.statistic not in _FROM_TALLIES])
+        tick = period_start("point_time", math.gcd(*(rule.period_s for rule in self.rules.values())))
+        usable = readings.where(name.isin(*self.rules) & is_finite(value)).withColumn("tick", tick)
+        return usable.groupBy(*self.series, "tick", F.when(by_value, value).alias("value")).agg(
+            F.count("*").alias("n_readings"),
+            F.sum(value).alias("total"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+
+    def states(self, tallies: DataFrame) -> DataFrame:
+        """``statistic``, ``breached`` and ``state`` per series and period. A period without readings breaks a run.
+
+        ``tallies`` is read several times, so it should be stored.
+        """
+        kinds = sorted({(rule.statistic, rule.period_s) for rule in self.rules.values()})
+        statistics = union_all(self._statistics(tallies, *kind) for kind in kinds)
         checked = statistics.withColumn("breached", exceeds("statistic", self._setting("limit")))
         sounding = F.col("breached")
-        for back in range(1, max(rule.periods for rule in self.rules.values())):
+        for back in range(1, self.longest_run):
             sounding &= (self._setting("periods") <= back) | self._holds_at(-back, F.col("breached"))
         return checked.withColumn("state", F.when(sounding, ALARM).otherwise(OK))
 
@@ -92,12 +119,20 @@ class Alarms:
             {"_starts": ~self._holds_at(-1, sounding), "_ends": has_later & ~self._holds_at(1, sounding)}
         )
         events = F.array(
-            F.when(F.col("_starts"), F.struct(start.alias("at"), F.lit("started").alias("event"))),
-            F.when(F.col("_ends"), F.struct(self._shifted(1).alias("at"), F.lit("cleared").alias("event"))),
-        )
-        return edges.where(sounding).select(
-            *self.series, F.inline(F.array_compact(events)).alias("period_start", "event"), F.col("statistic").alias("last_statistic")
+            F.when(F.col("_starts"), F.struct(start.alias("at"), F.lit(STARTED).alias("event"))),
+            F.when(F.col("_ends"), F.struct(self._shifted(1).alias("at"), F.lit(CLEARED).alias("event"))),
         )
+        happened = F.inline(F.array_compact(events)).alias("period_start", "event")
+        return edges.where(sounding).select(*self.series, happened, F.col("statistic").alias("last_statistic"))
+
+    def _statistics(self, tallies: DataFrame, statistic: str, period_s: int) -> DataFrame:
+        names = [name for name, rule in self.rules.items() if (rule.statistic, rule.period_s) == (statistic, period_s)]
+        watched, keys = tallies.where(F.col(self.series[0]).isin(names)), [*self.series, "period_start"]
+        periods = watched.withColumn("period_start", period_start("tick", period_s))
+        if statistic in _FROM_TALLIES:
+            return periods.groupBy(*keys).agg(F.expr(_FROM_TALLIES[statistic]).alias("statistic"))
+        shares = {"statistic": self.rules[names[0]].share}
+        return exact_quantiles(periods, keys, "value", shares, repeats="n_readings").drop("n_values")
 
     def _setting(self, name: str) -> Column:
         return mapped(self.series[0], {key: getattr(rule, name) for key, rule in self.rules.items()})

@@ -153,7 +153,8 @@ def with_history_flags(log: DataFrame) -> DataFrame:
     )
     flagged = with_velocity(with_amount_deviation(with_first_seen(log, by_device), by_customer), by_customer)
     known = {"customer_id": F.col("customer_id").isNotNull(), "device_id": non_empty("device_id").isNotNull()}
-    return flagged.select(*log.columns, *((known[key] & F.col(flag)).alias(flag) for flag, key in HISTORY_FLAGS.items()))
+    flags = [(known[key] & F.col(flag)).alias(flag) for flag, key in HISTORY_FLAGS.items()]
+    return flagged.select(*log.columns, *flags)
 
 
 def backtest(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

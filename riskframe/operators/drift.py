@@ -8,21 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import (
-    ColumnLike,
-    as_column,
-    big_count,
-    bin_index,
-    clamp,
-    doubles,
-    grid_ceiling,
-    is_finite,
-    ratio,
-)
-from riskframe.operators.quantiles import exact_quantiles
+from riskframe.functions.numeric import ColumnLike, as_column, big_count, bin_index, clamp, doubles, grid_ceiling, ratio
+from riskframe.operators.columns import column_histograms, column_quantiles
 from riskframe.operators.ranking import class_counts
-from riskframe.operators.rows import SCORE, labelled_scores, melt, tagged_union
-from riskframe.sources.workspace import pin
+from riskframe.operators.rows import SCORE, labelled_scores, tagged_union
 
 GREEN, YELLOW, RED = STATUSES = ("green", "yellow", "red")
 
@@ -101,19 +90,15 @@ class Baseline:
 
 
 def feature_stability(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stability index of each column, over the exact deciles of ``expected`` and one more bin for missing values."""
+    """Each column's stability index, over the exact deciles of ``expected`` and one more bin for missing values."""
     shares = {f"decile_{step}": step / PSI_BINS for step in range(1, PSI_BINS)}
-    deciles = pin(exact_quantiles(melt(expected, columns), ["feature"], "value", shares))
-    sides = {"expected": melt(expected, columns), "actual": melt(actual, columns)}
-    # The deciles have one row per column.
-    cells = tagged_union("side", sides).join(F.broadcast(deciles), "feature", "left")
-    decile = sum(F.when(F.col("value") > F.col(edge), 1).otherwise(0) for edge in shares)
-    counts = cells.groupBy("feature", F.when(is_finite("value"), decile).alias("bin")).agg(
-        *(F.count_if(F.col("side") == side).alias(side) for side in sides)
-    )
+    deciles = {name: found for name, _, *found in column_quantiles(expected, columns, shares).collect()}
+    edges = {name: deciles.get(name, []) for name in columns}
+    sides = {"expected": column_histograms(expected, edges), "actual": column_histograms(actual, edges)}
+    counts = tagged_union("side", sides).groupBy("feature", "bin").pivot("side", list(sides)).sum("n_rows").fillna(0)
     feature = Window.partitionBy("feature")
     spread = counts.withColumns({side: _smoothed_share(F.col(side), F.sum(side).over(feature)) for side in sides})
-    is_missing = F.col("bin").isNull().cast("double")
+    is_missing = (F.col("bin") < 0).cast("double")
     return spread.groupBy("feature").agg(
         *(F.sum(is_missing * F.col(side)).alias(f"{side}_missing_rate") for side in sides),
         F.sum(_contribution(F.col("actual"), F.col("expected"))).alias("psi"),
@@ -155,7 +140,7 @@ def ks_curve(scores: DataFrame, steps: int = KS_STEPS) -> DataFrame:
 
 
 def ks_statistic(scores: DataFrame) -> DataFrame:
-    """One row: the widest gap ``ks`` of ``ks_curve``, where it lies, and its signed variant; null without both classes."""
+    """One row: the widest gap of ``ks_curve``, where it lies, and its signed variant; null without both classes."""
     gap = F.col("fraud_cdf") - F.col("legit_cdf")
     return ks_curve(scores).agg(
         F.max(F.abs(gap)).alias("ks"),

@@ -90,7 +90,8 @@ def rescaled_fraud_rate(totals: DataFrame) -> DataFrame:
 
 def risk_distribution(store: DataFrame, high_risk: float = 0.5) -> DataFrame:
     """Extremes, exact quartiles and the number of high risks, per entity type and over all entities."""
-    scopes = {"type": store.select("entity_type", "risk_score"), "all": store.select(F.lit("").alias("entity_type"), "risk_score")}
+    typed = store.select("entity_type", "risk_score")
+    scopes = {"type": typed, "all": typed.withColumn("entity_type", F.lit(""))}
     risks, keys = tagged_union("scope", scopes), ["scope", "entity_type"]
     counts = risks.groupBy(*keys).agg(
         F.count("*").alias("n_entities"),

@@ -12,7 +12,7 @@ from riskframe.functions.numeric import is_finite
 from riskframe.functions.temporal import clock
 from riskframe.functions.text import entity_key, non_empty
 from riskframe.operators.entities import ENTITY, LOG_ENTITIES
-from riskframe.operators.lookup import hot_keys, oversized_parts, salted_left_join
+from riskframe.operators.lookup import hot_keys, narrowed_to, oversized_parts, salted_left_join
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.rows import LABEL, latest_by_key, melt
 from riskframe.operators.slices import Slices
@@ -57,6 +57,11 @@ def request_entities() -> dict[str, Column]:
     return {entity_type: non_empty(column) for entity_type, column in LOG_ENTITIES.items()}
 
 
+def relevant_to(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """A table with an ``entity_key``, cut down to what a cached micro-batch asks for if that is only a small part."""
+    return narrowed_to(table, requests.select(F.explode(_request_keys()).alias(KEY)))
+
+
 def attach_entities(
     rows: DataFrame,
     store: DataFrame,
@@ -127,8 +132,7 @@ def entity_risk_as_of(transactions: DataFrame, store: DataFrame, updates: DataFr
     A key can have very many exports and very many transactions, so the two are never paired. They are merged into
     one timeline per key, on which each transaction takes the last risk published before it.
     """
-    keys = [entity_key(F.lit(entity_type), entity_id) for entity_type, entity_id in request_entities().items()]
-    named = transactions.select("txn_id", "model_score", "event_time", F.posexplode(F.array(*keys)).alias("_nth", KEY))
+    named = transactions.select("txn_id", "model_score", "event_time", F.posexplode(_request_keys()).alias("_nth", KEY))
     # The first key stays even if it is null, so that a transaction without entities keeps a row.
     lookups = named.where(F.col(KEY).isNotNull() | (F.col("_nth") == 0)).drop("_nth")
 
@@ -147,3 +151,7 @@ def entity_risk_as_of(transactions: DataFrame, store: DataFrame, updates: DataFr
     latest = F.last("risk_score", ignorenulls=True).over(slices.window().orderBy("event_time"))
     found = carried.withColumn("_risk", F.coalesce(latest, "_opening")).where(F.col("txn_id").isNotNull())
     return found.groupBy("txn_id", "model_score").agg(F.greatest(F.lit(0.0), F.max("_risk")).alias("entity_risk"))
+
+
+def _request_keys() -> Column:
+    return F.array(*(entity_key(F.lit(kind), entity_id) for kind, entity_id in request_entities().items()))

@@ -11,6 +11,7 @@ BROADCAST_LIMIT_SETTING = "spark.riskframe.lookup.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 64
+_MIN_NARROWING = 4
 _SAMPLE_ROWS = 1_000_000
 _MAX_HOT_KEYS = 10_000
 
@@ -20,9 +21,8 @@ def oversized_parts(table: DataFrame, part: Column, key: str) -> set[str]:
 
     The others, taken smallest first, fit in the broadcast budget together. ``part`` must have few values.
     """
-    budget = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    sizes = table.groupBy(part).agg(F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)).collect()
-    oversized = set()
+    sizes = table.groupBy(part).agg(_broadcast_bytes(key)).collect()
+    budget, oversized = _broadcast_budget(table), set()
     for name, size in sorted(sizes, key=lambda row: row[1]):
         budget -= size
         if budget < 0:
@@ -30,6 +30,18 @@ def oversized_parts(table: DataFrame, part: Column, key: str) -> set[str]:
     return oversized
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows of ``table`` that the one column of ``keys`` does not name, if those keys are few enough to pay.
+
+    A micro-batch then filters a far larger table while scanning it, instead of shuffling all of it for a few lookups.
+    """
+    (key,) = keys.columns
+    n_keys, size = keys.agg(F.count("*"), _broadcast_bytes(key)).first()
+    if size > _broadcast_budget(table) or n_keys * _MIN_NARROWING > table.count():
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def hot_keys(keys: DataFrame) -> DataFrame:
     """Estimate which rows of ``keys`` would overfill a shuffle partition, and over how many salts to spread each."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -57,3 +69,11 @@ def salted_left_join(rows: DataFrame, table: DataFrame, hot: DataFrame, row_id:
     spread = salted(rows, F.pmod(F.xxhash64(row_id), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], "left").drop("_salt")
+
+
+def _broadcast_budget(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _broadcast_bytes(key: str) -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(key))) + _ROW_OVERHEAD_BYTES * F.count("*")

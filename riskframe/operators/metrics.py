@@ -41,9 +41,8 @@ def prediction_points(transactions: DataFrame) -> DataFrame:
     points = [point(name, finite(column), unit) for name, (column, unit) in PREDICTION_METRICS.items()]
     points.append(point("PredictionCount", F.lit(1.0), "Count"))
     points.append(point("DecisionCount", F.when(F.col("decision").isNotNull(), 1.0), "Count", F.col("decision")))
-    exploded = transactions.select(
-        "txn_id", F.col("event_time").alias("point_time"), non_empty("channel").alias("channel"), F.inline(F.array(*points))
-    )
+    context = [F.col("event_time").alias("point_time"), non_empty("channel").alias("channel")]
+    exploded = transactions.select("txn_id", *context, F.inline(F.array(*points)))
     columns = ["txn_id", "metric_name", "point_time", "metric_value", "unit", "channel", "decision"]
     labels = dimensions({"Channel": F.col("channel"), "Decision": F.col("decision")})
     return exploded.where(F.col("metric_value").isNotNull()).select(*columns, labels)
@@ -100,18 +99,15 @@ def summary_metrics(summary: DataFrame) -> DataFrame:
     return summary.select(F.inline(F.array(*rows)).alias("metric_name", "metric_value", "unit"))
 
 
-def series_values(points: DataFrame, period_s: int = PERIOD_S) -> DataFrame:
-    """Usable metric points with their series and period."""
-    return points.where(is_finite("metric_value")).select(
-        "metric_name",
-        series_name("dimensions").alias("series"),
-        period_start("point_time", period_s).alias("period_start"),
-        "metric_value",
-    )
+def with_series(points: DataFrame) -> DataFrame:
+    """Name each metric point's ``series`` after its dimensions, whatever their order."""
+    return points.withColumn("series", series_name("dimensions"))
 
 
-def roll_up(values: DataFrame) -> DataFrame:
-    """Count, sum, mean, maximum and exact upper percentiles per series and period."""
+def roll_up(points: DataFrame, period_s: int = PERIOD_S) -> DataFrame:
+    """Count, sum, mean, maximum and exact upper percentiles of the usable points per series and period."""
+    usable = with_series(points.where(is_finite("metric_value")))
+    values = usable.withColumn("period_start", period_start("point_time", period_s))
     sums = values.groupBy(*SERIES).agg(
         F.count("*").alias("n_points"),
         F.sum("metric_value").alias("total"),

@@ -1,29 +1,25 @@
-"""Column statistics for tables with hundreds of columns.
-
-Columns are scanned in blocks narrow enough for generated code. Sketches are built per input partition and merged per
-column, so that no single task has to merge hundreds of sketches from every input file.
-"""
+"""Profiles of a table's columns: missing cells, distinct values, distributions and the narrowest types that fit."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import finite, finite_sql, ratio
-from riskframe.operators.quantiles import QUARTILES, exact_quantiles
-from riskframe.operators.rows import LABEL, melt, of_finite, per_column, union_all
+from riskframe.functions.numeric import finite, ratio
+from riskframe.kernels import summaries
+from riskframe.operators.columns import column_quantiles, per_column, sketched_order_statistics
+from riskframe.operators.quantiles import QUARTILES, as_fraction, scaled_rank
+from riskframe.operators.rows import LABEL, melt
 from riskframe.sources.workspace import local_table
 
-_SKETCH_BITS = 14
-_QUARTILE_SKETCH_SIZE = 2048
+_DISTINCT_ERROR = 0.02
 
 _INTEGER_RANGES = {"tinyint": np.iinfo(np.int8), "smallint": np.iinfo(np.int16), "int": np.iinfo(np.int32)}
 _INTEGER_TYPES = (*_INTEGER_RANGES, "bigint")
 _FLOAT_TYPES = ("float", "double")
-_EXTENT = {"n_values": "count", "minimum": "min", "maximum": "max"}
 
 
 def dataset_summary(rows: DataFrame, row_id: str, elapsed_s: str) -> DataFrame:
@@ -44,9 +40,9 @@ def dataset_summary(rows: DataFrame, row_id: str, elapsed_s: str) -> DataFrame:
 
 
 def present_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_present``, the cells that are neither null nor NaN, per column."""
-    present = _present_values(rows)
-    return per_column(rows, columns, {"n_present": lambda name: f"count({present[name]})"})
+    """``dtype`` and ``n_present``, the cells that are neither null nor NaN, per column."""
+    counts = per_column(rows, dict.fromkeys(columns, summaries.present_count), "n_rows long")
+    return _for_all_columns(rows, columns, counts.groupBy("feature").agg(F.sum("n_rows").alias("n_present"))).fillna(0)
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,89 +50,68 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each value of each column is its own group, so a column with very many values is spread over all tasks.
     """
-    types = dict(rows.dtypes)
-
-    def counts(kind: str) -> DataFrame:
-        runs = melt(rows, [name for name in columns if types[name] == kind], kind).groupBy("feature", "value").count()
-        is_present = F.expr(_present_sql("value", kind)).isNotNull()
-        return runs.groupBy("feature", F.lit(kind).alias("dtype")).agg(
-            F.sum(F.when(is_present, F.col("count")).otherwise(0)).alias("n_present"),
-            F.count_if(is_present).alias("n_distinct"),
-        )
-
-    return union_all(map(counts, sorted({types[name] for name in columns})))
+    values = _value_counts(rows, columns).groupBy("feature", "number", "text").agg(F.sum("n_rows").alias("n_rows"))
+    counts = values.groupBy("feature").agg(F.sum("n_rows").alias("n_present"), F.count("*").alias("n_distinct"))
+    return _for_all_columns(rows, columns, counts).fillna(0)
 
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_present`` and a HyperLogLog estimate of ``n_distinct``, good to about 1%. No values are shuffled."""
-    present = _present_values(rows)
-    partial = {
-        "n": lambda name: f"count({present[name]})",
-        "sketch": lambda name: f"hll_sketch_agg(if({present[name]} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})",
-    }
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct")
-    parts = per_column(rows, columns, partial, F.spark_partition_id())
-    return _for_all_columns(columns, parts.groupBy("feature").agg(F.sum("n").alias("n_present"), estimate)).fillna(0)
+    """``dtype``, ``n_present`` and a HyperLogLog ``n_distinct``, good to about 2%. No values are shuffled."""
+    estimate = F.approx_count_distinct(F.xxhash64("number", "text"), _DISTINCT_ERROR).alias("n_distinct")
+    counts = _value_counts(rows, columns).groupBy("feature").agg(F.sum("n_rows").alias("n_present"), estimate)
+    return _for_all_columns(rows, columns, counts).fillna(0)
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
-    moments = per_column(rows, columns, of_finite(_EXTENT | {"mean": "avg", "std": "stddev_samp"}))
-    quartiles = exact_quantiles(melt(rows, columns), ["feature"], "value", QUARTILES).drop("n_values")
-    described = moments.join(quartiles, "feature", "left")
+    aggregates = {"n_values": F.count, "mean": F.avg, "std": F.stddev_samp, "minimum": F.min, "maximum": F.max}
+    cells = melt(rows, columns).withColumn("value", finite("value"))
+    moments = cells.groupBy("feature").agg(*(of("value").alias(name) for name, of in aggregates.items()))
+    quartiles = column_quantiles(rows, columns, QUARTILES).drop("n_values")
+    described = _for_all_columns(rows, columns, moments.join(quartiles, "feature")).fillna(0, ["n_values"])
     return described.select("feature", "n_values", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
 def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes, and quartiles from a KLL sketch whose ranks are good to about 0.15%, in one pass."""
-    sketch = {"sketch": lambda name: f"kll_sketch_agg_double({finite_sql(name)}, {_QUARTILE_SKETCH_SIZE})"}
-    parts = per_column(rows, columns, of_finite(_EXTENT) | sketch, F.spark_partition_id()).where("n_values > 0")
-    merged = parts.groupBy("feature").agg(
-        F.sum("n_values").alias("n_values"),
-        F.min("minimum").alias("minimum"),
-        *(
-            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(share)).alias(name)
-            for name, share in QUARTILES.items()
-        ),
-        F.max("maximum").alias("maximum"),
-    )
-    return _for_all_columns(columns, merged).fillna(0, ["n_values"])
+    """Exact count and extremes, and quartiles whose ranks are never off by more than 0.4%, in one pass."""
+
+    def ranks(count: Column) -> list[Column]:
+        return [F.lit(0), *(scaled_rank(count, as_fraction(share)) for share in QUARTILES.values()), count - 1]
+
+    found = _for_all_columns(rows, columns, sketched_order_statistics(rows, columns, ranks))
+    picks = [F.col("picked")[at].alias(name) for at, name in enumerate(["minimum", *QUARTILES, "maximum"])]
+    return found.select("feature", "n_values", *picks).fillna(0, ["n_values"])
 
 
 def narrowest_types(rows: DataFrame, keep: Sequence[str] = (LABEL,)) -> DataFrame:
     """Per numeric column, its extremes and the smallest type that holds them with room to spare at both ends."""
-    types, present = dict(rows.dtypes), _present_values(rows)
-    columns = [name for name, kind in types.items() if kind in _INTEGER_TYPES + _FLOAT_TYPES and name not in keep]
-    figures = {
-        "minimum": lambda name: f"double(min({present[name]}))",
-        "maximum": lambda name: f"double(max({present[name]}))",
-        "narrow_type": lambda name: f"'{types[name]}'",
-    }
-
-    def fits(kinds: Sequence[str], limits) -> Column:
+    columns = [name for name, kind in rows.dtypes if kind in _INTEGER_TYPES + _FLOAT_TYPES and name not in keep]
+    parts = per_column(rows, dict.fromkeys(columns, summaries.extremes), "low double, high double")
+    extremes = parts.groupBy("feature").agg(F.min("low").alias("minimum"), F.max("high").alias("maximum"))
+
+    def fits(kinds: Sequence[str], limits: np.iinfo | np.finfo) -> Column:
         inside = (F.col("minimum") > float(limits.min)) & (F.col("maximum") < float(limits.max))
-        return F.col("narrow_type").isin(*kinds) & inside
+        return F.col("dtype").isin(*kinds) & inside
 
     narrow = F.when(fits(_FLOAT_TYPES, np.finfo(np.float32)), "float")
     for name, limits in _INTEGER_RANGES.items():
         narrow = narrow.when(fits(_INTEGER_TYPES, limits), name)
-    return per_column(rows, columns, figures).withColumn("narrow_type", narrow.otherwise(F.col("narrow_type")))
+    narrow_type = narrow.otherwise(F.col("dtype")).alias("narrow_type")
+    return _for_all_columns(rows, columns, extremes).select("feature", "minimum", "maximum", narrow_type)
 
 
-def with_types(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast the named columns and leave the others as they are."""
     casts = {name: f"cast({name} AS {kind}) AS {name}" for name, kind in types.items()}
     return rows.selectExpr(*(casts.get(name, name) for name in rows.columns))
 
 
-def _present_sql(column: str, kind: str) -> str:
-    return f"if(isnan({column}), NULL, {column})" if kind in _FLOAT_TYPES else column
-
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return per_column(rows, dict.fromkeys(columns, summaries.value_counts), "number double, text string, n_rows long")
 
-def _present_values(rows: DataFrame) -> dict[str, str]:
-    return {name: _present_sql(name, kind) for name, kind in rows.dtypes}
 
-
-def _for_all_columns(columns: Sequence[str], figures: DataFrame) -> DataFrame:
-    names = local_table(figures.sparkSession, [(name,) for name in columns], "feature string")
-    return names.join(figures, "feature", "left")
+def _for_all_columns(rows: DataFrame, columns: Sequence[str], figures: DataFrame) -> DataFrame:
+    """A row with its ``dtype`` for every column, also for those that gave no figures."""
+    types = dict(rows.dtypes)
+    named = local_table(rows.sparkSession, [(name, types[name]) for name in columns], "feature string, dtype string")
+    return named.join(figures, "feature", "left")

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import finite_sql, is_finite
+from riskframe.functions.numeric import is_finite
 
 LABEL = "is_fraud"
 SCORE = "risk_score"
 
-# Under Spark's limits of 100 fields for generated code and 128 groups for in-memory sketch aggregation.
-_COLUMNS_PER_SCAN = 96
-
 
 def labelled(rows: DataFrame) -> DataFrame:
     """Rows with a verdict: fraud (1) or legitimate (0)."""
@@ -53,49 +50,9 @@ def tagged_union(tag: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     return union_all(part.select(F.lit(name).alias(tag), "*") for name, part in parts.items())
 
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], aggregates: Mapping[str, Callable[[str], str]], by: Column | None = None
-) -> DataFrame:
-    """One ``feature`` row per column (and value of ``by``) with ``aggregates``, each a function from column to SQL.
-
-    This aggregates before it reshapes, which is several times cheaper per cell than grouping the result of ``melt``.
-    """
-
-    def figures(column: str) -> str:
-        named = ", ".join(f"{sql(column)} AS {name}" for name, sql in aggregates.items())
-        return f"struct('{column}' AS feature, {named})"
-
-    def summary(block: Sequence[str]) -> DataFrame:
-        grouped = rows.groupBy() if by is None else rows.groupBy(by)
-        return grouped.agg(F.expr(f"array({', '.join(map(figures, block))}) AS _figures")).select(F.inline("_figures"))
-
-    return union_all(map(summary, _blocks(columns, _COLUMNS_PER_SCAN // len(aggregates))))
-
-
-def of_finite(functions: Mapping[str, str], default: float | None = None) -> dict[str, Callable[[str], str]]:
-    """For ``per_column``: SQL aggregate functions applied to a column's finite values, with ``default`` for others."""
-
-    def aggregate(function: str) -> Callable[[str], str]:
-        return lambda column: f"{function}({finite_sql(column, default)})"
-
-    return {name: aggregate(function) for name, function in functions.items()}
-
-
 def melt(rows: DataFrame, columns: Sequence[str], as_type: str = "double", keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(feature, value)`` row per cell of ``columns``.
-
-    Wide tables are read as several narrow scans. A columnar file costs no more to read that way, and each scan stays
-    vectorised and feeds its aggregation few enough features to combine them in memory.
-    """
-
-    def cells(block: Sequence[str]) -> DataFrame:
-        values = ", ".join(f"cast(`{name}` AS {as_type})" for name in block)
-        names = ", ".join(f"'{name}'" for name in block)
-        numbered = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_position, value)")
-        return numbered.selectExpr(*keep, f"array({names})[_position] AS feature", "value")
-
-    return union_all(map(cells, _blocks(columns, _COLUMNS_PER_SCAN)))
-
-
-def _blocks(columns: Sequence[str], size: int) -> list[Sequence[str]]:
-    return [columns[start : start + size] for start in range(0, len(columns), size)]
+    """One ``(feature, value)`` row per cell of ``columns``. Its generated code is far shorter than ``unpivot``'s."""
+    values = ", ".join(f"cast(`{name}` AS {as_type})" for name in columns)
+    names = ", ".join(f"'{name}'" for name in columns)
+    numbered = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_position, value)")
+    return numbered.selectExpr(*keep, f"array({names})[_position] AS feature", "value")

@@ -1,12 +1,13 @@
 """Ordered windows over groups of any size.
 
 A plain window sends a whole group to one task, which fails when one customer, device or score source holds a large
-share of the table. Here a small random sample of rows serves as cut points: each group is split, in its own order,
-at the cuts that fell in it, so every slice holds about the same small share of the table whatever the skew. Windows
-then run per slice, and what a slice needs to know about the rest of its group comes from a per-slice summary.
+share of the table. Here a small random sample shows which groups are too large and where to cut them, in their own
+order, into slices of about equal size. Windows then run per slice, and what a slice needs to know about the rest of
+its group comes from a per-slice summary.
 
 Only groups with cuts have summaries, so cuts and summaries are bounded by ``MAX_CUTS`` however large the data, and
-can be broadcast. Which rows are drawn affects balance only, never results.
+can be broadcast. If no group is cut, Spark prunes the summaries and a plain window remains. Which rows are drawn
+affects balance only, never results.
 """
 
 from __future__ import annotations
@@ -14,15 +15,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
-CUTS_PER_PARTITION = 8
+MIN_ROWS_SETTING = "spark.riskframe.slices.minRows"
+DEFAULT_MIN_ROWS = 50_000
+
 USUAL_CUTS, MAX_CUTS = 4_000, 100_000
-MIN_ROWS_PER_SLICE = 32
+_SLICES_PER_PARTITION = 8
+_DRAWS_PER_SLICE = 8
+# A group is left whole unless it would fill more slices than this.
+_TOLERATED_SLICES = 4
 
 
 @dataclass(frozen=True)
@@ -32,20 +38,25 @@ class Slices:
     keys: tuple[str, ...]
     order: str
     cuts: DataFrame
-    most_cuts: int
+    most_cuts: int = 0
 
     @classmethod
     def draw(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Slices:
         """Draw cuts from ``rows``, which need only resemble the rows to be sliced, so pass the cheapest such scan."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(max(USUAL_CUTS, CUTS_PER_PARTITION * partitions), MAX_CUTS // 2)
-        points = rows.select(*keys, order)
-        sample = points.sample(min(1 / MIN_ROWS_PER_SLICE, wanted / max(points.count(), 1)), seed=0)
-        drawn = sample.limit(MAX_CUTS).groupBy(*keys).agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
-        cuts = drawn.toArrow()
-        most_cuts = max((len(group) for group in cuts["_cuts"]), default=0)
-        return cls(tuple(keys), order, spark.createDataFrame(cuts, drawn.schema), most_cuts)
+        spark, points = rows.sparkSession, rows.select(*keys, order)
+        n_rows = points.count()
+        size = _rows_per_slice(spark, n_rows)
+        if n_rows <= _TOLERATED_SLICES * size:
+            return cls(tuple(keys), order, points.select(*keys, F.array(order).alias("_cuts")).limit(0))
+
+        sample = points.sample(min(1.0, _DRAWS_PER_SLICE / size), seed=0).limit(_DRAWS_PER_SLICE * MAX_CUTS)
+        drawn = sample.groupBy(*keys).agg(F.sort_array(F.collect_list(order)).alias("_drawn"))
+        spaced = F.array_distinct(F.filter("_drawn", lambda _, at: (at + 1) % _DRAWS_PER_SLICE == 0))
+        large = drawn.where(F.size("_drawn") > _TOLERATED_SLICES * _DRAWS_PER_SLICE)
+        cuts = large.select(*keys, spaced.alias("_cuts"))
+        found = cuts.toArrow()
+        most_cuts = max((len(group) for group in found["_cuts"]), default=0)
+        return cls(tuple(keys), order, spark.createDataFrame(found, cuts.schema), most_cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add whether the row's group is cut, and the slice number: how many of its cuts lie at or before the row.
@@ -53,6 +64,8 @@ class Slices:
         The number is found by binary search, one projection per step. Filter on ``IS_CUT`` and never on the number:
         to push such a filter down, Spark would inline every step into the next, tripling the expression each time.
         """
+        if not self.most_cuts:
+            return rows.withColumns({IS_CUT: F.lit(False), SLICE: F.lit(0)})
         rows = _attach(rows, self.cuts, self.keys) if self.keys else rows.withColumn("_cuts", self.cuts.scalar())
         rows = rows.withColumns({IS_CUT: F.col("_cuts").isNotNull(), SLICE: F.lit(0)})
         for bit in reversed(range(self.most_cuts.bit_length())):
@@ -112,6 +125,13 @@ class Slices:
         return Window.partitionBy(*self.keys, *subgroup).orderBy(SLICE)
 
 
+def _rows_per_slice(spark: SparkSession, n_rows: int) -> float:
+    """Several slices per shuffle partition, but none so small that cutting costs more than it saves."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(USUAL_CUTS, _SLICES_PER_PARTITION * partitions), MAX_CUTS // 2)
+    return max(int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), n_rows / wanted)
+
+
 def _attach(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join a table bounded by the number of cuts. A null key is a group like any other."""
     twins = {name: f"_twin_{name}" for name in on}

@@ -9,13 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import bin_index, doubles, ratio
-from riskframe.functions.policy import Costs, Thresholds
+from riskframe.functions.policy import DECISIONS, Costs, Thresholds
 from riskframe.operators.rows import LABEL, SCORE, labelled_scores
 
 PAIR = ["pass_threshold", "block_threshold"]
@@ -57,6 +58,16 @@ class Goal:
         return met
 
 
+def outcomes(
+    scores: DataFrame, thresholds: Thresholds = Thresholds(), costs: Costs = Costs(), by: Sequence[str] = ()
+) -> DataFrame:
+    """Counts, costs and rates of one pair of thresholds, per group of ``by``."""
+    decided = labelled_scores(scores).withColumn("_decision", thresholds.decide(SCORE))
+    cases = [(F.col("_decision") == decision) & (F.col(LABEL) == label) for decision in DECISIONS for label in (1, 0)]
+    counts = [F.count_if(case).alias(name) for name, case in zip(COUNTS, cases, strict=True)]
+    return decided.groupBy(*by).agg(*counts).select("*", *_price(costs))
+
+
 def outcome_grid(scores: DataFrame, search: Search = Search(), by: Sequence[str] = ()) -> DataFrame:
     """Counts, costs and rates of every threshold pair, per group of ``by``.
 
@@ -132,7 +143,8 @@ def change_report(best: DataFrame, periods_per_year: int = 12) -> DataFrame:
             (scale * F.col(source)).alias("optimal_value"),
         )
 
-    lines = [line(name, name, 1.0) for name in COSTS] + [line(name.replace("_rate", "_pct"), name, 100.0) for name in RATES]
+    lines = [line(name, name, 1.0) for name in COSTS]
+    lines += [line(name.replace("_rate", "_pct"), name, 100.0) for name in RATES]
     delta = F.col("optimal_value") - F.col("current_value")
     is_cost = F.col("metric").isin(COSTS)
     return best.select(F.inline(F.array(*lines))).withColumns(
@@ -145,13 +157,13 @@ def change_report(best: DataFrame, periods_per_year: int = 12) -> DataFrame:
 
 
 def _outcome_counts(pass_below: Column, block_from: Column) -> list[Column]:
-    ranges = {"passed": (-math.inf, pass_below), "challenged": (pass_below, block_from), "blocked": (block_from, math.inf)}
-
     def count(low: Column | float, high: Column | float, label: str) -> Column:
         inside = F.filter("bins", lambda each: (each["start"] >= low) & (each["start"] < high))
         return F.aggregate(inside, F.lit(0).cast("long"), lambda total, each: total + each[label])
 
-    return [count(*ranges[outcome], label).alias(f"{outcome}_{label}") for outcome in ranges for label in ("fraud", "legit")]
+    ranges = pairwise([-math.inf, pass_below, block_from, math.inf])
+    counts = [count(low, high, label) for low, high in ranges for label in ("fraud", "legit")]
+    return [each.alias(name) for name, each in zip(COUNTS, counts, strict=True)]
 
 
 def _price(costs: Costs, prefix: str = "") -> list[Column]:

@@ -46,14 +46,16 @@ FROM (
 SEQUENCE_GAPS = f"""
 WITH gaps AS (
     SELECT txn_id, customer_id,
-           (epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY customer_id ORDER BY event_time, txn_id))
+           (epoch_us(event_time)
+            - lag(epoch_us(event_time)) OVER (PARTITION BY customer_id ORDER BY event_time, txn_id))
                / 1e6 AS gap_s
     FROM {TRANSACTIONS}
     WHERE customer_id IS NOT NULL
 )
 SELECT txn_id, customer_id, gap_s,
        coalesce(min(g) OVER own < max(g) OVER own
-                AND round(abs(g - avg(g) OVER own) / nullif(stddev_pop(g) OVER own, 0), 6) > 3, false) AS sequence_anomaly
+                AND round(abs(g - avg(g) OVER own) / nullif(stddev_pop(g) OVER own, 0), 6) > 3, false)
+           AS sequence_anomaly
 FROM (SELECT *, ln(1 + gap_s) AS g FROM gaps)
 WINDOW own AS (PARTITION BY customer_id)
 """

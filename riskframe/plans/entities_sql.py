@@ -14,7 +14,12 @@ FROM (
 GROUP BY entity_type, entity_id
 """
 
-_FEATURES = {"risk": "risk_score", "fraud_rate": "fraud_rate", "tx_count": "transaction_count", "anomaly": "anomaly_score"}
+_FEATURES = {
+    "risk": "risk_score",
+    "fraud_rate": "fraud_rate",
+    "tx_count": "transaction_count",
+    "anomaly": "anomaly_score",
+}
 _FILLED_FEATURES = ", ".join(
     f"coalesce({row}.{column}::DOUBLE, median({row}.{column}::DOUBLE) OVER ()) AS {entity}_{suffix}"
     for entity, row in (("card1", "card"), ("device_info", "device"))
@@ -64,7 +69,8 @@ FROM (
 
 ENTITY_PROFILE = f"""
 SELECT * EXCLUDE (max_anomaly_score),
-       coalesce((fraud_rate - min(fraud_rate) OVER ()) / nullif(max(fraud_rate) OVER () - min(fraud_rate) OVER (), 0), 0)
+       coalesce((fraud_rate - min(fraud_rate) OVER ())
+                / nullif(max(fraud_rate) OVER () - min(fraud_rate) OVER (), 0), 0)
            AS risk_score
 FROM ({_LOG_TOTALS})
 """

@@ -13,7 +13,8 @@ reasons AS (
     FROM scored WHERE entity_risk > 0.3::DOUBLE
 )
 SELECT request_id,
-       (row_number() OVER (PARTITION BY request_id ORDER BY precedence, abs(contribution) DESC, feature_no DESC))::INTEGER
+       (row_number() OVER (PARTITION BY request_id
+                           ORDER BY precedence, abs(contribution) DESC, feature_no DESC))::INTEGER
            AS reason_rank,
        feature, reason_code, feature_value, contribution, if(contribution > 0, 'increases', 'decreases') AS impact
 FROM reasons
@@ -21,7 +22,8 @@ QUALIFY reason_rank <= 5
 """
 
 MEAN_CONTRIBUTIONS = f"""
-SELECT feature, avg(abs(contribution)) AS importance, coalesce(reason_code, 'pattern_' || lower(feature)) AS reason_code,
+SELECT feature, avg(abs(contribution)) AS importance,
+       coalesce(reason_code, 'pattern_' || lower(feature)) AS reason_code,
        (row_number() OVER (ORDER BY avg(abs(contribution)) DESC, feature_no DESC))::INTEGER AS importance_rank
 FROM ({CARD_CONTRIBUTIONS})
 GROUP BY feature, feature_no, reason_code

@@ -14,7 +14,6 @@ from riskframe.models.wide_features import (
     with_combined_keys,
 )
 from riskframe.operators.dictionaries import build_dictionary, category_counts, unseen
-from riskframe.operators.profile import present_counts
 from riskframe.operators.rows import LABEL
 from riskframe.sources.tables import read_table, read_wide
 from riskframe.sources.workspace import materialize, output_folder, write_table
@@ -56,9 +55,8 @@ def frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each region, card, issuer and e-mail domain is among the training rows that have one."""
     train = read_table(spark, data_dir, "wide_train")
     counts = category_counts(train, FREQUENCY_SOURCES, missing_is_category=False)
-    # One row per column.
-    totals = F.broadcast(present_counts(train, FREQUENCY_SOURCES))
-    return counts.join(totals, "feature").withColumn("share", F.col("n_rows") / F.col("n_present")).drop("n_present")
+    n_present = F.create_map(*(part for name in FREQUENCY_SOURCES for part in (F.lit(name), F.count(name))))
+    return counts.withColumn("share", F.col("n_rows") / train.agg(n_present).scalar()[F.col("feature")])
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of what the ingestion jobs return."""
 
 _CARD_VALUES = ["time_s", *(f"v{number}" for number in range(1, 29)), "amount"]
-_TYPED_VALUES = ", ".join(f"TRY_CAST(fields[{at}] AS DOUBLE) AS {name}" for at, name in enumerate(_CARD_VALUES, start=1))
+_TYPED_VALUES = ", ".join(f"TRY_CAST(fields[{at}] AS DOUBLE) AS {name}" for at, name in enumerate(_CARD_VALUES, 1))
 
 ACCEPTED_CARD_LINES = rf"""
 WITH split AS (

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import exceeds
 from riskframe.functions.text import mapped, or_empty
 from riskframe.operators import metrics
-from riskframe.operators.alarms import SERVICE_RULES, AlarmRule, Alarms, period_statistics
+from riskframe.operators.alarms import SERVICE_RULES, AlarmRule, Alarms
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.rows import LABEL, tagged_union, transactions
 from riskframe.sources.schemas import TABLES
 from riskframe.sources.sinks import AppendTable, append_new
 from riskframe.sources.tables import read_table
-from riskframe.sources.workspace import output_folder, pin, records, write_report, write_table
+from riskframe.sources.workspace import materialize, output_folder, pin, records, write_report, write_table
 
 # Milliseconds that each latency percentile may reach.
 LATENCY_TARGETS = {50: 40.0, 95: 150.0, 99: 200.0}
@@ -49,7 +49,7 @@ def publish_performance_summary(spark: SparkSession, data_dir: str, out_dir: str
 
 def service_metric_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll raw metric points up into five-minute series and write them."""
-    series = metrics.roll_up(metrics.series_values(read_table(spark, data_dir, "metric_points")))
+    series = metrics.roll_up(read_table(spark, data_dir, "metric_points"))
     return write_table(series, f"{output_folder(spark, 'metric-series', out_dir)}/series")
 
 
@@ -58,8 +58,8 @@ def service_alarms(
 ) -> DataFrame:
     """Evaluate the error, throttle and duration alarms, and write their states and start and clear notifications."""
     alarms, folder = Alarms(rules), output_folder(spark, "service-alarms", out_dir)
-    statistics = period_statistics(read_table(spark, data_dir, "metric_points"), rules)
-    states = write_table(alarms.states(statistics), f"{folder}/alarm_states")
+    tallies = materialize(alarms.tally(metrics.with_series(read_table(spark, data_dir, "metric_points"))))
+    states = write_table(alarms.states(tallies), f"{folder}/alarm_states")
     alarms.notifications(states).write.parquet(f"{folder}/notifications")
     return states
 

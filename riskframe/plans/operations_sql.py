@@ -67,7 +67,8 @@ _WATCHED_SERIES = f"""(
     SELECT *, if(metric_name = 'Duration', p95, total) AS statistic, 5 AS minutes
     FROM ({METRIC_SERIES})
     JOIN (VALUES ('Errors', 5, 2), ('Throttles', 1, 1), ('Duration', 200, 3), ('5XXError', 5, 2), ('4XXError', 50, 2),
-                 ('UserErrors', 5, 2), ('ErrorCount', 10, 2)) rules(metric_name, alarm_limit, periods) USING (metric_name)
+                 ('UserErrors', 5, 2), ('ErrorCount', 10, 2)) rules(metric_name, alarm_limit, periods)
+        USING (metric_name)
 )"""
 
 SERVICE_ALARM_STATES = alarm_states(_WATCHED_SERIES, "metric_name, series")

@@ -76,7 +76,8 @@ SELECT *, (sum(kept::INTEGER) OVER (PARTITION BY feature_group))::INTEGER AS kep
 NARROWEST_TYPES = f"""
 SELECT feature, min(value) FILTER (NOT isnan(value)) AS minimum, max(value) FILTER (NOT isnan(value)) AS maximum,
        CASE WHEN column_type = 'DOUBLE'
-                THEN CASE WHEN greatest(abs(minimum), abs(maximum)) < 3.4028234663852886e38 THEN 'float' ELSE 'double' END
+                THEN CASE WHEN greatest(abs(minimum), abs(maximum)) < 3.4028234663852886e38
+                          THEN 'float' ELSE 'double' END
             WHEN minimum > -128 AND maximum < 127 THEN 'tinyint'
             WHEN minimum > -32768 AND maximum < 32767 THEN 'smallint'
             WHEN minimum > -2147483648 AND maximum < 2147483647 OR column_type = 'INTEGER' THEN 'int'

@@ -55,8 +55,10 @@ def _class_cdfs(scores: str) -> str:
     SELECT *, fraud / nullif(frauds, 0) AS fraud_cdf, legit / nullif(legits, 0) AS legit_cdf
     FROM (
         SELECT k::INTEGER AS grid_index, k / 999 AS threshold,
-               count(*) FILTER (is_fraud = 1 AND risk_score <= k / 999) AS fraud, count(*) FILTER (is_fraud = 1) AS frauds,
-               count(*) FILTER (is_fraud = 0 AND risk_score <= k / 999) AS legit, count(*) FILTER (is_fraud = 0) AS legits
+               count(*) FILTER (is_fraud = 1 AND risk_score <= k / 999) AS fraud,
+               count(*) FILTER (is_fraud = 1) AS frauds,
+               count(*) FILTER (is_fraud = 0 AND risk_score <= k / 999) AS legit,
+               count(*) FILTER (is_fraud = 0) AS legits
         FROM range(1000) grid(k) LEFT JOIN {scores} ON {USABLE}
         GROUP BY k
     )
@@ -112,7 +114,8 @@ WITH cells AS (
     FROM (SELECT *, sorted[k * last // 10 + 1] AS low, sorted[k * last // 10 + 2] AS high FROM trained)
     GROUP BY feature
 ), shares AS (
-    SELECT feature, bin, (old + 1e-10) / (sum(old) OVER own + 1e-9) AS e, (new + 1e-10) / (sum(new) OVER own + 1e-9) AS a
+    SELECT feature, bin, (old + 1e-10) / (sum(old) OVER own + 1e-9) AS e,
+           (new + 1e-10) / (sum(new) OVER own + 1e-9) AS a
     FROM (
         SELECT feature, count(*) FILTER (NOT is_new) AS old, count(*) FILTER (is_new) AS new,
                if(value IS NULL, -1, coalesce(len(list_filter(edges, lambda edge: edge < value)), 0)) AS bin

@@ -77,7 +77,8 @@ JOIN model_weights ON lower(feature) = replace(input, 'time_s', 'time')
 
 ANSWERED_REQUESTS = f"""
 WITH {SCORED_REQUESTS}
-SELECT request_id, CASE WHEN error_type IS NULL THEN 200 WHEN error_type = 'missing_field' THEN 400 ELSE 500 END AS status,
+SELECT request_id,
+       CASE WHEN error_type IS NULL THEN 200 WHEN error_type = 'missing_field' THEN 400 ELSE 500 END AS status,
        round(model_score, 4) AS model_score, device_risk, ip_risk, email_risk, round(entity_risk, 4) AS entity_risk,
        round(risk_score, 4) AS risk_score, decision
 FROM requests LEFT JOIN scored USING (request_id)

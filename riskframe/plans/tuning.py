@@ -49,6 +49,14 @@ def tune_and_report(scores: DataFrame, out_dir: str, search: Search = Search())
     return best.select(*PAIR, "required_catch_rate", "total_cost", *RATES, *savings)
 
 
+def decision_outcomes(
+    spark: SparkSession, data_dir: str, policy: Thresholds = Thresholds(), costs: Costs = Costs()
+) -> DataFrame:
+    """What one pair of thresholds catches and costs on each day of labelled production traffic."""
+    log = read_table(spark, data_dir, "score_log").withColumn("event_date", F.col("event_time").cast("date"))
+    return thresholds.outcomes(log, policy, costs, by=["event_date"])
+
+
 def threshold_grid(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Outcomes and costs of every pair of thresholds on labelled production traffic."""
     return _production_grid(spark, data_dir, search).drop("current")

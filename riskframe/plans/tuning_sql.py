@@ -17,7 +17,8 @@ _CHEAPEST_FIRST = "ORDER BY total_cost, pass_threshold, block_threshold"
 def _outcomes(scores: str, pairs: str, by: str = "") -> str:
     passed, blocked = "risk_score < pass_threshold", "risk_score >= block_threshold"
     return f"""(
-    SELECT *, 500e0 * passed_fraud AS fraud_loss_cost, 5e0 * (challenged_fraud + challenged_legit) AS investigation_cost,
+    SELECT *, 500e0 * passed_fraud AS fraud_loss_cost,
+           5e0 * (challenged_fraud + challenged_legit) AS investigation_cost,
            20e0 * blocked_legit AS false_decline_cost,
            fraud_loss_cost + investigation_cost + false_decline_cost AS total_cost,
            coalesce((challenged_fraud + blocked_fraud) / nullif(passed_fraud + challenged_fraud + blocked_fraud, 0), 0)
@@ -48,6 +49,13 @@ def _cost(decision: str) -> str:
                                ELSE 20e0 * n_legit END"""
 
 
+_DATED_LOG = "(SELECT *, event_time::DATE AS event_date FROM score_log)"
+
+DAILY_OUTCOMES = f"""
+SELECT * EXCLUDE (pass_threshold, block_threshold) FROM {_outcomes(_DATED_LOG, _CURRENT_PAIR, "event_date,")}
+WHERE event_date IS NOT NULL
+"""
+
 THRESHOLD_GRID = f"SELECT * FROM {_outcomes('score_log', _PAIRS)}"
 
 OPTIMAL_THRESHOLDS = f"""

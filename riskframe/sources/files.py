@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import posixpath
+import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -41,8 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def staging_path(target: str) -> str:
+    """An unused name beside ``target``, which Spark's readers skip."""
+    return posixpath.join(posixpath.dirname(target), f"_staging-{uuid.uuid4().hex}")
+
+
 def promote(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a fully written folder its final name, which must still be free."""
+    """Give a fully written file or folder its final name, which must still be free."""
     system, source = _locate(spark, staged)
     if exists(spark, target) or not system.rename(source, _locate(spark, target)[1]):
         raise FileExistsError(f"cannot commit {target}: another writer got there first")
@@ -59,25 +67,20 @@ def make_scratch_folder(spark: SparkSession, path: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a report or a model's settings as one new JSON file. Non-finite numbers become null."""
-    text = json.dumps(_strict(document), indent=2, default=str)
-    system, location = _locate(spark, path)
-    if system.exists(location):
+    """Write a report or a model as a new JSON file that appears whole or not at all. Non-finite numbers become null."""
+    if exists(spark, path):
         raise FileExistsError(f"{path} already exists; outputs are never overwritten")
-    stream = system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    staged = staging_path(path)
+    system, location = _locate(spark, staged)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(_strict(document), indent=2, default=str).encode())
+    promote(spark, staged, path)
 
 
 def read_json(spark: SparkSession, path: str, what: str = "JSON document") -> Any:
     system, location = _locate(spark, require(spark, path, what))
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def _strict(value: Any) -> Any:

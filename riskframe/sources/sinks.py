@@ -7,7 +7,6 @@ writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from riskframe.operators.rows import latest_by_key
 from riskframe.sources import files
 
-_BATCH = "batch"
+BATCH = "batch"
 REMOVED = "is_removed"
 
 
@@ -30,7 +29,7 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
 
     def holds(self, batch: int) -> bool:
         return files.exists(self.spark, self._folder(batch))
@@ -40,7 +39,7 @@ class AppendTable:
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
         if not self.holds(batch):
-            staged = f"{self.path}/_staging-{uuid.uuid4().hex}"
+            staged = files.staging_path(self._folder(batch))
             rows.select(*self.schema.names).write.parquet(staged)
             files.promote(self.spark, staged, self._folder(batch))
         return batch
@@ -51,7 +50,7 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all of them."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop(_BATCH)
+        return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH)
 
     def read_latest(self) -> DataFrame:
         """The last batch alone, for tables in which every batch is a complete snapshot."""
@@ -59,13 +58,13 @@ class AppendTable:
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with the number of their batch."""
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_BATCH}={batch}"
+        return f"{self.path}/{BATCH}={batch}"
 
 
 class KeyedTable:
@@ -103,7 +102,7 @@ class KeyedTable:
         if where is not None:
             rows = rows.where(where)
         if len(snapshot) + len(pending) > 1:
-            rows = latest_by_key(rows, self.keys, [_BATCH])
+            rows = latest_by_key(rows, self.keys, [BATCH])
         return rows.where(~F.col(REMOVED)).select(*self.columns)
 
     def _live_batches(self) -> tuple[list[int], list[int]]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -75,6 +76,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{files.make_scratch_folder(spark, new_run_folder(spark, 'scratch'))}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs. Parts that are lost are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Evaluate a summary of fixed size once, so that reporting it and returning it do not rescan the input."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import finite, is_finite
 from riskframe.functions.temporal import clock, epoch_micros, period_start, seconds
-from riskframe.sources.sinks import REMOVED, AppendTable, KeyedTable
+from riskframe.sources.sinks import REMOVED, KeyedTable
 from riskframe.sources.workspace import output_folder
+from riskframe.streaming.history import History
 from riskframe.streaming.runner import (
     StreamOptions,
+    computed_once,
     first_deliveries,
     maintain_table,
     read_events,
-    run_stream,
+    run_batches,
     time_span,
 )
 
@@ -51,20 +53,21 @@ def stream_velocity(
     if window_s % slide_s:
         raise ValueError("window_s must be a multiple of slide_s")
     folder = output_folder(spark, "velocity-alerts", out_dir)
-    slides = AppendTable(spark, f"{folder}/slides", _SLIDES)
+    slides = History(spark, f"{folder}/slides", _SLIDES, "slide")
     alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, [CUSTOMER, "window_start"])
     slide, reach = F.col("slide"), timedelta(seconds=window_s - slide_s)
     reach_micros = reach // timedelta(microseconds=1)
     stretch = Window.partitionBy(CUSTOMER).orderBy(epoch_micros(slide)).rangeBetween(-reach_micros, reach_micros)
 
+    @computed_once
     def alert(batch: DataFrame, number: int) -> None:
         counted = batch.withColumn("slide", period_start("event_time", slide_s)).groupBy(CUSTOMER, "slide")
         activity = [F.count("*").alias("txn_count"), F.max("event_time").alias("last_event_time")]
-        added = slides.read([slides.append(counted.agg(*activity), number)])
+        added = slides.add(counted.agg(*activity), number)
 
-        first, last = time_span(added, "slide")
+        first, last = slides.spans[number]
         touched = added.groupBy(CUSTOMER).agg((F.min(slide) - reach).alias("_from"), F.max(slide).alias("_to"))
-        recent = slides.read().where(slide.between(clock(first - reach), clock(last + reach)))
+        recent = slides.between(first - reach, last + reach)
         nearby = recent.join(touched, CUSTOMER).where(slide.between(F.col("_from"), F.col("_to") + reach))
 
         busy = nearby.withColumn("_around", F.sum("txn_count").over(stretch)).where(F.col("_around") > limit)
@@ -76,7 +79,7 @@ def stream_velocity(
         )
         alerts.upsert(totals.where(F.col("txn_count") > limit), number)
 
-    run_stream(_customer_transactions(spark, data_dir, options), alert, folder, options)
+    run_batches(_customer_transactions(spark, data_dir, options), alert, folder, options)
     return alerts.read()
 
 
@@ -116,6 +119,7 @@ def stream_sessions(
     folder = output_folder(spark, "sessions", out_dir)
     sessions = KeyedTable(spark, f"{folder}/sessions", _SESSIONS, [CUSTOMER, "session_start"])
 
+    @computed_once
     def extend(batch: DataFrame, number: int) -> None:
         # Transactions within one stretch of the idle time always belong to one session.
         fragments = (
@@ -134,7 +138,7 @@ def stream_sessions(
         stored = within_reach.join(fragments, CUSTOMER, "left_semi").withColumn("_stored", F.lit(True))
         sessions.upsert(_merge_sessions(fragments.unionByName(stored, allowMissingColumns=True), idle_s), number)
 
-    run_stream(_customer_transactions(spark, data_dir, options, "amount", "risk_score"), extend, folder, options)
+    run_batches(_customer_transactions(spark, data_dir, options, "amount", "risk_score"), extend, folder, options)
     return sessions.read()
 
 

@@ -10,7 +10,7 @@ from riskframe.operators.entity_store import KEY
 from riskframe.operators.rows import LABEL, labelled
 from riskframe.sources.sinks import AppendTable, KeyedTable
 from riskframe.sources.workspace import output_folder
-from riskframe.streaming.runner import StreamOptions, first_deliveries, read_events, run_stream
+from riskframe.streaming.runner import StreamOptions, computed_once, first_deliveries, read_events, run_batches
 
 EVERY_QUARTER_HOUR = StreamOptions(trigger_interval="15 minutes")
 
@@ -38,9 +38,10 @@ def stream_entity_refresh(
 
     published = AppendTable(spark, f"{folder}/entity_risk", risk().schema)
 
+    @computed_once
     def refresh(changed: DataFrame, number: int) -> None:
         totals.upsert(changed, number)
         published.append(risk(), number)
 
-    run_stream(running, refresh, folder, options, "update")
+    run_batches(running, refresh, folder, options, "update")
     return published.read_latest()

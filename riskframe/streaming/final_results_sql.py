@@ -91,7 +91,8 @@ GROUP BY customer_id
 
 CUSTOMER_SESSIONS = f"""
 WITH paused AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) + INTERVAL 30 MINUTE AS opens
+    SELECT *, event_time > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) + INTERVAL 30 MINUTE
+                  AS opens
     FROM {TRANSACTIONS} WHERE customer_id IS NOT NULL
 )
 SELECT customer_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS txn_count,

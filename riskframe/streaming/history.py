@@ -1,0 +1,38 @@
+"""Partial aggregates of past micro-batches, for results that span neighbouring periods and that late rows correct."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskframe.functions.temporal import clock
+from riskframe.sources.sinks import BATCH, AppendTable
+
+
+class History:
+    """An append table that knows the ``spans`` of time that its batches cover.
+
+    A read opens only the batches near the time asked for, so a micro-batch costs no more as the stream grows old.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
+        self.table, self.time = AppendTable(spark, path, schema), time
+        self.spans = self._measure(self.table.batches())
+
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store ``rows`` unless that batch is there already, and return them as stored. An empty batch has no span."""
+        self.table.append(rows, batch)
+        self.spans |= self._measure([batch])
+        return self.table.read([batch])
+
+    def between(self, first: datetime, last: datetime) -> DataFrame:
+        """The rows from ``first`` to ``last``, both included."""
+        near = [batch for batch, (start, end) in self.spans.items() if start <= last and end >= first]
+        return self.table.read(near).where(F.col(self.time).between(clock(first), clock(last)))
+
+    def _measure(self, batches: list[int]) -> dict[int, tuple[datetime, datetime]]:
+        spans = self.table.read_numbered(batches).groupBy(BATCH).agg(F.min(self.time), F.max(self.time))
+        return {batch: (first, last) for batch, first, last in spans.collect()}

@@ -1,50 +1,22 @@
-"""Streams that watch the scoring service: metrics, percentiles, drift and alarms."""
+"""Streams that watch the scoring service: metrics, percentiles and drift."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import finite, is_finite, ratio
-from riskframe.functions.policy import BLOCK, DECISIONS
-from riskframe.functions.temporal import clock, period_start
+from riskframe.functions.numeric import finite, is_finite
+from riskframe.functions.policy import DECISIONS
 from riskframe.functions.text import or_empty
-from riskframe.operators.alarms import AlarmRule, Alarms
 from riskframe.operators.drift import Baseline, DriftLimits, score_bins
 from riskframe.operators.metrics import PREDICTION_METRICS
-from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.rows import tagged_union
-from riskframe.sources.sinks import AppendTable, KeyedTable
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import output_folder
-from riskframe.streaming.runner import (
-    StreamOptions,
-    event_window,
-    maintain_table,
-    read_events,
-    run_stream,
-    time_span,
-    with_window_start,
-)
-
-# The model's alarms: on latency in milliseconds, on the risk score, and on the percentage of decisions that block.
-MODEL_RULES = {
-    "HighLatency": AlarmRule("p95", 200, periods=3, period_s=300),
-    "HighRiskScore": AlarmRule("mean", 0.5, periods=3, period_s=600),
-    "HighBlockRate": AlarmRule("mean", 10, periods=2, period_s=600),
-}
+from riskframe.streaming.runner import StreamOptions, event_window, maintain_table, read_events, with_window_start
 
 _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _PERCENTILE_ACCURACY = 2000
 
-_STATES = "alarm string, period_start timestamp_ntz, statistic double, breached boolean, state string"
-_NOTIFICATIONS = "alarm string, period_start timestamp_ntz, event string, last_statistic double"
-_TALLIES = "tick timestamp_ntz, latency_ms double, n_rows long, n_blocked long, n_scored long, score_sum double"
-
 
 def stream_channel_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
@@ -89,68 +61,3 @@ def stream_drift(
     judged = stability.withColumn("psi_status", limits.status("psi"))
     folder = output_folder(spark, "hourly-drift", out_dir)
     return maintain_table(judged, ["window_start"], folder, "hourly_drift", options)
-
-
-def stream_model_alarms(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    options: StreamOptions = StreamOptions(),
-    rules: Mapping[str, AlarmRule] = MODEL_RULES,
-) -> DataFrame:
-    """Keep the latency, risk and block-rate alarms up to date, and write a notification when one starts.
-
-    Exact percentiles cannot be merged, so each micro-batch stores how often every latency occurred per period. The
-    periods it touched, and those whose runs they can affect, are then evaluated again from these tallies.
-    """
-    folder, key = output_folder(spark, "model-alarms", out_dir), ["alarm", "period_start"]
-    states = KeyedTable(spark, f"{folder}/alarm_states", _STATES, key)
-    notifications = AppendTable(spark, f"{folder}/notifications", _NOTIFICATIONS)
-    tallies = AppendTable(spark, f"{folder}/tallies", _TALLIES)
-    alarms = Alarms(rules, series=["alarm"])
-    lengths = [rule.period_s for rule in rules.values()]
-    tick_s, cycle_s = math.gcd(*lengths), math.lcm(*lengths)
-    reach = timedelta(seconds=cycle_s * max(rule.periods for rule in rules.values()))
-
-    def evaluate(batch: DataFrame, number: int) -> None:
-        tallies.append(_tally(batch, tick_s), number)
-        first, last = time_span(batch.select(period_start("event_time", cycle_s).alias("cycle")), "cycle")
-        end = last + timedelta(seconds=cycle_s)
-        nearby = tallies.read().where((F.col("tick") >= clock(first - reach)) & (F.col("tick") < clock(end + reach)))
-        renewed = alarms.states(_statistics(nearby, rules)).persist()
-        try:
-            affected = F.col("period_start") >= clock(first)
-            states.upsert(renewed.where(affected), number)
-            notifications.append_new(alarms.notifications(renewed).where(affected & (F.col("event") == "started")), key)
-        finally:
-            renewed.unpersist()
-
-    log = read_events(spark, data_dir, "score_log", options)
-    run_stream(log.select("event_time", "latency_ms", "risk_score", "decision"), evaluate, folder, options)
-    return states.read()
-
-
-def _tally(batch: DataFrame, tick_s: int) -> DataFrame:
-    ticked = batch.withColumns({"tick": period_start("event_time", tick_s), "latency_ms": finite("latency_ms")})
-    return ticked.groupBy("tick", "latency_ms").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("decision") == BLOCK).alias("n_blocked"),
-        F.count(finite("risk_score")).alias("n_scored"),
-        F.sum(finite("risk_score")).alias("score_sum"),
-    )
-
-
-def _statistics(tallies: DataFrame, rules: Mapping[str, AlarmRule]) -> DataFrame:
-    means = {
-        "HighRiskScore": ratio(F.sum("score_sum"), F.sum("n_scored")),
-        "HighBlockRate": 100.0 * F.sum("n_blocked") / F.sum("n_rows"),
-    }
-
-    def per_period(alarm: str, rule: AlarmRule) -> DataFrame:
-        periods = tallies.withColumn("period_start", period_start("tick", rule.period_s))
-        if alarm in means:
-            return periods.groupBy("period_start").agg(means[alarm].alias("statistic"))
-        tail = exact_quantiles(periods, ["period_start"], "latency_ms", {"statistic": rule.share}, repeats="n_rows")
-        return tail.drop("n_values")
-
-    return tagged_union("alarm", {alarm: per_period(alarm, rule) for alarm, rule in rules.items()}).dropna()

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.temporal import to_clock, to_instant
+from riskframe.session import session_settings
 from riskframe.sources.sinks import KeyedTable
 from riskframe.sources.tables import stream_table
+from riskframe.sources.workspace import cached
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 EVENT_INSTANT = "_event_instant"
 
 # The column that says when each streamed table's events happened.
-_EVENT_TIMES = {"score_log": "event_time", "score_requests": "received_at"}
+_EVENT_TIMES = {"score_log": "event_time", "score_requests": "received_at", "metric_points": "point_time"}
 
 # Used unless the session sets them. Remembered ids outgrow the heap, so state belongs on disk.
 _STATE_SETTINGS = {
@@ -70,28 +73,35 @@ def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime]:
     return tuple(rows.agg(F.min(time), F.max(time)).first())
 
 
-def run_stream(
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    out_dir: str,
-    options: StreamOptions,
-    output_mode: str = "append",
+def run_batches(
+    stream: DataFrame, on_batch: BatchHandler, out_dir: str, options: StreamOptions, output_mode: str = "append"
 ) -> None:
-    """Hand each non-empty micro-batch to ``on_batch``, resuming from the checkpoint in ``out_dir``.
+    """Hand each micro-batch to ``on_batch``, resuming from the checkpoint in ``out_dir``.
 
     After a stop the last batch may come again under the same number, so ``on_batch`` must write by that number.
     """
+    trigger = {"processingTime": options.trigger_interval} if options.trigger_interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    spark = stream.sparkSession
+    # A query copies the session's settings when it starts.
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
+        query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def computed_once(on_batch: BatchHandler) -> BatchHandler:
+    """Decorate a handler that reads its batch several times: the batch is cached, and skipped if it is empty."""
 
-    def consume(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(batch):
             # Counting also runs the stateful operators when the sinks already hold this batch and read nothing.
             if batch.count():
                 on_batch(batch, number)
-        finally:
-            batch.unpersist()
 
-    _run(stream, consume, out_dir, options, output_mode)
+    return handle
 
 
 def maintain_table(
@@ -106,31 +116,5 @@ def maintain_table(
             changed.count()
         table.upsert(changed, number)
 
-    _run(aggregates, upsert, out_dir, options, "update")
+    run_batches(aggregates, upsert, out_dir, options, "update")
     return table.read()
-
-
-def _run(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], out_dir: str, options: StreamOptions, mode: str
-) -> None:
-    trigger = {"processingTime": options.trigger_interval} if options.trigger_interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with _default_settings(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the caller's session is left as it was."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

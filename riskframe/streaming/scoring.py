@@ -10,7 +10,7 @@ from riskframe.functions.policy import Thresholds
 from riskframe.functions.temporal import clock, period_start
 from riskframe.models.card_scorer import load_card_model
 from riskframe.operators import scoring
-from riskframe.operators.entity_store import entity_risk_as_of
+from riskframe.operators.entity_store import check_updates, entity_risk_as_of, relevant_to
 from riskframe.operators.metrics import PERIOD_S
 from riskframe.sources.requests import ENTITY_FIELDS, ERROR_STATUS, parse_requests
 from riskframe.sources.sinks import AppendTable, KeyedTable
@@ -20,9 +20,10 @@ from riskframe.sources.workspace import output_folder
 from riskframe.streaming.runner import (
     EVENT_INSTANT,
     StreamOptions,
+    computed_once,
     first_deliveries,
     read_events,
-    run_stream,
+    run_batches,
     time_span,
 )
 
@@ -49,14 +50,16 @@ def stream_score_requests(
     decisions = AppendTable(spark, f"{folder}/decisions", f"{_REQUEST}, model_score double, {_DECISION}")
     rejects = AppendTable(spark, f"{folder}/rejects", _REJECTS)
 
+    @computed_once
     def answer(batch: DataFrame, number: int) -> None:
-        decisions.append(scoring.decide_requests(batch, read_store(spark, data_dir, store_dir), thresholds), number)
+        store = relevant_to(read_store(spark, data_dir, store_dir), batch)
+        decisions.append(scoring.decide_requests(batch, store, thresholds), number)
         rejects.append(scoring.rejected_requests(batch), number)
 
     requests = read_events(spark, data_dir, "score_requests", options)
     modelled = scoring.apply_model(requests, load_card_model(spark, model_dir or data_dir), EVENT_INSTANT)
     columns = ("received_at", "error_type", "payload", "model_score", *ENTITY_FIELDS)
-    run_stream(first_deliveries(modelled, "request_id", *columns), answer, folder, options)
+    run_batches(first_deliveries(modelled, "request_id", *columns), answer, folder, options)
     return decisions.read()
 
 
@@ -70,6 +73,7 @@ def stream_request_errors(
     schema = ", ".join(["window_start timestamp_ntz", *(f"{name} long" for name in tallies)])
     counts = KeyedTable(spark, f"{folder}/error_counts", schema, ["window_start"])
 
+    @computed_once
     def divert(batch: DataFrame, number: int) -> None:
         rejects.append(scoring.rejected_requests(batch), number)
         windowed = batch.withColumn("window_start", period_start("received_at", PERIOD_S))
@@ -80,7 +84,7 @@ def stream_request_errors(
 
     parsed = parse_requests(read_events(spark, data_dir, "score_requests", options))
     slim = parsed.withColumn("payload", F.when(F.col("error_type").isNotNull(), F.col("payload")))
-    run_stream(first_deliveries(slim, "request_id", "received_at", "error_type", "payload"), divert, folder, options)
+    run_batches(first_deliveries(slim, "request_id", "received_at", "error_type", "payload"), divert, folder, options)
     by_kind = counts.read().unpivot(["window_start", "request_count"], list(ERROR_STATUS), "error_type", "error_count")
     return by_kind.where("error_count > 0").select("window_start", "error_type", "error_count", "request_count")
 
@@ -96,10 +100,12 @@ def stream_refreshed_lookup(
     folder = output_folder(spark, "refreshed-lookup", out_dir)
     decisions = AppendTable(spark, f"{folder}/decisions", f"txn_id long, {_DECISION}")
 
+    @computed_once
     def decide(batch: DataFrame, number: int) -> None:
-        store, updates = (read_table(spark, data_dir, name) for name in ("entity_store", "entity_updates"))
+        store = relevant_to(read_table(spark, data_dir, "entity_store"), batch)
+        updates = relevant_to(check_updates(read_table(spark, data_dir, "entity_updates")), batch)
         decisions.append(scoring.with_decision(entity_risk_as_of(batch, store, updates), thresholds), number)
 
     log = read_events(spark, data_dir, "score_log", options).where(is_finite("model_score"))
-    run_stream(first_deliveries(log, "txn_id", "event_time", "model_score", *ENTITY_FIELDS), decide, folder, options)
+    run_batches(first_deliveries(log, "txn_id", "event_time", "model_score", *ENTITY_FIELDS), decide, folder, options)
     return decisions.read()

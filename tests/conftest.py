@@ -6,6 +6,8 @@ import pytest
 
 from riskframe import build_session
 from riskframe.operators.lookup import BROADCAST_LIMIT_SETTING
+from riskframe.operators.slices import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING
+from riskframe.session import session_settings
 from tests.tables import write_hostile_copy
 
 pytest.register_assert_rewrite("tests.compare")
@@ -13,7 +15,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """Slices are made small, so that the test data takes the paths that large tables take."""
     settings = {
+        MIN_ROWS_SETTING: "32",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -27,21 +31,22 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def strained_spark(spark):
-    """The session in a zone whose clocks change during the test data, and with lookups forced onto the shuffle path."""
+    """The session in a zone whose clocks change during the test data, with tiny slices and no broadcast lookups."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         BROADCAST_LIMIT_SETTING: "0",
+        MIN_ROWS_SETTING: "8",
     }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with session_settings(spark, settings):
+        yield spark
+
+
+@pytest.fixture
+def default_spark(spark):
+    """The session with slices of their usual size, at which no group in the test data is cut."""
+    with session_settings(spark, {MIN_ROWS_SETTING: str(DEFAULT_MIN_ROWS)}):
+        yield spark
 
 
 @pytest.fixture(scope="session")

@@ -21,8 +21,9 @@ _NEVER_NULL = {
     *("txn_id", "event_time", "logged_at", "metric_name", "point_time"),
 }
 _CLEAN_TABLES = {"model_weights", "entity_store", "card_lines", "score_requests"}
+_EDGE_NUMBERS = [0.0, -0.0, -1.0, -2.5, 0.1, 0.3, 0.5, 0.6, 0.7, 0.9, 1.0, 1.5, 50.0]
 _ODD_VALUES = {
-    "double": [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -2.5, 0.1, 0.3, 0.5, 0.6, 0.7, 0.9, 1.0, 1.5, 50.0],
+    "double": [None, math.nan, math.inf, -math.inf, *_EDGE_NUMBERS],
     "string": [None, "", " ", "nan", "a#b", "PASS", "pass ", "1", "\u00e9", "e\u0301", "\uff5e", "\U0001f4e7"],
     "int": [None, -1, 2, 127],
     "bigint": [None, -1],
@@ -79,7 +80,8 @@ def write_hostile_copy(source_dir, target_dir) -> str:
             if name == "wide_train" and draw.random() < 0.1:
                 row["is_fraud"] = draw.choice([1, 2])
             if name == "score_log" and draw.random() < 0.4:
-                row["event_time"] = START + timedelta(minutes=5 * draw.randrange(60), microseconds=draw.choice([0, 0, 1]))
+                offset = timedelta(minutes=5 * draw.randrange(60), microseconds=draw.choice([0, 0, 1]))
+                row["event_time"] = START + offset
         if name in ("score_log", "score_requests"):
             rows += draw.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 3)
         draw.shuffle(rows)

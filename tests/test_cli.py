@@ -16,7 +16,8 @@ def test_help_lists_every_job_with_its_purpose(capsys):
 
 
 def test_settings_reach_into_nested_values():
-    settings = cli.job_settings(tuning.thresholds_by_segment, ["search.costs.fraud_loss=800", "search.points=5", "min_rows=1"])
+    assignments = ["search.costs.fraud_loss=800", "search.points=5", "min_rows=1"]
+    settings = cli.job_settings(tuning.thresholds_by_segment, assignments)
     assert (settings["search"].costs, settings["search"].points, settings["min_rows"]) == (Costs(800), 5, 1)
     policy = cli.job_settings(scoring.context_decisions, ["policy.channels.kiosk=0.2"])["policy"]
     assert (policy.channels["kiosk"], policy.channels["atm"]) == (0.2, 0.05)

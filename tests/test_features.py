@@ -51,7 +51,9 @@ def assert_same_features(actual, expected: pd.DataFrame):
     pd.testing.assert_frame_equal(found, expected, check_like=True)
 
 
-@pytest.mark.parametrize(("session", "folder"), [("spark", "tiny_dir"), ("strained_spark", "hostile_dir")])
+@pytest.mark.parametrize(
+    ("session", "folder"), [("spark", "small_dir"), ("strained_spark", "small_dir"), ("strained_spark", "hostile_dir")]
+)
 def test_wide_features_equal_brute_force_on_training_and_new_rows(request, tmp_path, session, folder):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(folder)
     kept = [row.feature for row in profiling.wide_column_selection(spark, data_dir).where("kept").collect()]

@@ -52,7 +52,9 @@ def test_context_thresholds_keep_every_bit_of_the_arithmetic(spark):
     assert found == [(*case[4:], "challenge") for case in cases]
 
 
-@pytest.mark.parametrize(("base", "expected"), [((0.6, 0.5), (0.6, 0.7)), ((0.95, 0.95), (0.95, 1.0)), ((-1, 2), (0, 1))])
+@pytest.mark.parametrize(
+    ("base", "expected"), [((0.6, 0.5), (0.6, 0.7)), ((0.95, 0.95), (0.95, 1.0)), ((-1, 2), (0, 1))]
+)
 def test_crossed_thresholds_are_reopened_and_all_are_clamped(spark, base, expected):
     rows = local_table(spark, [(0.5, None, datetime(2025, 3, 3, 12), None)], CONTEXT)
     decided = decide_in_context(rows, ContextPolicy(Thresholds(*base))).first()

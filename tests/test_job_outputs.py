@@ -37,7 +37,8 @@ def test_a_rerun_adds_no_rows(spark, tiny_dir, tmp_path, job, tables):
 def test_every_card_line_is_accounted_for(spark, small_dir, tmp_path):
     accepted = ingest.ingest_card_csv(spark, small_dir, tmp_path).count()
     (report,) = reports(tmp_path, "ingest")
-    assert (report["accepted"], report["quarantined"]) == (accepted, spark.read.parquet(f"{tmp_path}/quarantine").count())
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").count()
+    assert (report["accepted"], report["quarantined"]) == (accepted, quarantined)
     assert accepted + report["skipped"] + report["quarantined"] == len(read_rows(small_dir, "card_lines"))
 
 
@@ -70,8 +71,9 @@ def test_scoring_needs_a_model(spark, tiny_dir, tmp_path):
 
 def test_huge_inputs_still_give_a_probability(spark, tiny_dir, tmp_path):
     huge = [{"row_id": 1, "v26": 1.7e308, "v27": 1.7e308}, {"row_id": 2, "v4": 1e308}, {"row_id": 3, "v4": -1e308}]
-    data_dir = write_rows(write_rows(tmp_path, "card_txns", huge), "model_weights", read_rows(tiny_dir, "model_weights"))
-    assert [row.model_score for row in scoring.score_card_table(spark, data_dir).orderBy("row_id").collect()] == [0, 1, 0]
+    data_dir = write_rows(tmp_path, "model_weights", read_rows(tiny_dir, "model_weights"))
+    scores = scoring.score_card_table(spark, write_rows(data_dir, "card_txns", huge))
+    assert [row.model_score for row in scores.orderBy("row_id").collect()] == [0, 1, 0]
 
 
 def test_exports_load_to_the_same_store_in_any_order_and_any_number_of_times(spark, small_dir, tmp_path):
@@ -103,7 +105,7 @@ def test_entity_risk_is_readable_per_type_and_combined(spark, tiny_dir, tmp_path
 
 def test_the_shared_log_holds_neither_identifiers_nor_salt(spark, tiny_dir, tmp_path):
     # A made-up salt.
-    tokens = ingest.tokenize_identifiers(spark, tiny_dir, tmp_path, salt="pepper").drop("txn_id", "event_time", "amount")
+    tokens = ingest.tokenize_identifiers(spark, tiny_dir, tmp_path, salt="pepper").select(*ingest.TOKENS)
     assert spark.read.parquet(f"{tmp_path}/tokenized_log").columns == ["txn_id", "event_time", "amount", *ingest.TOKENS]
     assert {len(token) for row in tokens.collect() for token in row if token is not None} == {64}
     assert tokens.join(ingest.tokenize_identifiers(spark, tiny_dir), "customer_token").isEmpty()
@@ -123,7 +125,9 @@ def test_the_kept_columns_are_saved(spark, tiny_dir, tmp_path):
 
 
 def test_dearer_fraud_lowers_the_pass_threshold_and_the_report_holds_the_grid(spark, small_dir, tmp_path):
-    cheap, dear = (tuning.optimize_thresholds(spark, small_dir, tmp_path, Costs(loss, 5, 20)).first() for loss in (10, 50_000))
+    cheap, dear = (
+        tuning.optimize_thresholds(spark, small_dir, tmp_path, Costs(loss, 5, 20)).first() for loss in (10, 50_000)
+    )
     assert dear.pass_threshold < cheap.pass_threshold
     assert cheap.fraud_catch_rate >= cheap.required_catch_rate
     report = reports(tmp_path, "thresholds")[-1]
@@ -185,7 +189,8 @@ def test_a_failed_publish_leaves_the_reports(spark, tiny_dir, tmp_path, caplog):
 
 
 def test_the_performance_summary_is_reported_and_published(spark, tiny_dir, tmp_path):
-    values = {row.metric_name: row.metric_value for row in operations.publish_performance_summary(spark, tiny_dir, tmp_path).collect()}
+    summary = operations.publish_performance_summary(spark, tiny_dir, tmp_path)
+    values = {row.metric_name: row.metric_value for row in summary.collect()}
     assert reports(tmp_path, "performance")[0]["latency_ms"]["p95"] == values["Latency_P95"]
     assert dict(spark.read.parquet(f"{tmp_path}/metrics").select("metric_name", "metric_value").collect()) == values
 

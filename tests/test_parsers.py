@@ -72,7 +72,8 @@ def test_only_non_empty_strings_are_entity_ids(spark):
 
 
 def test_card_lines_are_accepted_skipped_or_quarantined_with_a_reason(spark):
-    accepted = {line(): 1.0, line(' " +1e2 " ', '"1"'): 100.0, line(""): None, line('""'): None, line("-.5", " 1 "): -0.5}
+    accepted = {line(): 1.0, line(' " +1e2 " ', '"1"'): 100.0, line("-.5", " 1 "): -0.5}
+    accepted |= {line(""): None, line('""'): None}
     reasons = {
         "blank": ["", "   "],
         "header": ['"Time","V1"', "Time", "﻿Time,V1"],

@@ -17,7 +17,10 @@ from tests.compare import assert_same_rows, reports
 from tests.tables import read_rows, write_rows
 
 # These tests are about the job's steps and not about the models' accuracy.
-SHORT_MODELS = {"card_boosting": replace(CARD_BOOSTING, max_trees=2), "wide_boosting": replace(WIDE_BOOSTING, max_trees=2)}
+SHORT_MODELS = {
+    "card_boosting": replace(CARD_BOOSTING, max_trees=2),
+    "wide_boosting": replace(WIDE_BOOSTING, max_trees=2),
+}
 
 
 def with_production_scores(source_dir, target: Path, **changes) -> str:

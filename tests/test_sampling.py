@@ -66,8 +66,12 @@ def test_draws_do_not_depend_on_how_rows_are_stored(spark, tiny_dir, tmp_path, j
 
 
 def test_rollout_stages_hold_their_shares_and_survive_new_data(spark, tmp_path):
-    outcomes = [{"risk_score": 0.2, "is_fraud": 1}, {"risk_score": 0.8, "is_fraud": 0}, {"risk_score": 0.5}, {"is_fraud": 1}]
-    log = [logged(4 * customer + i, customer_id=customer, **o) for customer in range(2000) for i, o in enumerate(outcomes)]
+    outcomes = [(0.2, 1), (0.8, 0), (0.5, None), (None, 1)]
+    log = [
+        logged(4 * customer + nth, customer_id=customer, risk_score=score, is_fraud=label)
+        for customer in range(2000)
+        for nth, (score, label) in enumerate(outcomes)
+    ]
     data_dir = write_rows(tmp_path, "score_log", [*log, log[0], logged(-1, customer_id=None)])
     assigned = tuning.rollout_assignment(spark, data_dir, tmp_path / "out").collect()
     assert len(assigned) == 2000 and {row[2:] for row in assigned} == {(4, 520.0, 10.0)}

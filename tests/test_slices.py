@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import ranking
-from riskframe.operators.lookup import BROADCAST_LIMIT_SETTING, hot_keys, oversized_parts, salted_left_join
+from riskframe.operators.lookup import BROADCAST_LIMIT_SETTING, hot_keys, narrowed_to, oversized_parts, salted_left_join
 from riskframe.operators.quantiles import exact_quantiles, quantile_values
-from riskframe.operators.slices import SLICE, Slices
+from riskframe.operators.slices import DEFAULT_MIN_ROWS, SLICE, Slices
 from riskframe.sources.workspace import local_table
 from tests.compare import assert_same_rows, pairwise_auc
 
@@ -53,6 +53,13 @@ def test_no_slice_holds_much_of_a_key_that_has_a_third_of_the_rows(spark):
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 12
 
 
+def test_at_the_usual_slice_size_only_the_large_key_is_cut(default_spark):
+    rows = default_spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id div 3000) AS key", "id AS position")
+    slices = Slices.draw(rows, ["key"], "position")
+    assert [row.key for row in slices.cuts.collect()] == [-1]
+    assert slices.assign(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 3 * DEFAULT_MIN_ROWS
+
+
 @pytest.mark.parametrize("repeats", [None, "weight"])
 def test_quantiles_equal_numpy(skewed, skewed_table, repeats):
     shares = {"lowest": 0.0, "q30": 0.3, "median": 0.5, "p99": 0.99, "highest": 1.0}
@@ -101,3 +108,12 @@ def test_only_the_parts_that_fit_the_budget_together_are_broadcast(strained_spar
     entries = [(part, str(number)) for part, size in sizes.items() for number in range(size)]
     table = local_table(strained_spark, entries, "part string, key string")
     assert oversized_parts(table, F.col("part"), "key") == {"medium", "large"}
+
+
+def test_a_table_is_narrowed_only_to_keys_that_are_few_and_fit_the_budget(strained_spark):
+    table = strained_spark.range(1000).selectExpr("string(id) AS key")
+    few = local_table(strained_spark, [("7",), ("7",), ("unknown",), (None,)], "key string")
+    assert narrowed_to(table, few) is table
+    strained_spark.conf.set(BROADCAST_LIMIT_SETTING, "1000000")
+    assert narrowed_to(table, few).collect() == [("7",)]
+    assert narrowed_to(table, table) is table

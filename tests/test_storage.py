@@ -26,7 +26,8 @@ def test_an_absent_table_is_named_in_the_error(spark, tmp_path):
 @pytest.mark.parametrize("table", ["wide_test", "wide_identity", "card_txns"])
 def test_a_csv_export_with_its_own_headers_reads_like_the_table(spark, tiny_dir, tmp_path, table):
     headers = {"transaction_id": "TransactionID", "device_info": "DeviceInfo", "id_01": "id-01", "v1": "V1"}
-    exported = pd.read_parquet(f"{tiny_dir}/{table}.parquet").rename(columns=headers | {"time_s": "Time", "is_fraud": "Class"})
+    headers |= {"time_s": "Time", "is_fraud": "Class"}
+    exported = pd.read_parquet(f"{tiny_dir}/{table}.parquet").rename(columns=headers)
     exported[exported.columns[::-1]].to_csv(tmp_path / f"{table}.csv", index=False)
     # CSV has one empty field for null, NaN and empty text.
     original = read_table(spark, tiny_dir, table).collect()

@@ -1,19 +1,26 @@
 """A stream's table must not depend on batch boundaries, order of arrival, redeliveries or crashes."""
 
+import math
 import random
 import shutil
 import threading
 import time
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskframe.operators.alarms import AlarmRule
 from riskframe.plans.entities import load_entity_store
+from riskframe.plans.operations import service_alarms
+from riskframe.plans.operations_sql import SERVICE_ALARM_STATES
 from riskframe.sources import files
-from riskframe.streaming import customers, entities, final_results_sql, monitoring, scoring
+from riskframe.sources.workspace import local_table
+from riskframe.streaming import alarms, customers, entities, final_results_sql, monitoring, scoring
+from riskframe.streaming.history import History
 from riskframe.streaming.runner import StreamOptions
 from tests.compare import assert_matches_sql, assert_near_rank
 from tests.tables import START, logged, read_rows, write_rows
@@ -24,7 +31,8 @@ STATEMENTS = {
     scoring.stream_refreshed_lookup: final_results_sql.POINT_IN_TIME_DECISIONS,
     monitoring.stream_channel_metrics: final_results_sql.CHANNEL_METRICS,
     monitoring.stream_drift: final_results_sql.HOURLY_DRIFT,
-    monitoring.stream_model_alarms: final_results_sql.MODEL_ALARM_STATES,
+    alarms.stream_model_alarms: final_results_sql.MODEL_ALARM_STATES,
+    alarms.stream_service_alarms: SERVICE_ALARM_STATES,
     customers.stream_velocity: final_results_sql.VELOCITY_ALERTS,
     customers.stream_customer_profiles: final_results_sql.CUSTOMER_PROFILES,
     customers.stream_sessions: final_results_sql.CUSTOMER_SESSIONS,
@@ -71,7 +79,7 @@ def test_hostile_rows_out_of_order_with_a_crash(strained_spark, hostile_dir, tmp
 
 
 @pytest.mark.parametrize(
-    "job", [monitoring.stream_model_alarms, customers.stream_velocity, customers.stream_sessions], ids=lambda j: j.__name__
+    "job", [alarms.stream_model_alarms, customers.stream_velocity, customers.stream_sessions], ids=lambda j: j.__name__
 )
 def test_batches_that_each_cover_a_short_stretch_of_time(spark, tmp_path, job):
     """These jobs reread only the stored rows near a batch, so stretches arrive out of order to test that reach."""
@@ -104,6 +112,36 @@ def test_percentiles_stay_close_across_batches_and_a_crash(spark, hostile_dir, t
             assert_near_rank(windows[start, metric], value, share, 0.005)
 
 
+def test_history_opens_only_the_batches_near_the_time_asked_for(spark, tmp_path):
+    schema, days = "at timestamp_ntz", [START + timedelta(days=day) for day in range(3)]
+    for number, rows in enumerate([*([(day,)] for day in days), []]):
+        History(spark, str(tmp_path), schema, "at").add(local_table(spark, rows, schema), number)
+    nearby = History(spark, str(tmp_path), schema, "at").between(days[1], days[1] + timedelta(hours=23))
+    assert nearby.collect() == [(days[1],)] and all("batch=1" in path for path in nearby.inputFiles())
+
+
+@pytest.mark.parametrize("job", [service_alarms, partial(alarms.stream_service_alarms, options=FILE_BY_FILE)])
+def test_every_kind_of_statistic_adds_up_over_batches(spark, tmp_path, job):
+    expected = {"sum": 16.0, "mean": 4.0, "maximum": 9.0, "minimum": 1.0, "count": 4.0, "p50": 3.0}
+    for minute, values in ((1, [1.0, 9.0]), (7, [1.0, 5.0, math.nan]), (8, [None])):
+        point = {"point_time": START + timedelta(minutes=minute)}
+        readings = [point | {"metric_name": name, "metric_value": value} for name in expected for value in values]
+        write_rows(tmp_path, "metric_points", readings)
+    rules = {name: AlarmRule(name, limit=4, periods=1, period_s=600) for name in expected}
+    states = job(spark, str(tmp_path), rules=rules).collect()
+    assert {row.metric_name: row.statistic for row in states} == expected
+    assert {row.metric_name for row in states if row.state == "ALARM"} == {"sum", "maximum"}
+
+
+def test_small_batches_get_the_same_risks_from_a_narrowed_store(default_spark, small_dir, tmp_path):
+    for name in ("entity_store", "entity_updates", "model_weights"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for name in ("score_log", "score_requests"):
+        write_rows(tmp_path, name, read_rows(small_dir, name)[-60:])
+    for job in (scoring.stream_refreshed_lookup, scoring.stream_score_requests):
+        assert_matches_sql(job(default_spark, str(tmp_path)), STATEMENTS[job], tmp_path)
+
+
 def test_a_late_transaction_joins_two_sessions(spark, tmp_path):
     def sessions(*rows):
         result = customers.stream_sessions(spark, write_rows(tmp_path, "score_log", list(rows)), tmp_path / "out")
@@ -115,10 +153,11 @@ def test_a_late_transaction_joins_two_sessions(spark, tmp_path):
 
 def test_an_alarm_is_notified_once_and_corrected_by_late_rows(spark, tmp_path):
     def latency_states(*rows):
-        result = monitoring.stream_model_alarms(spark, write_rows(tmp_path, "score_log", list(rows)), tmp_path / "out")
+        result = alarms.stream_model_alarms(spark, write_rows(tmp_path, "score_log", list(rows)), tmp_path / "out")
         return [row.state for row in result.where("alarm = 'HighLatency'").orderBy("period_start").collect()]
 
-    assert latency_states(*(logged(period, 300 * period, latency_ms=900.0) for period in range(3))) == ["OK", "OK", "ALARM"]
+    slow = [logged(period, 300 * period, latency_ms=900.0) for period in range(3)]
+    assert latency_states(*slow) == ["OK", "OK", "ALARM"]
     assert latency_states(logged(3, 610, latency_ms=900.0)) == ["OK", "OK", "ALARM"]
     assert latency_states(*(logged(10 + late, 5, latency_ms=20.0) for late in range(40))) == ["OK"] * 3
     (sent,) = spark.read.parquet(f"{tmp_path}/out/notifications").collect()
@@ -142,7 +181,8 @@ def test_a_running_stream_picks_up_new_exports(spark, tmp_path):
     try:
         wait_for(0)
         write_rows(data_dir, "entity_updates", [update(2, 900, 0.9)])
-        write_rows(data_dir, "score_log", [logged(n, at, model_score=0.0, ip_proxy="0") for n, at in ((2, 899), (3, 900))])
+        around_export = [logged(txn_id, at, model_score=0.0, ip_proxy="0") for txn_id, at in ((2, 899), (3, 900))]
+        write_rows(data_dir, "score_log", around_export)
         wait_for(1)
     finally:
         for query in spark.streams.active:
@@ -171,7 +211,8 @@ def test_requests_are_scored_with_the_store_as_it_stands_at_each_batch(spark, ti
 
 
 @pytest.mark.parametrize(
-    ("job", "count"), [(customers.stream_customer_profiles, "txn_count"), (monitoring.stream_channel_metrics, "prediction_count")]
+    ("job", "count"),
+    [(customers.stream_customer_profiles, "txn_count"), (monitoring.stream_channel_metrics, "prediction_count")],
 )
 def test_a_lateness_limit_drops_only_what_is_later_than_that(spark, tmp_path, job, count):
     day = 86400
