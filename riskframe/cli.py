@@ -22,13 +22,14 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function in the job packages that starts with ``(spark, data_dir)``."""
+    """Every public function in the job packages that needs just ``(spark, data_dir)``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if function.__module__ == found.name and not name.startswith("_") and leading == ["spark", "data_dir"]:
+                parameters = inspect.signature(function).parameters.values()
+                required = [each.name for each in parameters if each.default is each.empty]
+                if function.__module__ == found.name and not name.startswith("_") and required == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
 

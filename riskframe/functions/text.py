@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,6 +17,12 @@ MISSING_CATEGORY = "nan"
 DECIMAL_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 
+def texts(values: Sequence[str]) -> Column:
+    """A constant array of texts, built in one call. Written as bytes, they need no quoting whatever they hold."""
+    literals = ", ".join(f"X'{value.encode().hex()}'" for value in values)
+    return F.expr(f"cast(array({literals}) AS array<string>)")
+
+
 def category(value: ColumnLike) -> Column:
     return F.coalesce(as_column(value).cast("string"), F.lit(MISSING_CATEGORY))
 
