@@ -57,7 +57,7 @@ class SkipChainCrf:
         n_labels: int,
         epochs: int,
         learning_rate: float = 0.15,
-        penalty: float = 0.01,
+        penalty: float = 0.03,
     ) -> SkipChainCrf:
         """Maximise the penalised conditional likelihood of graphs with their true labels."""
         model = cls(*(np.zeros((rows, n_labels), np.float32) for rows in (n_features, n_labels, n_labels)))

@@ -183,13 +183,13 @@ def fit_pii_tagger(labelled: DataFrame, max_texts: int = 20_000) -> PiiTagger:
 
 
 def bootstrap_pii_tagger(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_examples: int = 2_000, seed: int = 0
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_examples: int = 3_000, seed: int = 0
 ) -> PiiTagger:
     """Fit without annotations, on ``n_examples`` passages of ``docs`` into which made-up personal data are put.
 
     The passages' own words count as ordinary, so annotated text gives a better tagger for a corpus full of names.
     """
-    passages = sample_passages(docs, n_examples, 200, id_col, text_col)
+    passages = sample_passages(docs, n_examples, 140, id_col, text_col)
     return PiiTagger.train(list(pii_examples.labelled_examples(passages, n_examples, seed)))
 
 

@@ -42,6 +42,7 @@ INTRODUCTIONS = (
     "Account no. {id}",
     "IBAN {iban}",
 )
+LEAD_INS = ("", "", "", "{other} ", "{other}: ", "{number}. ")
 # Later mentions, which give no cue of their own.
 MENTIONS = {"family": ("{family}", "{family} left early.", "We asked {family} again."), "id": ("{id}",)}
 # Ordinary sentences with the same cues, capitals and numbers.
@@ -66,14 +67,16 @@ PHONE_FORMS = ("###-###-####", "(###) ###-####", "0### ######", "0# ## ## ## ##"
 ID_FORMS = ("###-##-####", "???######", "?########")
 KINDS = {"given": "person", "family": "person", "street": "address", "phone": "phone", "id": "id", "iban": "id"}
 
+_SHOUTED_SHARE = 0.04
+
 
 def labelled_examples(passages: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     """Texts with their spans: ``passages`` of the corpus into which made-up personal data and decoys are put."""
     draw = random.Random(seed)
     for number in range(count):
-        words = passages[number % len(passages)].split(" ") if passages else []
-        values = _values(draw)
-        sentences = draw.sample(INTRODUCTIONS, draw.choice((0, 1, 1, 2)))
+        passage, values = passages[number % len(passages)] if passages else "", _values(draw)
+        words = (passage.upper() if draw.random() < _SHOUTED_SHARE else passage).split(" ")
+        sentences = [draw.choice(LEAD_INS) + each for each in draw.sample(INTRODUCTIONS, draw.choice((0, 1, 2, 2)))]
         for slot, mentions in MENTIONS.items():
             if any(f"{{{slot}}}" in sentence for sentence in sentences):
                 sentences += draw.choices(mentions, k=draw.randrange(4))
