@@ -90,10 +90,18 @@ class Slot:
     characters: int = 0
     linked: int = 0
 
+    def recurs(self, text: str) -> bool:
+        return self.texts[text] >= max(2, _CONSTANT_SHARE * self.pages)
+
     def is_constant(self, text: str) -> bool:
         """Among running paragraphs a few articles may share one by chance, so there it takes more of them."""
-        needed = 2 if len(self.texts) <= self.pages else _MIN_PAGES_FOR_CONSTANT_PARAGRAPH
-        return self.texts[text] >= max(needed, _CONSTANT_SHARE * self.pages)
+        is_single = len(self.texts) <= self.pages
+        return self.recurs(text) and (is_single or self.texts[text] >= _MIN_PAGES_FOR_CONSTANT_PARAGRAPH)
+
+    def weight(self) -> float:
+        """The mean number of characters per page that vary and are not in links."""
+        varying = sum(len(text) * count for text, count in self.texts.items() if not self.recurs(text))
+        return varying * (1 - self.linked / self.characters) / self.pages if self.pages else 0.0
 
 
 class Wrapper:
@@ -138,8 +146,9 @@ class Wrapper:
             slot.children = [each for old in (None, *slot.children) for each in (old, *added.get(old, ())) if each]
 
     def _tally(self, pages: Sequence[Node]) -> None:
-        """Count afresh what ``pages`` put into the slots, and weigh each slot by its varying text outside of links."""
-        for slot in set(self._slots.values()):
+        """Count afresh what ``pages`` put into the slots."""
+        slots = set(self._slots.values())
+        for slot in slots:
             slot.pages, slot.texts, slot.characters, slot.linked = 0, Counter(), 0, 0
         for page in pages:
             filled = {(self._slots[block], block.text, block.linked) for block in page.blocks()}
@@ -149,13 +158,7 @@ class Wrapper:
                 slot.texts[text] += 1
                 slot.characters += len(text)
                 slot.linked += linked
-        self._weights = {
-            slot: (1 - slot.linked / slot.characters)
-            * sum(len(text) * count for text, count in slot.texts.items() if not slot.is_constant(text))
-            / slot.pages
-            for slot in set(self._slots.values())
-            if slot.pages
-        }
+        self._weights = {slot: slot.weight() for slot in slots}
 
     def _distinct_articles(self, pages: Sequence[Node]) -> list[Node]:
         """The pages whose region is not mostly a repeat of an earlier one."""
@@ -196,7 +199,7 @@ class Wrapper:
         return headline
 
     def _weight(self, node: Node) -> float:
-        return sum(self._weights.get(slot, 0) for slot in dict.fromkeys(map(self._slots.get, node.blocks())))
+        return sum(self._weights[slot] for slot in dict.fromkeys(map(self._slots.get, node.blocks())))
 
     def _is_constant(self, block: Node) -> bool:
         return self._slots[block].is_constant(block.text)
