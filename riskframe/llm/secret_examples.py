@@ -1,4 +1,4 @@
-"""Labelled findings, for corpora that come without any. Every credential in them is drawn at random and opens nothing."""
+"""Labelled findings, for corpora that come without any. Their credentials are random and open nothing."""
 
 from __future__ import annotations
 
@@ -19,7 +19,10 @@ HARMLESS_NAMES = (
     "host", "url", "path", "file", "title", "color", "date", "license", "image", "order",
 )
 ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "export {}='{}'", "--{}={}", "?{}={}&")
-SECRET_SETTINGS = ("Authorization: Bearer {}", "Authorization: Basic {}", "postgres://admin:{}@db", "https://bot:{}@git")
+SECRET_SETTINGS = ("Authorization: Bearer {}", "Authorization: Basic {}", "mysql://admin:{}@db", "https://bot:{}@git")
+# The labels of PEM blocks.
+SECRET_BLOCKS = ("PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY")
+HARMLESS_BLOCKS = ("PUBLIC KEY", "RSA PUBLIC KEY", "CERTIFICATE", "PGP SIGNATURE")
 PLACEHOLDERS = (
     "<your-key-here>", "YOUR_API_KEY", "${API_TOKEN}", "$DB_PASSWORD", "xxxxxxxxxxxxxxxx", "********", "{{secret}}",
     "os.environ[", "process.env.TOKEN", "getPassword()", "required", "undefined",
@@ -30,6 +33,7 @@ WORDS = (
 )
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_BASE64, _BASE32 = _ALPHANUMERIC + "+/", string.ascii_uppercase + "234567"
 _HEX = string.digits + "abcdef"
 
 
@@ -46,16 +50,20 @@ def labelled_findings(passages: Sequence[str], count: int, seed: int) -> Iterato
 
 
 def _secret(draw: random.Random) -> tuple[str, str]:
-    alphabet = draw.choice((_ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_", string.ascii_uppercase + "234567"))
-    token = _random_text(draw, alphabet, 16, 44)
+    if draw.random() < 0.06:
+        return _block(draw, SECRET_BLOCKS)
+    token = _random_text(draw, draw.choice((_ALPHANUMERIC, _BASE64, _ALPHANUMERIC + "-_", _BASE32)), 16, 44)
     if draw.random() < 0.3:
         return draw.choice(("{}", _assignment(draw, SECRET_NAMES))), draw.choice(TOKEN_PREFIXES) + token
     chosen = draw.choice(WORDS).capitalize() + _random_text(draw, string.digits + "!#$", 2, 5)
-    value = draw.choice((token, _random_text(draw, _HEX, 20, 40), _random_text(draw, _ALPHANUMERIC + "!#$%*", 8, 16), chosen))
+    generated = _random_text(draw, _ALPHANUMERIC + "!#$%*", 8, 16)
+    value = draw.choice((token, _random_text(draw, _HEX, 20, 40), generated, chosen))
     return draw.choice(SECRET_SETTINGS) if draw.random() < 0.2 else _assignment(draw, SECRET_NAMES), value
 
 
 def _look_alike(draw: random.Random, words: Sequence[str]) -> tuple[str, str]:
+    if draw.random() < 0.06:
+        return _block(draw, HARMLESS_BLOCKS)
     if draw.random() < 0.15:
         return _assignment(draw, SECRET_NAMES), draw.choice(PLACEHOLDERS)
     one, two, three = draw.choices(words, k=3)
@@ -64,7 +72,7 @@ def _look_alike(draw: random.Random, words: Sequence[str]) -> tuple[str, str]:
         (
             ("{}", "-".join(_random_text(draw, _HEX, size, size) for size in (8, 4, 4, 4, 12))),
             ("commit {}", _random_text(draw, _HEX, 12, 40)),
-            ("data:image/png;base64,{}", _random_text(draw, _ALPHANUMERIC + "+/", 20, 64)),
+            ("data:image/png;base64,{}", _random_text(draw, _BASE64, 20, 64)),
             ("{}(", f"{one}{two.capitalize()}{three.capitalize()}"),
             ("{}", f"{one}_{two}_{number}".upper()),
             ("{}", "-".join(word.capitalize() for word in (one, two, three))),
@@ -81,6 +89,11 @@ def _look_alike(draw: random.Random, words: Sequence[str]) -> tuple[str, str]:
     return _assignment(draw, HARMLESS_NAMES) if draw.random() < 0.4 else setting, value
 
 
+def _block(draw: random.Random, labels: Sequence[str]) -> tuple[str, str]:
+    label, lines = draw.choice(labels), [_random_text(draw, _BASE64, 16, 32) for _ in range(2)]
+    return f"-----BEGIN {label}-----\n{{}}\n-----END {label}-----", "\n".join(lines)
+
+
 def _assignment(draw: random.Random, names: Sequence[str]) -> str:
     spelling = draw.choice((str.lower, str.lower, str.upper, str.capitalize))
     return draw.choice(ASSIGNMENTS).format(spelling(draw.choice(names)), "{}")
