@@ -1,8 +1,8 @@
 """Find credentials: the certain forms by rule, and the rest with a character network over every candidate.
 
 Candidates are cast widely: any PEM block, any assigned value, and any long run of token characters that is not just a
-word. The network's scores are calibrated on findings that it was not trained on, and these also set the threshold, as
-high as the required recall allows, because a missed secret costs more than a redacted identifier.
+word. The network's scores are calibrated on findings that it was not trained on, and these also set the threshold, low
+enough for the required recall, because a missed secret costs more than a redacted identifier.
 """
 
 from __future__ import annotations
@@ -81,8 +81,8 @@ class SecretClassifier:
 def train_classifier(
     findings: Sequence[tuple[Candidate, bool]], min_recall: float = MIN_RECALL, epochs: int = 4
 ) -> SecretClassifier:
-    """Learn from three quarters of each class. The rest give the calibration, and the highest threshold at which
-    their recall is at least ``min_recall`` with 95% confidence."""
+    """Learn from three quarters of each class. The rest give the calibration, and the threshold: even odds, or
+    as much lower as it takes for their recall to be ``min_recall`` with 95% confidence."""
     classes = [[candidate for candidate, label in findings if label == wanted] for wanted in (False, True)]
     if min(map(len, classes)) < _CALIBRATION_SHARE:
         raise UnusableDataError(f"training needs {_CALIBRATION_SHARE} secrets and as many harmless findings at least")
@@ -95,7 +95,7 @@ def train_classifier(
     secrets = np.sort(calibration(scores[labels == 1]))
     expected_misses = len(secrets) * (1 - min_recall)
     allowed_misses = max(math.floor(expected_misses - _ONE_SIDED_95 * math.sqrt(expected_misses * min_recall)), 0)
-    return SecretClassifier(network, calibration, float(secrets[allowed_misses]))
+    return SecretClassifier(network, calibration, min(float(secrets[allowed_misses]), 0.5))
 
 
 def fit_secret_classifier(
