@@ -1,7 +1,7 @@
 """Find credentials: the certain forms by rule, and the rest with a character network over every candidate.
 
-Candidates are cast widely: any PEM block, any assigned value, and any long run of token characters that is not just a
-word. The network's scores are calibrated on findings that it was not trained on, and these also set the threshold, low
+Candidates are cast widely: any PEM block, any assigned value, and any long token that is not just a word or a
+number. The network's scores are calibrated on findings that it was not trained on, and these also set the threshold, low
 enough for the required recall, because a missed secret costs more than a redacted identifier.
 """
 
@@ -40,7 +40,7 @@ RULES = (
 _BLOCK = re.compile(r"-----BEGIN [A-Z ]{1,40}-----\s{1,8}((?:[A-Za-z0-9+/]{16,}+\s+)*[A-Za-z0-9+/]+=*)")
 _VALUE = re.compile(r"""[:=] {0,8}["']?([^\s"'&,:;=@]{6,}=*)""")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}=*")
-_WORD = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)\.*")
+_PLAIN = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)\.*")
 _CALIBRATION_SHARE = 4
 # The 95% quantile of the normal distribution.
 _ONE_SIDED_95 = 1.645
@@ -153,7 +153,7 @@ def _other_candidates(text: str, certain: Sequence[Span]) -> list[Span]:
     """Blocks, then assigned values, then tokens, as far as they overlap nothing before them."""
     spans = [Span("block", *match.span(1)) for match in _BLOCK.finditer(text)]
     spans += [Span("value", *match.span(1)) for match in _VALUE.finditer(text)]
-    spans += [Span("token", *match.span()) for match in _TOKEN.finditer(text) if not _WORD.fullmatch(match[0])]
+    spans += [Span("token", *match.span()) for match in _TOKEN.finditer(text) if not _PLAIN.fullmatch(match[0])]
     taken, free = np.zeros(len(text), bool), []
     for span in certain:
         taken[span.start : span.end] = True
