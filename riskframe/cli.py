@@ -10,6 +10,7 @@ import json
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,15 +23,22 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function in the job packages that needs just ``(spark, data_dir)``."""
+    """The jobs of all modules in the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [each.name for each in parameters if each.default is each.empty]
-                if function.__module__ == found.name and not name.startswith("_") and required == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that needs just ``(spark, data_dir)``."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [each.name for each in parameters if each.default is each.empty]
+        if function.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "data_dir"]:
+            jobs[name] = function
     return jobs
 
 
@@ -48,8 +56,8 @@ def job_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return settings
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     chosen = parser.parse_args(arguments)
     job = jobs[chosen.job]

@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it is there already."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def staging_path(target: str) -> str:
     """An unused name beside ``target``, which Spark's readers skip."""
     return posixpath.join(posixpath.dirname(target), f"_staging-{uuid.uuid4().hex}")
@@ -57,13 +63,13 @@ def promote(spark: SparkSession, staged: str, target: str) -> None:
 
 
 def make_scratch_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
+    """Create a new folder that is removed when the application ends, and return its path with its scheme."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(f"scratch folder {path} already exists")
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+    return system.makeQualified(location).toString()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
