@@ -97,7 +97,7 @@ class CharCnn:
 
 
 def _windows(candidates: Sequence[Candidate]) -> Iterator[tuple[int, str]]:
-    """Texts of one length that cover each value, each with the value's contexts. The last may overlap the one before."""
+    """Texts of one length that cover each value, each with the value's contexts. The last two may overlap."""
     for number, (left, value, right) in enumerate(candidates):
         before, after = left[-LEFT:].rjust(LEFT + _MARGIN, "\0"), right[:RIGHT].ljust(RIGHT + _MARGIN, "\0")
         last = max(len(value) - BODY, 0)

@@ -22,7 +22,7 @@ _MAX_EDGE_WEIGHT = 7.0
 
 class Graph(NamedTuple):
     """``features`` has a row of weight numbers per feature template. ``known`` is each token's given label or ``FREE``;
-    a given label also cuts the chain. Skip edges run from ``earlier`` to ``later``, neither of which repeats a token."""
+    a given label also cuts the chain. Skip edges run from ``earlier`` to ``later``, each without repeats."""
 
     features: Sequence[np.ndarray]
     known: np.ndarray

@@ -60,7 +60,7 @@ def parse(html: str) -> Node:
     """Read any string as a browser would: unclosed elements end with their parent, and stray end tags are ignored."""
     builder = _TreeBuilder()
     # The standard parser fails on unknown marked sections and on character numbers with thousands of digits.
-    builder.feed(re.sub(r"&#\d{100,};?", "�", html.replace("<![", "<!")))
+    builder.feed(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!")))
     builder.close()
     builder.end_block()
     _prune(builder.root, builder.root.size(), in_article=False)
@@ -97,7 +97,8 @@ class _TreeBuilder(HTMLParser):
         given, (_, block, hidden, in_link) = dict(attrs), self._open[-1]
         named = " ".join(given.get(key) or "" for key in ("class", "id", "role")) if given else ""
         names = frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", named))
-        hidden |= tag in _INVISIBLE or "hidden" in given or "display:none" in (given.get("style") or "").replace(" ", "")
+        style = (given.get("style") or "").replace(" ", "")
+        hidden |= tag in _INVISIBLE or "hidden" in given or "display:none" in style
         if tag in _BLOCKS:
             block.children.append(Node(tag, names))
             block = block.children[-1]

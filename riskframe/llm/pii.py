@@ -83,7 +83,7 @@ class Tokens:
         self.shapes = (self.forms * 7 + _LENGTH_CLASSES.take(self.ends - self.starts, mode="clip")) * 3 + gaps
 
     def graph(self, vocabulary: np.ndarray, given: Iterable[Sequence[Span]]) -> Graph:
-        """Features are the words and shapes around each token, each word paired with whether the token is capitalised."""
+        """Features are the words and shapes around each token, words counting apart for capitalised tokens."""
         n_words = len(vocabulary) + 2
         words = self._padded(find(vocabulary, self.hashes), n_words - 1)
         shapes, capitals = self._padded(self.shapes, 0), self._padded(self.forms >= 16, 0)

@@ -28,9 +28,9 @@ class Rule(NamedTuple):
 
 def rule_spans(text: str, rules: Sequence[Rule]) -> list[Span]:
     """The findings of all rules by start, then in the order of the rules. Those of different rules may overlap."""
-    found = [
-        Span(kind, *match.span()) for kind, pattern, accepts in rules for match in filter(accepts, pattern.finditer(text))
-    ]
+    found = []
+    for kind, pattern, accepts in rules:
+        found += [Span(kind, *match.span()) for match in pattern.finditer(text) if accepts(match)]
     return sorted(found, key=lambda span: span.start)
 
 

@@ -73,12 +73,18 @@ def count_tokens(
     return _stitch(scanned, block_tokens)
 
 
-def _fetched_block(row: pa.StructScalar, token: np.dtype, block_tokens: int) -> Iterator[tuple[int, np.ndarray]]:
-    scheme, authority, name = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", row["file"].as_py(), re.DOTALL).groups("")
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path with a scheme, as Spark writes it, and the name within that system."""
+    scheme, authority, name = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
     system, root = fs.FileSystem.from_uri(f"{_RANGED_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return system, root.rstrip("/") + name
+
+
+def _fetched_block(row: pa.StructScalar, token: np.dtype, block_tokens: int) -> Iterator[tuple[int, np.ndarray]]:
+    system, name = arrow_location(row["file"].as_py())
     start = row["start"].as_py()
     n_tokens = min(block_tokens, row["size"].as_py() - start)
-    with system.open_input_file(root.rstrip("/") + name) as source:
+    with system.open_input_file(name) as source:
         yield start, np.frombuffer(source.read_at(n_tokens * token.itemsize, start * token.itemsize), token)
 
 
