@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each one's result stays in a folder of its name under ``out_dir``."""
+    """Apply the stages to ``documents``. Each result stays in a folder of its stage's name in ``out_dir``."""
     folder = output_folder(spark, "corpus_pipeline", out_dir)
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
