@@ -1,8 +1,8 @@
 """Find credentials: the certain forms by rule, and the rest with a character network over every candidate.
 
-Candidates are cast widely: any PEM block, any assigned value, and any long token that is not just a word or a
-number. The network's scores are calibrated on findings that it was not trained on, and these also set the threshold, low
-enough for the required recall, because a missed secret costs more than a redacted identifier.
+Candidates are cast widely: any PEM block, any assigned value, and any long token that is not just a word or a number.
+The network's scores are calibrated on findings that it was not trained on, and these also set the threshold, low enough
+for the required recall, because a missed secret costs more than a redacted identifier.
 """
 
 from __future__ import annotations
