@@ -27,7 +27,8 @@ def text_of(column: str) -> Column:
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
     """Runs of rows that hold about ``size`` bytes of text, or list elements. A longer row is never cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    weights = measure(values).to_numpy().astype(np.int64) + _ROW_WEIGHT
+    fields = values.flatten() if pa.types.is_struct(values.type) else [values]
+    weights = sum(measure(field).to_numpy().astype(np.int64) for field in fields) + _ROW_WEIGHT
     first_rows = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*first_rows.tolist(), len(values)]))
 

@@ -7,6 +7,7 @@ stand for the whole set, so texts are compared without compressing them and with
 from __future__ import annotations
 
 import base64
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from riskframe.llm.batches import annotate, text_of
 
 SIGNATURE_SIZE = 256
 
+_CHUNK_BYTES = 1 << 23
+
 
 def phrases(text: str) -> set[str]:
     """Parse left to right, each phrase being the shortest continuation that is not in the dictionary yet."""
@@ -31,23 +34,28 @@ def phrases(text: str) -> set[str]:
     return dictionary
 
 
-def add_fingerprint(
-    docs: DataFrame, text_col: str = "text", output_col: str = "fingerprint", size: int = SIGNATURE_SIZE
+def add_fingerprints(
+    docs: DataFrame, columns: Mapping[str, str] | None = None, size: int = SIGNATURE_SIZE
 ) -> DataFrame:
     """Add the ``size`` smallest 32-bit hashes of each text's phrases, ascending, as a Base64 string.
 
-    Equal texts have equal fingerprints, a null or empty text has the empty one, and no text has a longer one than
-    ``size`` allows. Rows and other columns pass through, except a column named ``output_col``, which is replaced.
+    ``columns`` names the fingerprint of each text column, by default ``fingerprint`` for ``text``. Equal texts have
+    equal fingerprints, and those that stand close together are parsed once. A null or empty text has the empty
+    fingerprint. Rows and other columns pass through, except columns with those names, which are replaced.
     """
+    columns = columns or {"text": "fingerprint"}
 
     def sign(text: str) -> str:
         hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases(text))), np.uint32)
         return base64.b64encode(_distinct(hashes)[:size].astype(">u4").tobytes()).decode()
 
-    def sign_all(texts: pa.Array) -> list[list[str]]:
-        return [[sign(text) for text in texts.to_pylist()]]
+    def sign_all(rows: pa.StructArray) -> list[list[str]]:
+        texts_by_column = [texts.to_pylist() for texts in rows.flatten()]
+        signed = {text: sign(text) for text in set().union(*texts_by_column)}
+        return [[signed[text] for text in texts] for texts in texts_by_column]
 
-    return annotate(docs, text_of(text_col), sign_all, f"`{output_col}` string")
+    schema = ", ".join(f"`{name}` string" for name in columns.values())
+    return annotate(docs, F.struct(*map(text_of, columns)), sign_all, schema, _CHUNK_BYTES)
 
 
 def similarity(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE) -> Column:
