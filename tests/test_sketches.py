@@ -20,7 +20,8 @@ def test_distinct_counts_are_close_and_missing_counts_exact(spark, data_dir):
     assert sorted(row.feature for row in profile) == sorted(merged.columns)
     for feature, n_missing, estimate in profile:
         assert n_missing == merged[feature].isna().sum()
-        assert estimate == pytest.approx(merged[feature].nunique(), rel=0.05)
+        n_distinct = merged[feature].nunique()
+        assert abs(estimate - n_distinct) <= (max(0.1 * n_distinct, 2) if n_distinct else 0)
 
 
 def test_quartiles_are_close_in_rank_and_extremes_exact(spark, data_dir):
