@@ -6,9 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.models.card_features import STATE_FILE, CardFeatures
-from riskframe.models.linear import LinearModel
-from riskframe.sources import files
+from riskframe.models.card_features import CardFeatures
+from riskframe.models.linear import LinearModel, Term
+from riskframe.sources.schemas import REQUEST_FIELDS
+from riskframe.sources.workspace import latest_run_folder
+
+TRAINING_JOB = "fast-lane"
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,14 @@ class CardScorer:
     def fit(cls, cards: DataFrame, features: CardFeatures) -> CardScorer:
         return cls(features, LinearModel.fit(features.derive(cards), features.scaler))
 
+    @property
+    def terms(self) -> tuple[Term, ...]:
+        return self.model.terms
+
+    @property
+    def intercept(self) -> float:
+        return self.model.intercept
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``model_score``."""
         return self.model.score(self.features.derive(rows))
@@ -31,8 +42,12 @@ CardModel = LinearModel | CardScorer
 
 
 def load_card_model(spark: SparkSession, folder: str) -> CardModel:
-    """The weights in ``folder``, behind the preprocessing saved with them if they were fitted on derived features."""
+    """The weights in ``folder``, behind the preprocessing saved with them if they were fitted on derived features.
+
+    In a folder of training runs, they are those of the newest run that finished.
+    """
+    folder = latest_run_folder(spark, TRAINING_JOB, folder) or folder
     model = LinearModel.load(spark, folder)
-    if files.exists(spark, f"{folder}/{STATE_FILE}"):
-        return CardScorer(CardFeatures.load(spark, folder), model)
-    return model
+    if all(term.feature in REQUEST_FIELDS for term in model.terms):
+        return model
+    return CardScorer(CardFeatures.load(spark, folder), model)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.boosted import CARD_BOOSTING, BoostedModel, Boosting, packed
 from riskframe.models.card_features import CARD_FEATURES, CardFeatures
-from riskframe.models.card_scorer import CardScorer
+from riskframe.models.card_scorer import TRAINING_JOB, CardScorer
 from riskframe.models.linear import WEIGHTS_TABLE, LinearModel
 from riskframe.models.scaler import Scaler
 from riskframe.operators import ranking, sampling
@@ -21,6 +22,7 @@ from riskframe.sources.schemas import CARD_INPUTS
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import (
     RUN_REPORT,
+    local_table,
     new_run_folder,
     output_folder,
     pin,
@@ -29,7 +31,7 @@ from riskframe.sources.workspace import (
     write_table,
 )
 
-JOB = "fast-lane"
+JOB = TRAINING_JOB
 ID = "row_id"
 
 # What a card model should reach: its AUC, and its recall at a 1% false-positive rate.
@@ -102,6 +104,24 @@ def fit_boosted_card_model(
     return write_table(_boosted_scores(split, features, boosting, folder), f"{folder}/scores")
 
 
+def early_stopping_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = CARD_BOOSTING
+) -> DataFrame:
+    """Train and save the boosted card model, and show round by round why it stopped where it did.
+
+    Each round has its AUC on the training and validation rows. The best also has that of the saved model on the test
+    rows, which no other round may see, or choosing between rounds would spoil the test.
+    """
+    folder = output_folder(spark, "early-stopping", out_dir)
+    split, features = _split_and_fit_features(read_table(spark, data_dir, "card_txns"), folder)
+    _, examples = _fit_boosted(split, features, boosting, folder, measure_training=True)
+    model = BoostedModel.load(spark, f"{folder}/boosted")
+    (test_auc,) = ranking.auc(model.score(examples.where("split = 'test'"), SCORE)).first()
+    rounds = local_table(spark, map(astuple, model.history), "round_no int, train_auc double, val_auc double")
+    is_best = F.col("round_no") == model.n_trees
+    return rounds.withColumns({"is_best": is_best, "test_auc": F.when(is_best, F.lit(test_auc).cast("double"))})
+
+
 def _split_and_fit_features(cards: DataFrame, folder: str) -> tuple[DataFrame, CardFeatures]:
     split = sampling.stratified_split(cards, ID)
     features = CardFeatures.fit(split.where("split = 'train'"))
@@ -109,9 +129,16 @@ def _split_and_fit_features(cards: DataFrame, folder: str) -> tuple[DataFrame, C
     return split, features
 
 
-def _boosted_scores(split: DataFrame, features: CardFeatures, boosting: Boosting, folder: str) -> DataFrame:
+def _fit_boosted(
+    split: DataFrame, features: CardFeatures, boosting: Boosting, folder: str, measure_training: bool = False
+) -> tuple[BoostedModel, DataFrame]:
     examples = packed(features.transform(split), CARD_FEATURES, ID, LABEL, "split")
-    fitting = examples.where("split != 'test'")
-    model = BoostedModel.fit_with_early_stop(fitting, ID, CARD_FEATURES, boosting, F.col("split") == "val")
+    fitting, is_validation = examples.where("split != 'test'"), F.col("split") == "val"
+    model = BoostedModel.fit_with_early_stop(fitting, ID, CARD_FEATURES, boosting, is_validation, measure_training)
     model.save(split.sparkSession, f"{folder}/boosted")
+    return model, examples
+
+
+def _boosted_scores(split: DataFrame, features: CardFeatures, boosting: Boosting, folder: str) -> DataFrame:
+    model, examples = _fit_boosted(split, features, boosting, folder)
     return model.score(examples)

@@ -8,11 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskframe.errors import UnusableDataError
+from riskframe.errors import MissingInputError, UnusableDataError
 from riskframe.models.boosted import CARD_BOOSTING, BoostedModel, packed
+from riskframe.models.card_features import CardFeatures
 from riskframe.models.card_scorer import load_card_model
 from riskframe.models.linear import LinearModel
+from riskframe.operators.sampling import stratified_split
 from riskframe.plans import fast_lane
+from riskframe.plans.lifecycle import tune_saved_model
+from riskframe.plans.quality import check_drift
+from riskframe.plans.tuning import optimize_thresholds
 from riskframe.sources.schemas import CARD_INPUTS, REQUEST_FIELDS
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import latest_run_folder
@@ -100,7 +105,7 @@ def test_both_models_reload_and_score_alike(spark, small_dir, trained):
 
 
 def test_test_rows_never_affect_the_boosted_model(spark, small_dir, tmp_path):
-    short = replace(CARD_BOOSTING, min_trees=2, max_trees=3)
+    short = replace(CARD_BOOSTING, max_trees=3)
     first = fast_lane.fit_boosted_card_model(spark, small_dir, None, short)
     held_out = {row.row_id for row in first.where("split = 'test'").collect()}
     altered = [
@@ -109,3 +114,48 @@ def test_test_rows_never_affect_the_boosted_model(spark, small_dir, tmp_path):
     ]
     second = fast_lane.fit_boosted_card_model(spark, write_rows(tmp_path, "card_txns", altered, parts=3), None, short)
     assert_same_rows(second.where("split != 'test'").collect(), first.where("split != 'test'").collect())
+
+
+def test_the_history_ends_fifty_rounds_after_the_best_and_the_saved_model_ends_at_it(spark, small_dir, tmp_path):
+    history = fast_lane.early_stopping_history(spark, small_dir, tmp_path).toPandas().set_index("round_no")
+    best = history.val_auc.idxmax()
+    assert list(history.index) == list(range(1, best + 51)) and list(history.index[history.is_best]) == [best]
+    assert history.train_auc.iloc[-1] > history.train_auc.iloc[0] and history.test_auc.count() == 1
+    assert json.loads((tmp_path / "boosted/model.json").read_text())["best_round"] == best
+
+    model, features = BoostedModel.load(spark, f"{tmp_path}/boosted"), CardFeatures.load(spark, str(tmp_path))
+    split = stratified_split(read_table(spark, small_dir, "card_txns"), "row_id")
+    scores = model.score(packed(features.transform(split), model.feature_names, "split", "is_fraud")).toPandas()
+    for name, rows in scores.groupby("split"):
+        assert pairwise_auc(rows.score, rows.is_fraud) == pytest.approx(history[f"{name}_auc"][best])
+
+
+def test_flat_early_rounds_do_not_stop_training(spark):
+    """At first the stumps use only the strong feature, but only the weak one varies in validation."""
+    rows = spark.range(1200).selectExpr(
+        "id",
+        "int(id % 2) AS is_fraud",
+        "id >= 1000 AS is_validation",
+        "array(double(id < 1000 AND id % 2 = 1 AND id % 10 > 1), double(id % 4 = 1)) AS features",
+    )
+    stumps = replace(CARD_BOOSTING, max_depth=1, feature_share=1.0)
+    model = BoostedModel.fit_with_early_stop(rows, "id", ["strong", "weak"], stumps, rows.is_validation)
+    aucs = [entry.val_auc for entry in model.history]
+    assert aucs[:10] == [0.5] * 10 and model.n_trees == aucs.index(0.75) + 1 == len(aucs) - 50
+
+
+def test_the_newest_run_is_tuned_and_its_scores_serve_as_a_baseline(spark, small_dir, trained, tmp_path):
+    (tuned,) = tune_saved_model(spark, small_dir, tmp_path, model_dir=str(Path(trained[1]).parent)).collect()
+    saved = pd.read_parquet(f"{trained[1]}/scores").query("model == 'logistic'")
+    baseline = pd.read_parquet(tmp_path / "baseline_scores.parquet")
+    assert_same_rows(baseline.values.tolist(), saved[baseline.columns].values.tolist())
+    assert optimize_thresholds(spark, small_dir, baseline_dir=str(tmp_path)).first().total_cost == tuned.total_cost
+    drift = check_drift(spark, small_dir, baseline_dir=str(tmp_path)).first()
+    assert drift.baseline_auc == pytest.approx(pairwise_auc(saved.risk_score, saved.is_fraud))
+    assert len(reports(tmp_path, "thresholds")[0]["grid"]) == 399 and reports(tmp_path, "drift")[0]["psi"] == tuned.psi
+
+
+def test_a_model_without_its_preprocessing_state_is_refused(spark, trained, tmp_path):
+    LinearModel.load(spark, trained[1]).save(spark, str(tmp_path))
+    with pytest.raises(MissingInputError, match="preprocessing state"):
+        load_card_model(spark, str(tmp_path))
