@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 
 Summary = tuple[Sequence, ...]
 
-SKETCH_POINTS = 500
-
 
 def present_count(column: pa.Array) -> Summary:
     return ([len(_present(column))],)
@@ -33,17 +31,6 @@ def value_counts(column: pa.Array) -> Summary:
     return nulls, values.cast(pa.string()), counts
 
 
-def rank_sketch(column: pa.Array) -> Summary:
-    """Evenly spaced finite values, extremes included, each with the number of values up to it that it stands for."""
-    return _thinned(*np.unique(_finite(column), return_counts=True))
-
-
-def merge_sketches(sketches: Sequence[Summary]) -> Summary:
-    values, counts = map(np.concatenate, zip(*sketches, strict=True))
-    order = np.argsort(values)
-    return _thinned(values[order], counts[order])
-
-
 def clipped_counts(column: pa.Array, ranges: Sequence[tuple[float, float]]) -> Summary:
     """Counts of the finite values, after moving those outside the ascending ``ranges`` to the end of a range.
 
@@ -67,12 +54,3 @@ def _present(column: pa.Array) -> pa.Array:
 def _finite(column: pa.Array) -> np.ndarray:
     values = column.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     return values[np.isfinite(values)]
-
-
-def _thinned(values: np.ndarray, counts: np.ndarray) -> Summary:
-    """Thin ascending values. The count at or below any number falls by less than one part in ``SKETCH_POINTS``."""
-    if len(values) <= SKETCH_POINTS:
-        return values, counts
-    reached = np.cumsum(counts)
-    kept = np.unique(np.searchsorted(reached, np.arange(SKETCH_POINTS + 1) * reached[-1] // SKETCH_POINTS))
-    return values[kept], np.diff(reached[kept], prepend=0)

@@ -1,69 +1,63 @@
 """Statistics of very many columns at once.
 
-Hundreds of SQL aggregates make generated code too long for the JVM to compile, and turning every cell into a row costs
-a hash lookup per cell. Here tasks reduce whole Arrow columns to short summaries and Spark merges those per column,
-which takes a third of the time or less.
+Hundreds of aggregates in one query make generated code too long for the JVM to compile. So Spark's own aggregates run
+over groups of columns, each scanning only its own. Value counts, for which every cell would have to become a row and a
+hash lookup, are taken per Arrow batch inside tasks and merged by Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.functions.numeric import is_finite
 from riskframe.kernels import summaries
-from riskframe.kernels.summaries import SKETCH_POINTS, Summary
-from riskframe.operators.quantiles import as_fraction, exact_quantiles, order_statistics, scaled_rank
+from riskframe.kernels.summaries import Summary
+from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.rows import melt, union_all
 from riskframe.sources.workspace import materialize
 
-# The share of a column's values by which a sketched rank can be too high: thinning is done per batch and per task.
-RANK_ERROR = Fraction(2, SKETCH_POINTS)
+# The share of a column's values by which the rank of a sketched quantile can be off.
+RANK_ERROR = 0.001
 
-_COUNTED_VALUES = "value double, n_rows long"
+# Spark aggregates up to 128 sketches per task in a hash table, and sorts the task's input beyond that.
+_SKETCHES_PER_SCAN = 100
 
 
-def per_column(
-    rows: DataFrame,
-    summarisers: Mapping[str, Callable[[pa.Array], Summary]],
-    fields: str,
-    merge: Callable[[Sequence[Summary]], Summary] | None = None,
-) -> DataFrame:
-    """Rows of ``feature`` and ``fields``: each column's summary of each batch, or with ``merge`` of each task."""
+def per_column(rows: DataFrame, summarisers: Mapping[str, Callable[[pa.Array], Summary]], fields: str) -> DataFrame:
+    """Rows of ``feature`` and ``fields``: each column's summary of each batch."""
     schema = StructType.fromDDL(f"feature string, {fields}")
     layout, names, functions = to_arrow_schema(schema), list(summarisers), list(summarisers.values())
 
-    def as_batch(found: Sequence[Summary]) -> pa.RecordBatch:
-        feature = pa.array(names).take(np.repeat(np.arange(len(names)), [len(summary[0]) for summary in found]))
-        parts = zip(layout.types[1:], zip(*found, strict=True), strict=True)
-        figures = [pa.concat_arrays([pa.array(piece, kind) for piece in pieces]) for kind, pieces in parts]
-        return pa.record_batch([feature, *figures], schema=layout)
-
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = ([each(column) for each, column in zip(functions, batch.columns, strict=True)] for batch in batches)
-        if merge:
-            results = [[merge(pieces) for pieces in zip(*results, strict=True)]]
-        return (as_batch(found) for found in results if found)
+        for batch in batches:
+            found = [each(column) for each, column in zip(functions, batch.columns, strict=True)]
+            feature = pa.array(names).take(np.repeat(np.arange(len(names)), [len(summary[0]) for summary in found]))
+            parts = zip(layout.types[1:], zip(*found, strict=True), strict=True)
+            figures = [pa.concat_arrays([pa.array(piece, kind) for piece in pieces]) for kind, pieces in parts]
+            yield pa.record_batch([feature, *figures], schema=layout)
 
     return rows.selectExpr(*(f"`{name}`" for name in names)).mapInArrow(summarise, schema)
 
 
-def sketched_order_statistics(
-    rows: DataFrame, columns: Sequence[str], ranks: Callable[[Column], Sequence[Column]]
-) -> DataFrame:
-    """``order_statistics`` of each column's finite values from one pass, each too high by at most ``RANK_ERROR``.
-
-    The count, the first value and the last are exact.
-    """
-    summarisers = dict.fromkeys(columns, summaries.rank_sketch)
-    sketches = materialize(per_column(rows, summarisers, _COUNTED_VALUES, summaries.merge_sketches))
-    return order_statistics(sketches, ["feature"], "value", ranks, repeats="n_rows")
+def sketched_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per column with finite values: their exact ``n_values``, ``minimum`` and ``maximum``, and ``quantiles`` that are
+    within ``RANK_ERROR``. Only Spark's mergeable sketches are shuffled."""
+    groups = (columns[start : start + _SKETCHES_PER_SCAN] for start in range(0, len(columns), _SKETCHES_PER_SCAN))
+    figures = [
+        F.count("*").alias("n_values"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+        F.percentile_approx("value", list(shares), round(1 / RANK_ERROR)).alias("quantiles"),
+    ]
+    return union_all(melt(rows, group).where(is_finite("value")).groupBy("feature").agg(*figures) for group in groups)
 
 
 def column_quantiles(rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
@@ -72,16 +66,13 @@ def column_quantiles(rows: DataFrame, columns: Sequence[str], shares: Mapping[st
     The first finds a narrow range that is sure to hold each quantile. The second only counts the values outside those
     ranges, so that all but a small part of the table is reduced before anything is shuffled.
     """
-
-    def bounds(count: Column) -> list[Column]:
-        slack = scaled_rank(count, RANK_ERROR) + 1
-        ranks = [scaled_rank(count - 1, as_fraction(share)) for share in sorted(shares.values())]
-        return [end for rank in ranks for end in (F.greatest(rank - slack, F.lit(0)), F.least(rank + 1, count - 1))]
-
-    ends = dict(sketched_order_statistics(rows, columns, bounds).select("feature", "picked").collect())
+    around = np.add.outer(sorted(shares.values()), [-3 * RANK_ERROR, 3 * RANK_ERROR]).clip(0, 1)
+    # In a shorter column the margin is under a few values, and might miss the two that a quantile lies between.
+    sketched = sketched_quantiles(rows, columns, around.ravel().tolist()).where(F.col("n_values") >= 2 / RANK_ERROR)
+    ends = dict(sketched.select("feature", "quantiles").collect())
     ranges = {name: np.reshape(ends.get(name, [-np.inf, np.inf]), (-1, 2)) for name in columns}
     summarisers = {name: partial(summaries.clipped_counts, ranges=own) for name, own in ranges.items()}
-    candidates = materialize(per_column(rows, summarisers, _COUNTED_VALUES))
+    candidates = materialize(per_column(rows, summarisers, "value double, n_rows long"))
     return exact_quantiles(candidates, ["feature"], "value", shares, repeats="n_rows")
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import finite, ratio
 from riskframe.kernels import summaries
-from riskframe.operators.columns import column_quantiles, per_column, sketched_order_statistics
-from riskframe.operators.quantiles import QUARTILES, as_fraction, scaled_rank
+from riskframe.operators.columns import column_quantiles, per_column, sketched_quantiles
+from riskframe.operators.quantiles import QUARTILES
 from riskframe.operators.rows import LABEL, melt
 from riskframe.sources.workspace import local_table
 
@@ -73,14 +73,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes, and quartiles whose ranks are never off by more than 0.4%, in one pass."""
-
-    def ranks(count: Column) -> list[Column]:
-        return [F.lit(0), *(scaled_rank(count, as_fraction(share)) for share in QUARTILES.values()), count - 1]
-
-    found = _for_all_columns(rows, columns, sketched_order_statistics(rows, columns, ranks))
-    picks = [F.col("picked")[at].alias(name) for at, name in enumerate(["minimum", *QUARTILES, "maximum"])]
-    return found.select("feature", "n_values", *picks).fillna(0, ["n_values"])
+    """Exact count and extremes, and quartiles whose ranks are never off by more than 0.1%, in one pass."""
+    found = _for_all_columns(rows, columns, sketched_quantiles(rows, columns, QUARTILES.values()))
+    quartiles = [F.col("quantiles")[at].alias(name) for at, name in enumerate(QUARTILES)]
+    return found.select("feature", "n_values", "minimum", *quartiles, "maximum").fillna(0, ["n_values"])
 
 
 def narrowest_types(rows: DataFrame, keep: Sequence[str] = (LABEL,)) -> DataFrame:

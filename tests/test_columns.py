@@ -1,14 +1,11 @@
-"""Per-column statistics must hold on columns long enough to be thinned, over many batches and tasks."""
+"""Per-column statistics must hold on columns long enough to be sketched, over many batches and tasks."""
 
 import math
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from riskframe.kernels import summaries
 from riskframe.operators import profile
 from riskframe.operators.columns import RANK_ERROR, column_histograms, column_quantiles
 from tests.compare import assert_near_rank, assert_same_rows
@@ -60,7 +57,7 @@ def test_sketched_quartiles_keep_their_error_bound(table, columns):
         n_values, minimum, *quartiles, maximum = described[name]
         assert (n_values, minimum, maximum) == (len(values), values.min(), values.max())
         for share, found in zip((0.25, 0.5, 0.75), quartiles, strict=True):
-            assert_near_rank(values, found, share, float(RANK_ERROR))
+            assert_near_rank(values, found, share, RANK_ERROR)
 
 
 @pytest.mark.parametrize(("count", "error"), [(profile.distinct_counts, 0), (profile.estimated_distinct_counts, 0.05)])
@@ -83,13 +80,8 @@ def test_a_table_without_rows_still_lists_its_columns(table):
         assert counts == dict.fromkeys(table.columns, 0)
 
 
-@settings(deadline=None, database=None)
-@given(sizes=st.lists(st.integers(0, 3000), min_size=1, max_size=6), spread=st.integers(1, 5000), seed=st.integers(0))
-def test_merged_sketches_never_overcount_and_undercount_within_the_bound(sizes, spread, seed):
-    random = np.random.default_rng(seed)
-    batches = [random.integers(spread, size=size).astype(float) for size in sizes]
-    values, counts = summaries.merge_sketches([summaries.rank_sketch(pa.array(batch)) for batch in batches])
-    everything = np.sort(np.concatenate(batches))
-    exact, sketched = (np.searchsorted(side, everything, "right") for side in (everything, np.repeat(values, counts)))
-    assert counts.sum() == len(everything)
-    assert ((sketched <= exact) & (exact - sketched <= float(RANK_ERROR) * len(everything))).all()
+@pytest.mark.parametrize("n_rows", [1, 2, 333, 1999, 2000, 2500])
+def test_quantiles_are_exact_on_both_sides_of_the_size_from_which_the_sketch_narrows_them(table, columns, n_rows):
+    shares = {"lowest": 0.0, "decile": 0.1, "median": 0.5, "nearly_all": 0.9999}
+    (found,) = column_quantiles(table.where(f"ascending < {n_rows}"), ["distinct"], shares).collect()
+    assert found[2:] == pytest.approx(np.quantile(columns["distinct"][:n_rows], list(shares.values())), 1e-12)
