@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import finite, ratio
@@ -30,6 +30,13 @@ class RiskFormula:
     anomaly_weight: float = 0.4
     range_epsilon: float = 1e-8
 
+    def anomaly_norm(self, average: Column, low: Column, high: Column) -> Column:
+        """Where a mean anomaly lies between the extremes of its entity type; 0 without one."""
+        return F.coalesce((average - low) / (high - low + self.range_epsilon), F.lit(0.0))
+
+    def risk(self, fraud_rate: Column, anomaly_norm: Column) -> Column:
+        return self.fraud_weight * fraud_rate + self.anomaly_weight * anomaly_norm
+
 
 def entity_totals(
     rows: DataFrame, entities: Mapping[str, str], measures: Sequence[str] = (), missing_is_entity: bool = False
@@ -73,9 +80,8 @@ def blended_risk(totals: DataFrame, formula: RiskFormula = RiskFormula()) -> Dat
     supported = _supported(totals, formula)
     average = F.col("avg_anomaly_score")
     per_type = supported.groupBy("entity_type").agg(F.min(average).alias("_low"), F.max(average).alias("_high"))
-    spread = F.col("_high") - F.col("_low") + formula.range_epsilon
-    norm = F.coalesce((average - F.col("_low")) / spread, F.lit(0.0))
-    risk = formula.fraud_weight * F.col("fraud_rate") + formula.anomaly_weight * norm
+    norm = formula.anomaly_norm(average, F.col("_low"), F.col("_high"))
+    risk = formula.risk(F.col("fraud_rate"), norm)
     # One row per configured entity type.
     return supported.join(F.broadcast(per_type), "entity_type").select(
         *_HISTORY, average, "max_anomaly_score", norm.alias("anomaly_norm"), risk.alias("risk_score")

@@ -30,9 +30,23 @@ FEATURE_SUFFIXES = {
 }
 
 
+def as_export(risk: DataFrame, exported_at: Column) -> DataFrame:
+    """A table of computed entity risk as updates for the store. An entity without an anomaly score is given 0."""
+    anomaly = F.zeroifnull("avg_anomaly_score") if "avg_anomaly_score" in risk.columns else F.lit(0.0)
+    return risk.select(
+        F.xxhash64(*ENTITY, "risk_score").alias("update_id"),
+        exported_at.alias("exported_at"),
+        *ENTITY,
+        "risk_score",
+        "fraud_rate",
+        anomaly.alias("anomaly_score"),
+        "transaction_count",
+    )
+
+
 def check_updates(updates: DataFrame) -> DataFrame:
     """Add ``entity_key`` and, for an update that must not be applied, a ``reason`` naming its unusable columns."""
-    usable = {name: F.col(name).isNotNull() for name in (*ENTITY, "transaction_count")}
+    usable = {name: F.col(name).isNotNull() for name in ("update_id", "exported_at", *ENTITY, "transaction_count")}
     usable |= {name: is_finite(name) for name in _RISKS}
     faults = F.concat_ws(", ", *(F.when(test, F.lit(None)).otherwise(name) for name, test in usable.items()))
     return updates.withColumns({KEY: entity_key(*ENTITY), "reason": F.concat(F.lit("unusable "), non_empty(faults))})
@@ -57,9 +71,14 @@ def request_entities() -> dict[str, Column]:
     return {entity_type: non_empty(column) for entity_type, column in LOG_ENTITIES.items()}
 
 
+def request_keys() -> Column:
+    """The store keys of a request's entities, with null for those that it does not name."""
+    return F.array(*(entity_key(F.lit(kind), entity_id) for kind, entity_id in request_entities().items()))
+
+
 def relevant_to(table: DataFrame, requests: DataFrame) -> DataFrame:
     """A table with an ``entity_key``, cut down to what a cached micro-batch asks for if that is only a small part."""
-    return narrowed_to(table, requests.select(F.explode(_request_keys()).alias(KEY)))
+    return narrowed_to(table, requests.select(F.explode(request_keys()).alias(KEY)).distinct())
 
 
 def attach_entities(
@@ -126,18 +145,18 @@ def fill_with_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(found.get(name))) for name in columns})
 
 
-def entity_risk_as_of(transactions: DataFrame, store: DataFrame, updates: DataFrame) -> DataFrame:
-    """``(txn_id, model_score, entity_risk)`` with the risks that were in force at each ``event_time``.
+def entity_risk_as_of(transactions: DataFrame, store: DataFrame, exports: DataFrame) -> DataFrame:
+    """``(txn_id, entity_risk)`` by the valid ``exports`` that were in force at each ``event_time``, else by the store.
 
     A key can have very many exports and very many transactions, so the two are never paired. They are merged into
     one timeline per key, on which each transaction takes the last risk published before it.
     """
-    named = transactions.select("txn_id", "model_score", "event_time", F.posexplode(_request_keys()).alias("_nth", KEY))
+    named = transactions.select("txn_id", "event_time", F.posexplode(request_keys()).alias("_nth", KEY))
     # The first key stays even if it is null, so that a transaction without entities keeps a row.
     lookups = named.where(F.col(KEY).isNotNull() | (F.col("_nth") == 0)).drop("_nth")
 
-    exports = valid_updates(updates).groupBy(KEY, F.col("exported_at").alias("event_time"))
-    published = exports.agg(F.max_by("risk_score", "update_id").alias("risk_score"))
+    moments = exports.groupBy(KEY, F.col("exported_at").alias("event_time"))
+    published = moments.agg(F.max_by("risk_score", "update_id").alias("risk_score"))
     initial = store.select(KEY, clock(datetime.min).alias("event_time"), "risk_score")
     history = published.unionByName(initial).where(F.substring_index(KEY, "#", 1).isin(*LOG_ENTITIES))
 
@@ -150,8 +169,4 @@ def entity_risk_as_of(transactions: DataFrame, store: DataFrame, updates: DataFr
 
     latest = F.last("risk_score", ignorenulls=True).over(slices.window().orderBy("event_time"))
     found = carried.withColumn("_risk", F.coalesce(latest, "_opening")).where(F.col("txn_id").isNotNull())
-    return found.groupBy("txn_id", "model_score").agg(F.greatest(F.lit(0.0), F.max("_risk")).alias("entity_risk"))
-
-
-def _request_keys() -> Column:
-    return F.array(*(entity_key(F.lit(kind), entity_id) for kind, entity_id in request_entities().items()))
+    return found.groupBy("txn_id").agg(F.greatest(F.lit(0.0), F.max("_risk")).alias("entity_risk"))

@@ -1,6 +1,6 @@
 """DuckDB statements of what the entity jobs return."""
 
-from riskframe.plans.scoring_sql import DECISION, TRANSACTIONS
+from riskframe.plans.scoring_sql import DECISION, SCORED_REQUESTS, TRANSACTIONS
 
 _LOG_TOTALS = f"""
 SELECT entity_type, entity_id, count(*) AS transaction_count, sum(is_fraud)::BIGINT AS fraud_count,
@@ -131,3 +131,52 @@ SELECT channel, decision, count(*) AS n_txns, avg(risk_score) AS mean_risk_score
 FROM (SELECT *, {DECISION} AS decision FROM rescored)
 GROUP BY channel, decision
 """
+
+REFRESHED_REQUEST_DECISIONS = f"""
+WITH {SCORED_REQUESTS},
+computed AS (SELECT entity_type || '#' || entity_id AS entity_key, risk_score FROM ({ENTITY_RISK_SCORES})),
+refreshed AS (
+    SELECT * FROM computed
+    UNION ALL SELECT entity_key, risk_score FROM entity_store ANTI JOIN computed USING (entity_key)
+),
+named AS (
+    SELECT request_id, unnest(['device_info#' || nullif(device_id, ''), 'id_23#' || nullif(ip_proxy, ''),
+                               'p_emaildomain#' || nullif(email_domain, '')]) AS entity_key
+    FROM requests
+),
+renewed AS (
+    SELECT request_id, greatest(0, max(risk_score)) AS entity_risk
+    FROM named LEFT JOIN refreshed USING (entity_key) GROUP BY request_id
+)
+SELECT request_id, old_entity_risk, entity_risk, 0.7::DOUBLE * model_score + 0.3::DOUBLE * entity_risk AS risk_score,
+       {DECISION} AS decision
+FROM (SELECT request_id, model_score, entity_risk AS old_entity_risk FROM scored) JOIN renewed USING (request_id)
+"""
+
+REPLAYED_DECISIONS = f"""
+WITH log AS (
+    SELECT * EXCLUDE (entity_risk, risk_score, decision), time_bucket(INTERVAL 15 MINUTE, event_time) AS refreshed_at,
+           greatest(event_time, logged_at) + INTERVAL 24 HOUR AS usable_at
+    FROM {TRANSACTIONS}
+),
+mentions AS (SELECT * FROM log UNPIVOT (entity_id FOR entity_type IN (device_id, ip_proxy, email_domain))),
+totals AS (
+    SELECT refreshes.refreshed_at, entity_type, entity_id, avg(is_fraud) AS fraud_rate,
+           avg(anomaly_score) FILTER (isfinite(anomaly_score)) AS average
+    FROM (SELECT DISTINCT refreshed_at FROM log) refreshes
+    JOIN mentions ON usable_at <= refreshes.refreshed_at AND is_fraud IN (0, 1)
+    GROUP BY ALL HAVING count(*) >= 2
+),
+risks AS (
+    SELECT *, min(average) OVER peers AS low, max(average) OVER peers AS high,
+           0.6::DOUBLE * fraud_rate + 0.4::DOUBLE * coalesce((average - low) / (high - low + 1e-8), 0) AS risk
+    FROM totals WINDOW peers AS (PARTITION BY refreshed_at, entity_type)
+),
+highest AS (
+    SELECT txn_id, max(risk) AS risk FROM mentions JOIN risks USING (refreshed_at, entity_type, entity_id)
+    WHERE entity_id != '' GROUP BY txn_id
+)
+SELECT txn_id, is_fraud, refreshed_at, coalesce(risk, 0) AS entity_risk,
+       0.7::DOUBLE * model_score + 0.3::DOUBLE * entity_risk AS risk_score, {DECISION} AS decision
+FROM log LEFT JOIN highest USING (txn_id) WHERE isfinite(model_score)
+"""

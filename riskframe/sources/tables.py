@@ -38,6 +38,13 @@ def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).format(_format(path)).load(path)
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns that a Parquet or JSON input holds. None without files, and for CSV, whose header reading checks."""
+    if _format(path) == "csv" or not spark.read.text(files.require(spark, path, "input")).inputFiles():
+        return None
+    return spark.read.format(_format(path)).load(path).columns
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream that picks up each file that arrives in its folder."""
     path = table_path(spark, data_dir, name)
