@@ -37,11 +37,6 @@ def epoch_micros(time: ColumnLike) -> Column:
     return ((as_column(time) - clock(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
-def to_instant(time: ColumnLike) -> Column:
-    """A UTC clock time as a zoned timestamp, which is what watermarks need."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def to_clock(instant: ColumnLike) -> Column:
     """The UTC clock time of a zoned timestamp."""
     return clock(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

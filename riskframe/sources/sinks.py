@@ -40,13 +40,16 @@ class AppendTable:
             batch = max(self.batches(), default=-1) + 1
         if not self.holds(batch):
             staged = files.staging_path(self._folder(batch))
-            rows.select(*self.schema.names).write.parquet(staged)
+            self._write(rows.select(*self.schema.names), staged, batch)
             files.promote(self.spark, staged, self._folder(batch))
         return batch
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows whose keys the table does not hold yet, so that a rerun adds nothing."""
-        return self.append(rows.join(self.read(), list(keys), "left_anti") if self.batches() else rows)
+        if not self.batches():
+            return self.append(rows)
+        held = self.read()
+        return self.append(rows.join(held, [rows[key].eqNullSafe(held[key]) for key in keys], "left_anti"))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all of them."""
@@ -58,10 +61,16 @@ class AppendTable:
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with the number of their batch."""
+        return self._read_folders([self._folder(batch) for batch in batches])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        if not batches:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+
+    def _write(self, rows: DataFrame, staged: str, batch: int) -> None:
+        rows.write.parquet(staged)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
@@ -90,8 +99,8 @@ class KeyedTable:
         if len(pending) >= self.compact_every:
             self.snapshots.append(self.read().withColumn(REMOVED, F.lit(False)), pending[-1])
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of ``among``, which has some of the key columns.
 
         ``where`` is applied at the scan, so it must keep a key's newer rows whenever it keeps an older one.
         """
@@ -101,6 +110,8 @@ class KeyedTable:
             rows = rows.unionByName(self.snapshots.read_numbered(snapshot))
         if where is not None:
             rows = rows.where(where)
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
         if len(snapshot) + len(pending) > 1:
             rows = latest_by_key(rows, self.keys, [BATCH])
         return rows.where(~F.col(REMOVED)).select(*self.columns)

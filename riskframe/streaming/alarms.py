@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.policy import BLOCK
-from riskframe.functions.temporal import EPOCH, clock
 from riskframe.operators.alarms import SERVICE_RULES, STARTED, AlarmRule, Alarms
 from riskframe.operators.metrics import with_series
-from riskframe.sources.sinks import AppendTable, KeyedTable
+from riskframe.operators.rows import latest_by_key
+from riskframe.sources.history import History, overlaps, touched_stretches
+from riskframe.sources.sinks import BATCH, KeyedTable
 from riskframe.sources.workspace import cached, output_folder
-from riskframe.streaming.history import History
 from riskframe.streaming.runner import StreamOptions, read_events, run_batches
 
+WITHDRAWN = "withdrawn"
+
 # The model's alarms: on latency in milliseconds, on the risk score, and on the percentage of decisions that block.
 MODEL_RULES = {
     "HighLatency": AlarmRule("p95", 200, periods=3, period_s=300),
@@ -59,27 +61,33 @@ def stream_service_alarms(
 def watch(readings: DataFrame, alarms: Alarms, out_dir: str, options: StreamOptions) -> DataFrame:
     """Keep ``alarm_states`` and ``notifications`` for a stream of readings, and return the states.
 
-    Exact percentiles cannot be merged, so each micro-batch stores its tallies. The periods it touched, and those whose
-    runs they can affect, are then evaluated again from all their tallies.
+    Exact percentiles cannot be merged, so each micro-batch stores its tallies. In the series that it touched, its own
+    periods and those whose runs they can affect are then evaluated again from all their tallies. A start that late
+    rows disprove is followed by a ``withdrawn`` notification.
     """
     spark, key = readings.sparkSession, [*alarms.series, "period_start"]
     tallies = History(spark, f"{out_dir}/tallies", alarms.tally(readings).schema, "tick")
-    no_states = alarms.states(tallies.table.read([]))
+    no_states = alarms.states(tallies.read([]))
     states = KeyedTable(spark, f"{out_dir}/alarm_states", no_states.schema, key)
-    notifications = AppendTable(spark, f"{out_dir}/notifications", alarms.notifications(no_states).schema)
-    cycle = timedelta(seconds=alarms.cycle_s)
-    reach = cycle * alarms.longest_run
+    notifications = History(spark, f"{out_dir}/notifications", alarms.notifications(no_states).schema, "period_start")
+    reach_s = alarms.cycle_s * alarms.longest_run
 
     def evaluate(batch: DataFrame, number: int) -> None:
-        tallies.add(alarms.tally(batch), number)
-        if number not in tallies.spans:
+        added = tallies.read([tallies.append(alarms.tally(batch), number)])
+        if not (affected := touched_stretches(added, "tick", alarms.cycle_s, after_s=reach_s)):
             return
-        first, last = (moment - (moment - EPOCH) % cycle for moment in tallies.spans[number])
-        nearby = tallies.between(first - reach, last + cycle + reach - timedelta.resolution)
-        affected = F.col("period_start") >= clock(first)
-        with cached(alarms.states(nearby)) as renewed:
-            states.upsert(renewed.where(affected), number)
-            notifications.append_new(alarms.notifications(renewed).where(affected & (F.col("event") == STARTED)), key)
+
+        def of_touched_series(rows: DataFrame) -> DataFrame:
+            return rows.join(added.select(*alarms.series).distinct(), list(alarms.series), "left_semi")
+
+        nearby = tallies.within([(start - timedelta(seconds=reach_s), end) for start, end in affected])
+        is_affected, is_start = overlaps(affected, "period_start"), F.col("event") == STARTED
+        with cached(alarms.states(of_touched_series(nearby))) as renewed:
+            states.upsert(renewed.where(is_affected), number)
+            starts = alarms.notifications(renewed).where(is_affected & is_start)
+            standing = latest_by_key(of_touched_series(notifications.within(affected)), key, [BATCH]).where(is_start)
+            withdrawn = standing.join(starts, key, "left_anti").drop(BATCH).withColumn("event", F.lit(WITHDRAWN))
+            notifications.append(starts.join(standing, key, "left_anti").unionByName(withdrawn), number)
 
     run_batches(readings, evaluate, out_dir, options)
     return states.read()

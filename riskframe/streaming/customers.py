@@ -6,16 +6,14 @@ is bounded by the calendar, even for a gateway that sends a large share of all t
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import finite, is_finite
-from riskframe.functions.temporal import clock, epoch_micros, period_start, seconds
-from riskframe.sources.sinks import REMOVED, KeyedTable
+from riskframe.functions.temporal import epoch_micros, period_start, seconds
+from riskframe.sources.history import History, overlaps, touched_stretches
+from riskframe.sources.sinks import BATCH, REMOVED, KeyedTable
 from riskframe.sources.workspace import output_folder
-from riskframe.streaming.history import History
 from riskframe.streaming.runner import (
     StreamOptions,
     computed_once,
@@ -23,7 +21,6 @@ from riskframe.streaming.runner import (
     maintain_table,
     read_events,
     run_batches,
-    time_span,
 )
 
 CUSTOMER = "customer_id"
@@ -55,29 +52,26 @@ def stream_velocity(
     folder = output_folder(spark, "velocity-alerts", out_dir)
     slides = History(spark, f"{folder}/slides", _SLIDES, "slide")
     alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, [CUSTOMER, "window_start"])
-    slide, reach = F.col("slide"), timedelta(seconds=window_s - slide_s)
-    reach_micros = reach // timedelta(microseconds=1)
-    stretch = Window.partitionBy(CUSTOMER).orderBy(epoch_micros(slide)).rangeBetween(-reach_micros, reach_micros)
+    reach_s = window_s - slide_s
+    by_time = Window.partitionBy(CUSTOMER).orderBy(epoch_micros("slide"))
+    around = F.sum("txn_count").over(by_time.rangeBetween(-reach_s * 1_000_000, reach_s * 1_000_000))
 
     @computed_once
     def alert(batch: DataFrame, number: int) -> None:
         counted = batch.withColumn("slide", period_start("event_time", slide_s)).groupBy(CUSTOMER, "slide")
         activity = [F.count("*").alias("txn_count"), F.max("event_time").alias("last_event_time")]
-        added = slides.add(counted.agg(*activity), number)
-
-        first, last = slides.spans[number]
-        touched = added.groupBy(CUSTOMER).agg((F.min(slide) - reach).alias("_from"), F.max(slide).alias("_to"))
-        recent = slides.between(first - reach, last + reach)
-        nearby = recent.join(touched, CUSTOMER).where(slide.between(F.col("_from"), F.col("_to") + reach))
-
-        busy = nearby.withColumn("_around", F.sum("txn_count").over(stretch)).where(F.col("_around") > limit)
-        windows = busy.withColumn("window_start", F.window(slide, f"{window_s} seconds", f"{slide_s} seconds")["start"])
-        totals = (
-            windows.where(F.col("window_start").between(F.col("_from"), F.col("_to")))
-            .groupBy(CUSTOMER, "window_start")
-            .agg(F.sum("txn_count").alias("txn_count"), F.max("last_event_time").alias("last_event_time"))
+        added = slides.read([slides.append(counted.agg(*activity), number)])
+
+        recent = slides.within(touched_stretches(added, "slide", slide_s, reach_s, reach_s))
+        nearby = recent.join(added.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
+        busy = nearby.withColumn("_around", around).where(F.col("_around") > limit)
+        start = F.window("slide", f"{window_s} seconds", f"{slide_s} seconds")["start"]
+        totals = busy.withColumn("window_start", start).groupBy(CUSTOMER, "window_start").agg(
+            F.sum("txn_count").alias("txn_count"),
+            F.max("last_event_time").alias("last_event_time"),
+            F.bool_or(F.col(BATCH) == number).alias("_changed"),
         )
-        alerts.upsert(totals.where(F.col("txn_count") > limit), number)
+        alerts.upsert(totals.where(F.col("_changed") & (F.col("txn_count") > limit)), number)
 
     run_batches(_customer_transactions(spark, data_dir, options), alert, folder, options)
     return alerts.read()
@@ -133,9 +127,9 @@ def stream_sessions(
                 F.max(finite("risk_score")).alias("max_risk_score"),
             )
         )
-        earliest, _ = time_span(batch, "event_time")
-        within_reach = sessions.read(F.col("session_end") >= clock(earliest - timedelta(seconds=idle_s)))
-        stored = within_reach.join(fragments, CUSTOMER, "left_semi").withColumn("_stored", F.lit(True))
+        stretches = touched_stretches(batch, "event_time", idle_s, before_s=idle_s, after_s=idle_s)
+        in_reach = overlaps(stretches, "session_start", "session_end")
+        stored = sessions.read(in_reach, among=batch.select(CUSTOMER)).withColumn("_stored", F.lit(True))
         sessions.upsert(_merge_sessions(fragments.unionByName(stored, allowMissingColumns=True), idle_s), number)
 
     run_batches(_customer_transactions(spark, data_dir, options, "amount", "risk_score"), extend, folder, options)

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.temporal import to_clock, to_instant
 from riskframe.session import session_settings
 from riskframe.sources.sinks import KeyedTable
 from riskframe.sources.tables import stream_table
@@ -17,11 +15,6 @@ from riskframe.sources.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-EVENT_INSTANT = "_event_instant"
-
-# The column that says when each streamed table's events happened.
-_EVENT_TIMES = {"score_log": "event_time", "score_requests": "received_at", "metric_points": "point_time"}
-
 # Used unless the session sets them. Remembered ids outgrow the heap, so state belongs on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,40 +30,31 @@ class StreamOptions:
     """How a streaming job runs.
 
     Without ``trigger_interval`` it works through what has arrived and stops; with one, such as ``"15 minutes"``, it
-    runs until stopped. Without ``max_lateness`` every row counts however late it is, and state is kept for good.
-    With one, such as ``"3 days"``, older state is dropped, and so are rows that arrive later than that.
+    runs until stopped. There is no watermark: every row counts however late it is, so state is kept for good.
     """
 
     trigger_interval: str | None = None
     files_per_batch: int | None = None
-    max_lateness: str | None = None
 
 
 def read_events(spark: SparkSession, data_dir: str, table: str, options: StreamOptions) -> DataFrame:
-    """The table as a stream, with its event time as the column that windows and the watermark use."""
-    events = stream_table(spark, data_dir, table, options.files_per_batch)
-    events = events.withColumn(EVENT_INSTANT, to_instant(_EVENT_TIMES[table]))
-    return events.withWatermark(EVENT_INSTANT, options.max_lateness) if options.max_lateness else events
+    """The table as a stream, taken in at the pace that ``options`` sets."""
+    return stream_table(spark, data_dir, table, options.files_per_batch)
 
 
 def first_deliveries(events: DataFrame, key: str, *columns: str) -> DataFrame:
-    """``key`` and ``columns`` of each event, once. Copies share their event time, so a watermark can expire ids."""
-    return events.select(key, EVENT_INSTANT, *columns).dropDuplicates([key, EVENT_INSTANT]).drop(EVENT_INSTANT)
+    """``key`` and ``columns`` of each event, once."""
+    return events.select(key, *columns).dropDuplicates([key])
 
 
 def event_window(length: str) -> Column:
-    """The clock-aligned window to group events by."""
-    return F.window(EVENT_INSTANT, length)
+    """The clock-aligned window to group logged transactions by."""
+    return F.window("event_time", length)
 
 
 def with_window_start(windows: DataFrame) -> DataFrame:
     """Replace the ``event_window`` of grouped rows by its starting clock time."""
-    return windows.select(to_clock("window.start").alias("window_start"), "*").drop("window")
-
-
-def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime]:
-    """The earliest and latest time of a micro-batch. As constants they let scans skip the files of other periods."""
-    return tuple(rows.agg(F.min(time), F.max(time)).first())
+    return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 
 def run_batches(

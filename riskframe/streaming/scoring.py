@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import is_finite
 from riskframe.functions.policy import Thresholds
-from riskframe.functions.temporal import clock, period_start
+from riskframe.functions.temporal import period_start
 from riskframe.models.card_scorer import load_card_model
 from riskframe.operators import scoring
-from riskframe.operators.entity_store import check_updates, entity_risk_as_of, relevant_to
+from riskframe.operators.entity_store import KEY, entity_risk_as_of, relevant_to, request_keys, valid_updates
 from riskframe.operators.metrics import PERIOD_S
+from riskframe.operators.rows import latest_by_key
+from riskframe.sources.history import History, overlaps, touched_stretches
 from riskframe.sources.requests import ENTITY_FIELDS, ERROR_STATUS, parse_requests
-from riskframe.sources.sinks import AppendTable, KeyedTable
+from riskframe.sources.sinks import BATCH, AppendTable, KeyedTable
 from riskframe.sources.store import read_store
 from riskframe.sources.tables import read_table
-from riskframe.sources.workspace import output_folder
-from riskframe.streaming.runner import (
-    EVENT_INSTANT,
-    StreamOptions,
-    computed_once,
-    first_deliveries,
-    read_events,
-    run_batches,
-    time_span,
-)
+from riskframe.sources.workspace import cached, output_folder
+from riskframe.streaming.exports import EXPORT_COLUMNS, ExportVersions
+from riskframe.streaming.runner import StreamOptions, computed_once, first_deliveries, read_events, run_batches
 
 _REQUEST = "request_id string, received_at timestamp_ntz"
 _REJECTS = f"{_REQUEST}, status int, error_type string, message string, payload string"
 _DECISION = "entity_risk double, risk_score double, decision string"
+_LOOKUP_INPUTS = ("txn_id", "event_time", "model_score", *ENTITY_FIELDS)
 
 
 def stream_score_requests(
@@ -57,7 +55,7 @@ def stream_score_requests(
         rejects.append(scoring.rejected_requests(batch), number)
 
     requests = read_events(spark, data_dir, "score_requests", options)
-    modelled = scoring.apply_model(requests, load_card_model(spark, model_dir or data_dir), EVENT_INSTANT)
+    modelled = scoring.apply_model(requests, load_card_model(spark, model_dir or data_dir))
     columns = ("received_at", "error_type", "payload", "model_score", *ENTITY_FIELDS)
     run_batches(first_deliveries(modelled, "request_id", *columns), answer, folder, options)
     return decisions.read()
@@ -78,7 +76,7 @@ def stream_request_errors(
         rejects.append(scoring.rejected_requests(batch), number)
         windowed = batch.withColumn("window_start", period_start("received_at", PERIOD_S))
         added = windowed.groupBy("window_start").agg(*(tally.alias(name) for name, tally in tallies.items()))
-        stored = counts.read(F.col("window_start").between(*map(clock, time_span(windowed, "window_start"))))
+        stored = counts.read(overlaps(touched_stretches(batch, "received_at", PERIOD_S), "window_start"))
         totals = added.unionByName(stored).groupBy("window_start").agg(*(F.sum(name).alias(name) for name in tallies))
         counts.upsert(totals, number)
 
@@ -96,16 +94,41 @@ def stream_refreshed_lookup(
     options: StreamOptions = StreamOptions(),
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Decide each transaction with the entity risk in force at its own time, picking up new exports as they come."""
+    """Decide each transaction with the entity risk in force at its own time, picking up new exports as they come.
+
+    An export may arrive after transactions that it applies to. Those whose risk it changes are appended to
+    ``decisions`` again, and each transaction's latest row counts, so the result does not depend on arrival order.
+    """
     folder = output_folder(spark, "refreshed-lookup", out_dir)
-    decisions = AppendTable(spark, f"{folder}/decisions", f"txn_id long, {_DECISION}")
+    log = read_events(spark, data_dir, "score_log", options).where(is_finite("model_score"))
+    transactions = first_deliveries(log, *_LOOKUP_INPUTS)
+    exports = valid_updates(read_events(spark, data_dir, "entity_updates", options)).select(*EXPORT_COLUMNS)
+    decisions = History(spark, f"{folder}/decisions", f"{transactions.schema.toDDL()}, {_DECISION}", "event_time")
+    versions = ExportVersions(spark, f"{folder}/exports")
 
     @computed_once
     def decide(batch: DataFrame, number: int) -> None:
-        store = relevant_to(read_table(spark, data_dir, "entity_store"), batch)
-        updates = relevant_to(check_updates(read_table(spark, data_dir, "entity_updates")), batch)
-        decisions.append(scoring.with_decision(entity_risk_as_of(batch, store, updates), thresholds), number)
-
-    log = read_events(spark, data_dir, "score_log", options).where(is_finite("model_score"))
-    run_batches(first_deliveries(log, "txn_id", "event_time", "model_score", *ENTITY_FIELDS), decide, folder, options)
-    return decisions.read()
+        exported = batch.where("txn_id IS NULL").select(*EXPORT_COLUMNS)
+        versions.add(exported, number)
+        arrived = batch.where("txn_id IS NOT NULL").select(*_LOOKUP_INPUTS)
+        with cached(arrived.unionByName(_overtaken(decisions, exported), allowMissingColumns=True)) as due:
+            (earliest,) = due.agg(F.min("event_time")).first()
+            keys = due.select(F.explode(request_keys()).alias(KEY)).distinct()
+            with cached(versions.in_force_since(earliest or datetime.max, keys)) as in_force:
+                store = relevant_to(read_table(spark, data_dir, "entity_store"), due)
+                renewed = due.join(entity_risk_as_of(due, store, in_force), "txn_id")
+                changed = renewed.where(~F.col("entity_risk").eqNullSafe(F.col("decided_risk")))
+                decisions.append(scoring.with_decision(changed, thresholds), number)
+
+    run_batches(transactions.unionByName(exports, allowMissingColumns=True), decide, folder, options)
+    final = latest_by_key(decisions.read_numbered(decisions.batches()), ["txn_id"], [BATCH])
+    return final.select("txn_id", "entity_risk", "risk_score", "decision")
+
+
+def _overtaken(decisions: History, exported: DataFrame) -> DataFrame:
+    """The decided transactions that some of these exports precede, with the ``decided_risk`` that they last had."""
+    (earliest,) = exported.agg(F.min("exported_at")).first()
+    later = decisions.within([(earliest, datetime.max)] if earliest else []).withColumn(KEY, F.explode(request_keys()))
+    since = exported.groupBy(KEY).agg(F.min("exported_at").alias("since"))
+    affected = latest_by_key(later.join(since, KEY).where("event_time >= since"), ["txn_id"], [BATCH])
+    return affected.select(*_LOOKUP_INPUTS, F.col("entity_risk").alias("decided_risk"))

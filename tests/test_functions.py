@@ -88,7 +88,8 @@ def test_calendar_numbers_run_on_across_new_year(evaluate):
 
 def test_clock_times_survive_a_trip_through_instants_in_any_zone(strained_spark, evaluate):
     moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 500000)]
-    assert evaluate(temporal.to_clock(temporal.to_instant("x")), moments, "timestamp_ntz") == moments
+    instant = F.timestamp_micros(temporal.epoch_micros("x"))
+    assert evaluate(temporal.to_clock(instant), moments, "timestamp_ntz") == moments
 
 
 def test_client_times_are_read_as_written_or_not_at_all(evaluate):

@@ -18,9 +18,10 @@ from riskframe.plans.entities import load_entity_store
 from riskframe.plans.operations import service_alarms
 from riskframe.plans.operations_sql import SERVICE_ALARM_STATES
 from riskframe.sources import files
+from riskframe.sources.history import History, touched_stretches
 from riskframe.sources.workspace import local_table
 from riskframe.streaming import alarms, customers, entities, final_results_sql, monitoring, scoring
-from riskframe.streaming.history import History
+from riskframe.streaming.exports import ExportVersions
 from riskframe.streaming.runner import StreamOptions
 from tests.compare import assert_matches_sql, assert_near_rank
 from tests.tables import START, logged, read_rows, write_rows
@@ -112,12 +113,62 @@ def test_percentiles_stay_close_across_batches_and_a_crash(spark, hostile_dir, t
             assert_near_rank(windows[start, metric], value, share, 0.005)
 
 
-def test_history_opens_only_the_batches_near_the_time_asked_for(spark, tmp_path):
+def test_history_opens_only_the_days_asked_for_and_needs_no_others_to_restart(spark, tmp_path):
     schema, days = "at timestamp_ntz", [START + timedelta(days=day) for day in range(3)]
-    for number, rows in enumerate([*([(day,)] for day in days), []]):
-        History(spark, str(tmp_path), schema, "at").add(local_table(spark, rows, schema), number)
-    nearby = History(spark, str(tmp_path), schema, "at").between(days[1], days[1] + timedelta(hours=23))
-    assert nearby.collect() == [(days[1],)] and all("batch=1" in path for path in nearby.inputFiles())
+    for batch in ([days[0], days[1]], [days[2]], [], [days[1]]):
+        History(spark, str(tmp_path), schema, "at").append(local_table(spark, zip(batch), schema))
+    for other_day in (days[0], days[2]):
+        for stored in tmp_path.glob(f"batch=*/day={other_day.date()}/*.parquet"):
+            stored.write_text("corrupted on purpose, so that reading it would fail")
+    nearby = History(spark, str(tmp_path), schema, "at").within([(days[1], days[1] + timedelta(hours=23))])
+    assert sorted(nearby.collect()) == [(days[1], 0), (days[1], 3)]
+
+
+def test_very_many_touched_stretches_are_joined_across_their_narrowest_gaps(spark):
+    moments = [START + timedelta(minutes=step * step) for step in range(100)]
+    stretches = touched_stretches(local_table(spark, zip(moments), "at timestamp_ntz"), "at", 60, before_s=1)
+    assert len(stretches) == 64 and all(any(start <= moment < end for start, end in stretches) for moment in moments)
+    assert stretches[-1] == (moments[-1] - timedelta(seconds=1), moments[-1] + timedelta(minutes=1))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "most_rows"),
+    [
+        (alarms.stream_model_alarms, "alarm_states", 20),
+        (customers.stream_velocity, "alerts", 24),
+        (customers.stream_sessions, "sessions", 2),
+    ],
+)
+def test_a_row_that_is_two_days_late_rewrites_only_its_neighbourhood(default_spark, tmp_path, job, table, most_rows):
+    figures = {"latency_ms": 300.0, "risk_score": 0.6, "decision": "block"}
+    busy_hours = [second for second in range(0, 3 * 86400, 240) if second // 3600 % 3]
+    write_rows(tmp_path, "score_log", [logged(second, second, **figures) for second in busy_hours])
+    write_rows(tmp_path, "score_log", [logged(-1, 86400 + 7200, **figures), logged(-2, 3 * 86400, **figures)])
+    assert_matches_sql(job(default_spark, str(tmp_path), tmp_path / "out", FILE_BY_FILE), STATEMENTS[job], tmp_path)
+    assert 0 < len(pd.read_parquet(tmp_path / f"out/{table}/changes/batch=1")) <= most_rows
+
+
+def test_a_late_export_corrects_only_the_decisions_that_it_changes(spark, tmp_path):
+    def risks(*exports):
+        write_rows(tmp_path, "entity_updates", list(exports))
+        decided = scoring.stream_refreshed_lookup(spark, str(tmp_path), tmp_path / "out")
+        return [row.entity_risk for row in sorted(decided.collect())]
+
+    write_rows(tmp_path, "entity_store", [])
+    write_rows(tmp_path, "score_log", [logged(at, at, model_score=0.1, ip_proxy="0") for at in (100, 900, 2000)])
+    assert risks(update(1, 0, 0.2), update(2, 1800, 0.4)) == [0.2, 0.2, 0.4]
+    assert risks(update(3, 900, 0.9)) == [0.2, 0.9, 0.4]
+    corrections = pd.read_parquet(tmp_path / "out/decisions/batch=1")
+    assert corrections[["txn_id", "decision"]].values.tolist() == [[900, "challenge"]]
+
+
+def test_exports_that_were_replaced_long_ago_are_not_read_again(spark, tmp_path):
+    versions, days = ExportVersions(spark, str(tmp_path)), [START + timedelta(days=day) for day in range(4)]
+    schema = "entity_key string, exported_at timestamp_ntz, update_id long, risk_score double"
+    for number, day in enumerate(days):
+        versions.add(exported := local_table(spark, [("key", day, number, 0.5)], schema), number)
+    needed = versions.in_force_since(days[2] + timedelta(hours=1), exported.select("entity_key"))
+    assert sorted(row.update_id for row in needed.collect()) == [2, 3]
 
 
 @pytest.mark.parametrize("job", [service_alarms, partial(alarms.stream_service_alarms, options=FILE_BY_FILE)])
@@ -160,8 +211,9 @@ def test_an_alarm_is_notified_once_and_corrected_by_late_rows(spark, tmp_path):
     assert latency_states(*slow) == ["OK", "OK", "ALARM"]
     assert latency_states(logged(3, 610, latency_ms=900.0)) == ["OK", "OK", "ALARM"]
     assert latency_states(*(logged(10 + late, 5, latency_ms=20.0) for late in range(40))) == ["OK"] * 3
-    (sent,) = spark.read.parquet(f"{tmp_path}/out/notifications").collect()
-    assert (sent.alarm, sent.period_start, sent.event) == ("HighLatency", START + timedelta(minutes=10), "started")
+    sent = spark.read.parquet(f"{tmp_path}/out/notifications").orderBy("batch").select("alarm", "period_start", "event")
+    began = START + timedelta(minutes=10)
+    assert sent.collect() == [("HighLatency", began, "started"), ("HighLatency", began, "withdrawn")]
 
 
 def test_a_running_stream_picks_up_new_exports(spark, tmp_path):
@@ -169,9 +221,9 @@ def test_a_running_stream_picks_up_new_exports(spark, tmp_path):
     write_rows(data_dir, "entity_updates", [update(1, 0, 0.2)])
     write_rows(data_dir, "score_log", [logged(1, 10, model_score=0.0, ip_proxy="0")])
 
-    def wait_for(batch: int):
+    def wait_for(n_decisions: int):
         deadline = time.monotonic() + 120
-        while not (out / "checkpoint" / "commits" / str(batch)).exists():
+        while sum(len(pd.read_parquet(part)) for part in out.glob("decisions/batch=*/*/*.parquet")) < n_decisions:
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
@@ -179,16 +231,16 @@ def test_a_running_stream_picks_up_new_exports(spark, tmp_path):
     running = threading.Thread(target=scoring.stream_refreshed_lookup, args=arguments)
     running.start()
     try:
-        wait_for(0)
+        wait_for(1)
         write_rows(data_dir, "entity_updates", [update(2, 900, 0.9)])
         around_export = [logged(txn_id, at, model_score=0.0, ip_proxy="0") for txn_id, at in ((2, 899), (3, 900))]
         write_rows(data_dir, "score_log", around_export)
-        wait_for(1)
+        wait_for(3)
     finally:
         for query in spark.streams.active:
             query.stop()
         running.join()
-    decided = spark.read.parquet(f"{out}/decisions").select("txn_id", "entity_risk")
+    decided = scoring.stream_refreshed_lookup(spark, data_dir, out).select("txn_id", "entity_risk")
     assert dict(decided.collect()) == {1: 0.2, 2: 0.2, 3: 0.9}
 
 
@@ -214,10 +266,10 @@ def test_requests_are_scored_with_the_store_as_it_stands_at_each_batch(spark, ti
     ("job", "count"),
     [(customers.stream_customer_profiles, "txn_count"), (monitoring.stream_channel_metrics, "prediction_count")],
 )
-def test_a_lateness_limit_drops_only_what_is_later_than_that(spark, tmp_path, job, count):
+def test_no_row_is_too_late_to_count(spark, tmp_path, job, count):
     day = 86400
-    for txn_id, seconds in enumerate([0, 3 * day, 3 * day + 1, 2.5 * day, day]):
+    for txn_id, seconds in enumerate([0, 3 * day, 3 * day + 1, 2.5 * day, -400 * day]):
         write_rows(tmp_path, "score_log", [logged(txn_id, seconds, amount=1.0)])
-    result = job(spark, str(tmp_path), None, StreamOptions(files_per_batch=1, max_lateness="1 day"))
-    assert sum(row[count] for row in result.collect()) == 4
+    result = job(spark, str(tmp_path), None, FILE_BY_FILE)
+    assert sum(row[count] for row in result.collect()) == 5
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
