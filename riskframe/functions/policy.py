@@ -29,14 +29,15 @@ CHANNEL_ADJUSTMENTS = {
 HOUR_ADJUSTMENTS = {(0, 6): 0.10, (6, 9): 0.05, (9, 18): 0.0, (18, 22): 0.03, (22, 24): 0.08}
 TRUST_ADJUSTMENTS = {"new_user": 0.0, "trusted": -0.10, "suspicious": 0.15, "high_value": -0.05}
 
-# What each decision tells the customer and sets in motion, in the order pass, challenge, block.
+CUSTOMER_MESSAGES = {
+    PASS: "Your payment went through.",
+    CHALLENGE: "To finish this payment, confirm that it is you.",
+    BLOCK: "We have stopped this payment to protect your account. Our support team can help.",
+}
+
+# What each decision sets in motion, in the order pass, challenge, block.
 CONSEQUENCES = {
     "action": ("allow", "step_up_auth", "block_and_review"),
-    "message": (
-        "Transaction approved",
-        "Additional verification required. Please confirm with OTP or biometric.",
-        "Transaction blocked for security review. Please contact support.",
-    ),
     "colour": ("green", "yellow", "red"),
     "user_action": ("none", "verify_identity", "contact_support"),
     "system_action": ("approve_transaction", "request_step_up_auth", "block_transaction"),
@@ -107,6 +108,7 @@ class ContextPolicy:
     channels: Mapping[str, float] = field(default_factory=CHANNEL_ADJUSTMENTS.copy)
     hours: Mapping[tuple[int, int], float] = field(default_factory=HOUR_ADJUSTMENTS.copy)
     trust_levels: Mapping[str, float] = field(default_factory=TRUST_ADJUSTMENTS.copy)
+    messages: Mapping[str, str] = field(default_factory=CUSTOMER_MESSAGES.copy)
     fallback_challenge_width: float = 0.1
 
     def adjustments(self, channel: ColumnLike, hour: Column, trust_level: ColumnLike) -> dict[str, Column]:

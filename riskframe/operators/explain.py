@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import doubles, finite
 from riskframe.functions.temporal import is_night
-from riskframe.models.linear import LinearModel, Term
+from riskframe.models.card_scorer import CardModel
+from riskframe.models.linear import Term
 from riskframe.operators.entity_store import highest_risk
 
 ENTITY_REASON = "entity_risk_high"
@@ -44,8 +45,9 @@ def describe(term: Term) -> str:
     return DESCRIPTIONS.get(term.code, f"Unusual {kind} in {term.feature}")
 
 
-def with_reasons(rows: DataFrame, model: LinearModel, top: int = 5, limits: RuleLimits = RuleLimits()) -> DataFrame:
-    """Add ``reasons``: the ``top`` largest terms of the log-odds, led by ``entity_risk`` if that is notable.
+def with_reasons(rows: DataFrame, model: CardModel, top: int = 5, limits: RuleLimits = RuleLimits()) -> DataFrame:
+    """Add to rows that ``model`` has scored the ``contributions`` of all features to the log-odds, and ``reasons``:
+    the ``top`` largest of them, led by ``entity_risk`` if that is notable.
 
     For a linear model on standardised inputs, weight times value is a feature's exact Shapley value. The terms are
     ranked within the row, so nothing is shuffled.
@@ -66,10 +68,12 @@ def with_reasons(rows: DataFrame, model: LinearModel, top: int = 5, limits: Rule
     entity = _reason(F.lit("entity_risk"), F.lit(ENTITY_REASON), F.lit(DESCRIPTIONS[ENTITY_REASON]), risk, risk)
     leading = F.filter(F.array(entity), lambda _: risk > limits.notable_entity_risk)
     standardised = rows.withColumn("_values", F.array(*(term.standardised() for term in terms)))
-    return standardised.withColumn("reasons", F.slice(F.concat(leading, strongest), 1, top)).drop("_values")
+    contributions = F.zip_with(weights, values, lambda weight, value: weight * value)
+    reasons = F.slice(F.concat(leading, strongest), 1, top)
+    return standardised.withColumns({"contributions": contributions, "reasons": reasons}).drop("_values")
 
 
-def mean_contributions(rows: DataFrame, model: LinearModel) -> DataFrame:
+def mean_contributions(rows: DataFrame, model: CardModel) -> DataFrame:
     """Each feature's mean absolute contribution to the log-odds, ranked from the largest."""
     means = [
         F.struct(
@@ -80,7 +84,8 @@ def mean_contributions(rows: DataFrame, model: LinearModel) -> DataFrame:
         )
         for term in model.terms
     ]
-    ranked = rows.agg(F.sort_array(F.array(*means), asc=False).alias("terms")).select(F.posexplode("terms"))
+    totals = model.score(rows).agg(F.sort_array(F.array(*means), asc=False).alias("terms"))
+    ranked = totals.select(F.posexplode("terms"))
     rank = (F.col("pos") + 1).alias("importance_rank")
     return ranked.select("col.feature", "col.importance", "col.reason_code", rank)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import is_finite
 from riskframe.functions.policy import ContextPolicy, Thresholds, combined_score, consequence, decide
+from riskframe.functions.text import mapped
 from riskframe.models.card_scorer import CardModel
 from riskframe.operators.entities import LOG_ENTITIES
 from riskframe.operators.entity_store import with_entity_risk
@@ -19,8 +20,8 @@ REPORTED_DECIMALS = 4
 ENTITY_RISKS = {"device_info": "device_risk", "id_23": "ip_risk", "p_emaildomain": "email_risk"}
 
 
-def apply_model(requests: DataFrame, model: CardModel, *keep: str) -> DataFrame:
-    """Parse raw requests and score the valid ones, keeping only what later steps need and the ``keep`` columns.
+def apply_model(requests: DataFrame, model: CardModel) -> DataFrame:
+    """Parse raw requests and score the valid ones, keeping only what later steps need.
 
     The payload stays only on invalid requests, so the rows are narrow by the time copies are shuffled out.
     """
@@ -32,7 +33,6 @@ def apply_model(requests: DataFrame, model: CardModel, *keep: str) -> DataFrame:
         F.when(invalid, F.col("payload")).alias("payload"),
         F.when(~invalid, F.col("model_score")).alias("model_score"),
         *ENTITY_FIELDS,
-        *keep,
     )
 
 
@@ -68,4 +68,5 @@ def decide_in_context(rows: DataFrame, policy: ContextPolicy = ContextPolicy())
     bounded = adjusted.withColumn("total_adj", total).withColumns(policy.thresholds(F.col("total_adj")))
     decision = decide("risk_score", F.col("pass_threshold"), F.col("challenge_threshold"))
     decided = bounded.withColumn("decision", decision)
-    return decided.select("*", *(consequence("decision", name) for name in ("action", "message", "colour")))
+    consequences = [consequence("decision", name) for name in ("action", "auth_methods", "colour")]
+    return decided.select("*", *consequences, mapped("decision", policy.messages).alias("message"))

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.policy import ContextPolicy
+from riskframe.functions.policy import ContextPolicy, Thresholds
 from riskframe.models.anomaly import ANOMALY_SCORE, anomaly_threshold
+from riskframe.models.card_features import CardFeatures
+from riskframe.models.card_scorer import CardModel, CardScorer, load_card_model
 from riskframe.models.linear import LinearModel
 from riskframe.operators import explain
 from riskframe.operators.behaviour import with_history_flags
 from riskframe.operators.entity_store import attach_entities, request_entities, with_entity_risk
 from riskframe.operators.explain import RuleLimits
-from riskframe.operators.rows import LABEL, transactions
-from riskframe.operators.scoring import decide_in_context
+from riskframe.operators.rows import LABEL, labelled, transactions
+from riskframe.operators.scoring import REPORTED_DECIMALS, SCORES, decide_in_context, rejected_requests, with_decision
 from riskframe.sources.requests import ENTITY_FIELDS, parse_requests
 from riskframe.sources.schemas import CARD_INPUTS
+from riskframe.sources.store import read_store
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import materialize, output_folder, write_table
 
@@ -38,21 +43,81 @@ REASON_ORDER = (
 _ENTITY_RULE_INPUTS = ("event_time", ANOMALY_SCORE, LABEL, *ENTITY_FIELDS)
 
 
-def top_reason_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 5) -> DataFrame:
-    """Write an explanation for each valid request and return its strongest reasons, one per row."""
-    model = LinearModel.load(spark, data_dir)
+def top_reason_codes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    top: int = 5,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Write an explanation for each valid request and return its strongest reasons, one per row.
+
+    ``model_dir`` and ``store_dir`` name what the requests are scored with, as in ``score_request_batch``.
+    """
+    model = load_card_model(spark, model_dir or data_dir)
     parsed = parse_requests(read_table(spark, data_dir, "score_requests")).where(F.col("error_type").isNull())
     valid = materialize(parsed.select("request_id", *CARD_INPUTS, *ENTITY_FIELDS).distinct())
-    scored = model.score(with_entity_risk(valid, read_table(spark, data_dir, "entity_store"), "request_id"))
+    scored = model.score(with_entity_risk(valid, read_store(spark, data_dir, store_dir), "request_id"))
     explained = explain.with_reasons(scored, model, top).select("request_id", "model_score", "entity_risk", "reasons")
     stored = write_table(explained, f"{output_folder(spark, 'explanations', out_dir)}/explanations")
     reasons = stored.select("request_id", F.posexplode("reasons"))
     return reasons.select("request_id", (F.col("pos") + 1).alias("reason_rank"), "col.*").drop("description")
 
 
-def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the deployed model's features by their mean absolute contribution over all card transactions."""
-    return explain.mean_contributions(read_table(spark, data_dir, "card_txns"), LinearModel.load(spark, data_dir))
+def serve_explained_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    thresholds: Thresholds = Thresholds(),
+    top: int = 5,
+    model_dir: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Answer each request with a decision and its strongest reasons, both from the same saved model and store.
+
+    Without ``model_dir`` the 34-feature model is first fitted and saved, keeping the deployed model's reason codes.
+    """
+    folder = output_folder(spark, "explained-scores", out_dir)
+    if model_dir is None:
+        model_dir = f"{folder}/model"
+        _refit_with_deployed_codes(spark, data_dir, model_dir)
+    requests, store = read_table(spark, data_dir, "score_requests"), read_store(spark, data_dir, store_dir)
+    return answer_with_reasons(requests, load_card_model(spark, model_dir), store, folder, thresholds, top)
+
+
+def answer_with_reasons(
+    requests: DataFrame,
+    model: CardModel,
+    store: DataFrame,
+    out_dir: str,
+    thresholds: Thresholds = Thresholds(),
+    top: int = 5,
+) -> DataFrame:
+    """Write ``responses`` and ``rejects``. Return the unrounded figures, whose contributions and intercept add up to
+    the log-odds of the model's score."""
+    parsed = parse_requests(requests).withColumn("payload", F.when(F.col("error_type").isNotNull(), F.col("payload")))
+    distinct = materialize(parsed.distinct())
+    rejected_requests(distinct).write.parquet(f"{out_dir}/rejects")
+
+    scored = model.score(with_entity_risk(distinct.where("error_type IS NULL"), store, "request_id"))
+    answers = explain.with_reasons(with_decision(scored, thresholds), model, top).select(
+        "request_id",
+        F.lit(model.intercept).alias("intercept"),
+        "contributions",
+        *SCORES,
+        "decision",
+        F.col("reasons.reason_code").alias("reason_codes"),
+    )
+    reported = [F.round(name, REPORTED_DECIMALS).alias(name) for name in SCORES]
+    response = F.struct(*reported, "decision", "reason_codes", F.get("reason_codes", 0).alias("primary_reason"))
+    return write_table(answers.withColumn("response", F.to_json(response)), f"{out_dir}/responses").drop("response")
+
+
+def global_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Rank a saved model's features by their mean absolute contribution over all card transactions."""
+    model = load_card_model(spark, model_dir or data_dir)
+    return explain.mean_contributions(read_table(spark, data_dir, "card_txns"), model)
 
 
 def rule_reason_codes(spark: SparkSession, data_dir: str, limits: RuleLimits = RuleLimits()) -> DataFrame:
@@ -63,27 +128,42 @@ def rule_reason_codes(spark: SparkSession, data_dir: str, limits: RuleLimits = R
     return reasons.withColumn("primary_reason", F.get("reason_codes", 0))
 
 
-def entity_rule_flags(spark: SparkSession, data_dir: str, limits: RuleLimits = RuleLimits()) -> DataFrame:
+def entity_rule_flags(
+    spark: SparkSession, data_dir: str, limits: RuleLimits = RuleLimits(), store_dir: str | None = None
+) -> DataFrame:
     """Flag transactions whose entities have a fraud history or whose pattern is rare among legitimate ones."""
     log = materialize(transactions(read_table(spark, data_dir, "score_log"), *_ENTITY_RULE_INPUTS))
     flags = explain.entity_flags(anomaly_threshold(log), limits)
-    store = read_table(spark, data_dir, "entity_store")
+    store = read_store(spark, data_dir, store_dir)
     return _with_entity_history(log, store, like=log).withColumns(flags).select("txn_id", *flags)
 
 
 def explained_decisions(
-    spark: SparkSession, data_dir: str, policy: ContextPolicy = ContextPolicy(), limits: RuleLimits = RuleLimits()
+    spark: SparkSession,
+    data_dir: str,
+    policy: ContextPolicy = ContextPolicy(),
+    limits: RuleLimits = RuleLimits(),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The record an analyst sees for each scored transaction: its decision in context and every rule that it meets."""
     context = ("customer_id", "amount", "channel", "trust_level", "risk_score")
     log = materialize(transactions(read_table(spark, data_dir, "score_log"), *_ENTITY_RULE_INPUTS, *context))
-    attached = _with_entity_history(with_history_flags(log), read_table(spark, data_dir, "entity_store"), like=log)
+    attached = _with_entity_history(with_history_flags(log), read_store(spark, data_dir, store_dir), like=log)
     flagged = attached.withColumns(explain.entity_flags(anomaly_threshold(log), limits))
     codes = explain.codes_that_apply({code: F.col(code) for code in REASON_ORDER}).alias("reason_codes")
     decided = decide_in_context(flagged, policy).select("txn_id", "risk_score", "decision", "action", codes)
     return decided.withColumn("primary_reason", F.get("reason_codes", 0))
 
 
+def _refit_with_deployed_codes(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    cards = labelled(read_table(spark, data_dir, "card_txns"))
+    scorer = CardScorer.fit(cards, CardFeatures.fit(cards))
+    codes = {term.feature: term.reason_code for term in (*scorer.terms, *LinearModel.load(spark, data_dir).terms)}
+    terms = tuple(replace(term, reason_code=codes[term.feature]) for term in scorer.terms)
+    scorer.features.save(spark, model_dir)
+    LinearModel(terms, scorer.intercept).save(spark, model_dir)
+
+
 def _with_entity_history(rows: DataFrame, store: DataFrame, like: DataFrame) -> DataFrame:
     figures = {"risk_score": "risk", "fraud_rate": "fraud_rate"}
     return attach_entities(rows, store, request_entities(), figures, "txn_id", like)
