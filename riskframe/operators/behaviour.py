@@ -3,31 +3,25 @@
 A payment gateway can hold a large share of the log as one customer and one device, so no rule here windows over a
 whole history. Each works on time slices of it and carries a small summary of the earlier slices forward.
 
-The rules take one row per transaction and return the same rows with more columns, so they can be chained.
+The rules take one row per transaction and return the same rows with more columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import exceeds, finite, ratio
-from riskframe.functions.text import non_empty
 from riskframe.operators.rows import LABEL, labelled
 from riskframe.operators.slices import Slices
-from riskframe.session import concurrently
 
 TIME = "event_time"
 
-# The flags that backtests and explanations use, with the key whose history each follows.
-HISTORY_FLAGS = {
-    "amount_very_high": "customer_id",
-    "amount_high": "customer_id",
-    "velocity_high": "customer_id",
-    "device_new": "device_id",
-}
+# The flags that backtests and explanations use.
+HISTORY_FLAGS = ("amount_very_high", "amount_high", "velocity_high", "device_new")
 
 
 def timeline(log: DataFrame, key: str) -> Slices:
@@ -42,8 +36,8 @@ def with_velocity(rows: DataFrame, slices: Slices, window_s: int = 3600, limit:
     That is linear in the rows, whereas a sliding frame recounts a busy customer's whole hour for every row.
     """
     expiry = F.col(TIME) + F.expr(f"INTERVAL '{window_s}.000001' SECOND")
-    leaving = rows.select(*slices.keys, expiry.alias(TIME), F.lit(-1).alias("_step"))
-    steps = rows.withColumn("_step", F.lit(1)).unionByName(leaving, allowMissingColumns=True)
+    changes = rows.withColumn("_step", F.explode(F.lit([1, -1])))
+    steps = changes.withColumn(TIME, F.when(F.col("_step") == 1, F.col(TIME)).otherwise(expiry))
     level = F.col("_step_running")
     arrivals = slices.running_totals(slices.assign(steps), ["_step"]).where("_step = 1")
     return arrivals.select(*rows.columns, level.alias("txns_last_hour"), (level > limit).alias("velocity_high"))
@@ -147,14 +141,22 @@ def with_gap_anomaly(rows: DataFrame, slices: Slices, limit: float = 3.0) -> Dat
 
 
 def with_history_flags(log: DataFrame) -> DataFrame:
-    """Add ``HISTORY_FLAGS`` to a stored log without copies. They are false where the customer or device is unknown."""
-    by_customer, by_device = concurrently(
-        log.sparkSession, lambda: timeline(log, "customer_id"), lambda: timeline(log, "device_id")
-    )
-    flagged = with_velocity(with_amount_deviation(with_first_seen(log, by_device), by_customer), by_customer)
-    known = {"customer_id": F.col("customer_id").isNotNull(), "device_id": non_empty("device_id").isNotNull()}
-    flags = [(known[key] & F.col(flag)).alias(flag) for flag, key in HISTORY_FLAGS.items()]
-    return flagged.select(*log.columns, *flags)
+    """Add ``HISTORY_FLAGS`` to a stored log without copies. They are false where the customer or device is unknown.
+
+    Each rule reads its own few columns and yields only the transactions that it flags, so the log is joined once.
+    """
+    spending = log.where(F.col("customer_id").isNotNull()).select("txn_id", "customer_id", TIME, "amount")
+    slices = timeline(spending, "customer_id")
+    devices = log.where(F.col("device_id") != "").groupBy("device_id")
+    large = with_amount_deviation(spending, slices).where("amount_high")
+    raised = [
+        large.select("txn_id", "amount_high", "amount_very_high"),
+        with_velocity(spending, slices).where("velocity_high").select("txn_id", "velocity_high"),
+        devices.agg(F.min(F.struct(TIME, "txn_id")).alias("first")).selectExpr("first.txn_id", "true AS device_new"),
+    ]
+    flagged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), raised)
+    flags = flagged.groupBy("txn_id").agg(*(F.bool_or(name).alias(name) for name in HISTORY_FLAGS))
+    return log.join(flags, "txn_id", "left").fillna(False, HISTORY_FLAGS)
 
 
 def backtest(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

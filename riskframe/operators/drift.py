@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import ColumnLike, as_column, big_count, bin_index, clamp, doubles, grid_ceiling, ratio
 from riskframe.operators.columns import column_histograms, column_quantiles
 from riskframe.operators.ranking import class_counts
-from riskframe.operators.rows import SCORE, labelled_scores, tagged_union
+from riskframe.operators.rows import SCORE, count_where, labelled_scores, tagged_union
 
 GREEN, YELLOW, RED = STATUSES = ("green", "yellow", "red")
 
@@ -49,9 +49,9 @@ def score_bins(scores: DataFrame, by: Sequence[ColumnLike] = ()) -> DataFrame:
 
     Rows without a usable score count in ``n_rows`` only, so a rise in unscored traffic shows up as drift.
     """
-    counts = F.array(*(F.count_if(F.col("_bin") == index) for index in range(PSI_BINS)))
+    counts = F.array(*(count_where(scores, F.col("_bin") == index) for index in range(PSI_BINS)))
     binned = scores.withColumn("_bin", bin_index(SCORE, PSI_EDGES))
-    totals = binned.groupBy(*by).agg(F.count("*").alias("n_rows"), counts.alias("counts"))
+    totals = binned.groupBy(*by).agg(count_where(scores).alias("n_rows"), counts.alias("counts"))
     smoothed = F.transform("counts", lambda count: _smoothed_share(count, F.col("n_rows")))
     return totals.withColumn("shares", smoothed)
 
@@ -113,7 +113,7 @@ def ks_curve(scores: DataFrame, steps: int = KS_STEPS) -> DataFrame:
     which stays near zero for a model that ranks fraud high.
     """
     cell = clamp(grid_ceiling(SCORE, steps), 0, steps + 1).cast("int").alias("grid_index")
-    counts = labelled_scores(scores).groupBy(cell).agg(*class_counts())
+    counts = labelled_scores(scores).groupBy(cell).agg(*class_counts(scores))
     grid = scores.sparkSession.range(steps + 2, numPartitions=1).select(F.col("id").cast("int").alias("grid_index"))
 
     up_to = Window.orderBy("grid_index")

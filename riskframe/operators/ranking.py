@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import big_count, is_finite, ratio
 from riskframe.operators.quantiles import as_fraction
-from riskframe.operators.rows import LABEL, SCORE, labelled_scores
+from riskframe.operators.rows import LABEL, SCORE, count_where, labelled_scores
 from riskframe.operators.slices import SLICE, Slices
 
 STANDARD_THRESHOLDS = (0.3, 0.5, 0.7)
 
 
-def class_counts() -> list[Column]:
-    return [F.count_if(F.col(LABEL) == 1).alias("fraud"), F.count_if(F.col(LABEL) == 0).alias("legit")]
+def class_counts(scores: DataFrame) -> list[Column]:
+    return [count_where(scores, F.col(LABEL) == label).alias(name) for label, name in ((1, "fraud"), (0, "legit"))]
 
 
 def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +29,7 @@ def auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     rows = labelled_scores(scores)
     slices = Slices.draw(rows, by, SCORE)
-    counts = slices.assign(rows.groupBy(*by, SCORE).agg(*class_counts()))
+    counts = slices.assign(rows.groupBy(*by, SCORE).agg(*class_counts(rows)))
     legit_up_to = F.sum("legit").over(slices.window().orderBy(SCORE))
     per_slice = (
         counts.withColumn("half_wins", big_count("fraud") * big_count(2 * legit_up_to - F.col("legit")))
@@ -46,7 +46,8 @@ def curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A point of the ROC and precision-recall curves for every distinct score, flagging from that score up."""
     rows = labelled_scores(scores)
     slices = Slices.draw(rows, by, SCORE)
-    counts = slices.running_totals(slices.assign(rows.groupBy(*by, SCORE).agg(*class_counts())), ["fraud", "legit"])
+    per_score = rows.groupBy(*by, SCORE).agg(*class_counts(rows))
+    counts = slices.running_totals(slices.assign(per_score), ["fraud", "legit"])
     tp, fp = (F.col(f"{name}_total") - F.col(f"{name}_running") + F.col(name) for name in ("fraud", "legit"))
     return counts.select(
         *by,
@@ -106,13 +107,13 @@ def confusion(scores: DataFrame, thresholds: Sequence[float] = STANDARD_THRESHOL
     def cells(threshold: float) -> Column:
         flagged = F.col(SCORE) >= threshold
         kinds = {"tp": flagged & fraud, "fp": flagged & ~fraud, "fn": ~flagged & fraud, "tn": ~flagged & ~fraud}
-        counts = [F.count_if(test).alias(name) for name, test in kinds.items()]
+        counts = [count_where(scores, test).alias(name) for name, test in kinds.items()]
         return F.struct(F.lit(threshold).alias("threshold"), *counts)
 
     totals = labelled_scores(scores).agg(
         F.array(*map(cells, thresholds)).alias("cells"),
-        F.count("*").alias("n_samples"),
-        F.avg(LABEL).alias("fraud_rate"),
+        count_where(scores).alias("n_samples"),
+        ratio(count_where(scores, fraud), count_where(scores)).alias("fraud_rate"),
     )
     return totals.select(F.inline("cells"), "n_samples", "fraud_rate").withColumns(
         {

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import is_finite
 
 LABEL = "is_fraud"
 SCORE = "risk_score"
+# In a table of counted scores, how many rows each row stands for.
+REPEATS = "n_repeats"
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -24,6 +26,12 @@ def labelled_scores(rows: DataFrame) -> DataFrame:
     return labelled(rows).where(is_finite(SCORE))
 
 
+def count_where(scores: DataFrame, condition: Column | bool = True) -> Column:
+    """Aggregate over ``scores``: the number of rows that meet ``condition``, by ``REPEATS`` if they are counted."""
+    met = F.lit(condition)
+    return F.zeroifnull(F.sum(F.when(met, F.col(REPEATS)))) if REPEATS in scores.columns else F.count_if(met)
+
+
 def transactions(log: DataFrame, *columns: str) -> DataFrame:
     """One row per ``txn_id`` with the named columns.
 

@@ -15,14 +15,17 @@ from riskframe.operators import metrics
 from riskframe.operators.alarms import SERVICE_RULES, AlarmRule, Alarms
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.rows import LABEL, tagged_union, transactions
+from riskframe.sources.history import History, touched_stretches
 from riskframe.sources.schemas import TABLES
-from riskframe.sources.sinks import AppendTable, append_new
+from riskframe.sources.sinks import AppendTable
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import materialize, output_folder, pin, records, write_report, write_table
 
 # Milliseconds that each latency percentile may reach.
 LATENCY_TARGETS = {50: 40.0, 95: 150.0, 99: 200.0}
 
+_HOUR_S = 3600
+
 
 def publish_metrics(values: DataFrame, path: str, job: str) -> None:
     """Append ``(metric_name, metric_value, unit)`` rows, stamped with the present time, to a table of metric points."""
@@ -34,7 +37,13 @@ def publish_prediction_metrics(spark: SparkSession, data_dir: str, out_dir: str
     measured = [column for column, _ in metrics.PREDICTION_METRICS.values()]
     log = transactions(read_table(spark, data_dir, "score_log"), "event_time", "channel", "decision", *measured)
     path = f"{output_folder(spark, 'prediction-metrics', out_dir)}/prediction_metrics"
-    return append_new(metrics.prediction_points(log), path, ["txn_id"]).drop("dimensions")
+    points = History(spark, path, metrics.prediction_points(log).schema, "point_time")
+    if points.batches():
+        # Every published transaction has exactly one count point, on its own day.
+        published = points.within(touched_stretches(log, "event_time", _HOUR_S))
+        log = log.join(published.where("metric_name = 'PredictionCount'"), "txn_id", "left_anti")
+    points.append(metrics.prediction_points(log))
+    return points.read().drop("dimensions")
 
 
 def publish_performance_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,10 +14,10 @@ from riskframe.models.wide_features import ColumnRules
 from riskframe.operators import drift, ranking
 from riskframe.operators.drift import RED, YELLOW, Baseline, DriftLimits
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.rows import LABEL, SCORE, labelled_scores, tagged_union
+from riskframe.operators.rows import LABEL, REPEATS, SCORE, labelled_scores, tagged_union
 from riskframe.session import concurrently
 from riskframe.sources.tables import read_table
-from riskframe.sources.workspace import local_table, output_folder, records, write_report
+from riskframe.sources.workspace import local_table, materialize, output_folder, records, write_report
 
 # The table behind each source of scores.
 SOURCES = {"baseline": "baseline_scores", "current": "score_log"}
@@ -32,10 +32,19 @@ _ALL_CLEAR = "The model is stable: keep monitoring."
 
 
 def check_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: DriftLimits = DriftLimits()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: DriftLimits = DriftLimits(),
+    baseline_dir: str | None = None,
 ) -> DataFrame:
-    """Compare production scores with the validation baseline and say whether the model needs retraining."""
-    return compare_and_report(*_sources(spark, data_dir).values(), output_folder(spark, "drift-check", out_dir), limits)
+    """Compare production scores with the validation baseline and say whether the model needs retraining.
+
+    ``baseline_dir`` names another folder with ``baseline_scores``, such as the output of ``tune_saved_model``.
+    """
+    baseline = read_table(spark, baseline_dir or data_dir, "baseline_scores")
+    folder = output_folder(spark, "drift-check", out_dir)
+    return compare_and_report(baseline, read_table(spark, data_dir, "score_log"), folder, limits)
 
 
 def compare_and_report(
@@ -44,16 +53,19 @@ def compare_and_report(
     """Return the drift verdict as one row, and write it with its evidence and advice as a JSON report.
 
     Labels come late in production, so ``current`` may have none; the verdict then rests on the scores alone.
+    Each table is read once, into counts per score and label from which all figures are derived.
     """
     spark = baseline.sparkSession
+    both = tagged_union("source", {"baseline": _scores(baseline), "current": _scores(current)})
+    counted = materialize(both.groupBy("source", SCORE, LABEL).agg(F.count("*").alias(REPEATS)))
+    sources = {name: counted.where(F.col("source") == name).drop("source") for name in SOURCES}
 
     def stability() -> list[dict]:
-        expected = Baseline.of(baseline)
+        expected = Baseline.of(sources["baseline"])
         if not expected.n_rows:
             raise UnusableDataError("the baseline is empty: drift cannot be judged without validation scores")
-        return records(expected.breakdown(current))
+        return records(expected.breakdown(sources["current"]))
 
-    sources = {"baseline": _scores(baseline), "current": _scores(current)}
     bins, metrics = concurrently(spark, stability, lambda: _performance(spark, sources))
 
     figures = {"psi": sum(each["psi_contribution"] for each in bins)}

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.policy import ContextPolicy, Thresholds, consequence
 from riskframe.models.card_scorer import CardModel, load_card_model
 from riskframe.operators import scoring
-from riskframe.operators.rows import LABEL, transactions
+from riskframe.operators.rows import LABEL, transactions, union_all
 from riskframe.session import concurrently
 from riskframe.sources.requests import OK, response_json
-from riskframe.sources.sinks import append_new
+from riskframe.sources.sinks import AppendTable
 from riskframe.sources.store import read_store
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import materialize, output_folder, write_table
@@ -39,16 +41,19 @@ def answer_requests(
     requests: DataFrame, model: CardModel, store: DataFrame, out_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Add each request not yet answered to ``responses`` or ``rejects``, and return the status and scores of all."""
-    modelled = materialize(scoring.apply_model(requests, model).distinct())
-
-    def respond() -> DataFrame:
-        decided = scoring.decide_requests(modelled, store, thresholds)
-        return append_new(decided.select("*", response_json()), f"{out_dir}/responses", ["request_id"])
-
-    def reject() -> DataFrame:
-        return append_new(scoring.rejected_requests(modelled), f"{out_dir}/rejects", ["request_id"])
-
-    responses, rejects = concurrently(requests.sparkSession, respond, reject)
+    spark, paths = requests.sparkSession, [f"{out_dir}/responses", f"{out_dir}/rejects"]
+    modelled = materialize(scoring.apply_model(_unanswered(requests, paths), model).distinct())
+
+    def append(rows: DataFrame, path: str) -> DataFrame:
+        table = AppendTable(spark, path, rows.schema)
+        table.append(rows)
+        return table.read()
+
+    responses, rejects = concurrently(
+        spark,
+        lambda: append(scoring.decide_requests(modelled, store, thresholds).select("*", response_json()), paths[0]),
+        lambda: append(scoring.rejected_requests(modelled), paths[1]),
+    )
     figures = ["model_score", *scoring.ENTITY_RISKS.values(), "entity_risk", "risk_score", "decision"]
     answered = responses.select("request_id", F.lit(OK).alias("status"), *figures)
     return answered.unionByName(rejects.select("request_id", "status"), allowMissingColumns=True)
@@ -83,3 +88,14 @@ def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = ("user_action", "system_action", "monitoring", "timeout_s", "escalation")
     band = Thresholds().band("risk_score").alias("risk_band")
     return log.select("txn_id", *(consequence("decision", name) for name in actions), band)
+
+
+def _unanswered(requests: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The requests that none of the tables holds. Copies share their time, so only answers of that span are read."""
+    identity = requests.select("request_id", "received_at").schema
+    tables = [AppendTable(requests.sparkSession, path, identity) for path in paths]
+    if not any(table.batches() for table in tables):
+        return requests
+    first, last = (requests.agg(bound("received_at")).scalar() for bound in (F.min, F.max))
+    answered = union_all(table.read() for table in tables).where(F.col("received_at").between(first, last))
+    return requests.join(answered, "request_id", "left_anti")

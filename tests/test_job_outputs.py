@@ -34,6 +34,19 @@ def test_a_rerun_adds_no_rows(spark, tiny_dir, tmp_path, job, tables):
     assert stored == stored_again and all(stored)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(scoring.score_request_batch, "score_requests"), (operations.publish_prediction_metrics, "score_log")],
+)
+def test_a_run_on_a_grown_input_adds_just_the_new_rows(spark, tiny_dir, tmp_path, job, table):
+    for name in ("model_weights", "entity_store"):
+        write_rows(tmp_path, name, read_rows(tiny_dir, name))
+    rows = read_rows(tiny_dir, table)
+    for part in (rows[::2], rows[1::2]):
+        result = job(spark, write_rows(tmp_path, table, part), tmp_path / "out")
+    assert_same_rows(result.collect(), job(spark, tiny_dir).collect())
+
+
 def test_every_card_line_is_accounted_for(spark, small_dir, tmp_path):
     accepted = ingest.ingest_card_csv(spark, small_dir, tmp_path).count()
     (report,) = reports(tmp_path, "ingest")

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from riskframe.plans import behaviour, entities, operations, quality, tuning
+from riskframe.plans import behaviour, entities, explanations, operations, profiling, quality, tuning
+from riskframe.sources.tables import read_table
 
 ORDERED_JOBS = [
     behaviour.customer_velocity,
@@ -54,3 +55,28 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, small_dir, plan_of):
 def test_an_entity_store_over_the_budget_is_joined_on_salted_keys(strained_spark, small_dir, plan_of):
     keys = re.findall(r"Left keys \[\d\]: \[entity_key.*", plan_of(entities.entity_coverage(strained_spark, small_dir)))
     assert len(keys) == 3 and all("_salt#" in key for key in keys)
+
+
+@pytest.mark.parametrize("job", [behaviour.behaviour_rule_backtest, explanations.explained_decisions])
+def test_sliced_history_rules_do_not_multiply_each_others_scans(spark, small_dir, plan_of, job):
+    scans = re.findall(r"ReadSchema: (.*event_time.*)", plan_of(job(spark, small_dir)))
+    assert len(scans) <= 6 and sum("ip_proxy" in scan for scan in scans) == 1
+
+
+def test_the_drift_check_reads_each_table_once(spark, small_dir, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    baseline = read_table(spark, small_dir, "baseline_scores")
+    watched = [baseline.mapInArrow(counting, baseline.schema) for _ in range(2)]
+    quality.compare_and_report(*watched, str(tmp_path)).collect()
+    assert rows_read.value == 2 * baseline.count()
+
+
+def test_approximate_quartiles_shuffle_only_sketches_and_run_no_python(spark, tiny_dir, plan_of):
+    plan = plan_of(profiling.wide_quartiles_approx(spark, tiny_dir))
+    assert "partial_percentile_approx" in plan and "Arrow" not in plan
