@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +12,33 @@ from pyspark.sql import functions as F
 from riskframe.errors import UnusableDataError
 from riskframe.functions.policy import Thresholds
 from riskframe.functions.temporal import clock
-from riskframe.functions.text import MISSING_CATEGORY
 from riskframe.models.boosted import CARD_BOOSTING, WIDE_BOOSTING, Boosting
-from riskframe.operators.drift import RED, STATUSES, DriftLimits
-from riskframe.operators.entities import ENTITY
-from riskframe.operators.rows import SCORE
-from riskframe.operators.scoring import with_decision
-from riskframe.operators.thresholds import Search
+from riskframe.models.card_scorer import CardModel, load_card_model
+from riskframe.operators import ranking, sampling
+from riskframe.operators.drift import GREEN, RED, STATUSES, DriftLimits
+from riskframe.operators.rows import LABEL, SCORE, labelled, tagged_union
+from riskframe.operators.scoring import apply_model, with_decision
+from riskframe.operators.thresholds import PAIR, Search
 from riskframe.plans import deep_lane, fast_lane
 from riskframe.plans.entities import load_exports
 from riskframe.plans.operations import publish_metrics
-from riskframe.plans.quality import check_drift
+from riskframe.plans.quality import check_drift, compare_and_report
 from riskframe.plans.scoring import score_request_batch
 from riskframe.plans.tuning import tune_and_report
 from riskframe.session import concurrently
 from riskframe.sources import files
-from riskframe.sources.store import read_store
+from riskframe.sources.store import RISK_TABLE, read_export, read_store
 from riskframe.sources.tables import read_table, read_wide
-from riskframe.sources.workspace import RUN_REPORT, latest_run_folder, local_table, new_run_folder, output_folder
+from riskframe.sources.workspace import (
+    RUN_REPORT,
+    latest_run_folder,
+    local_table,
+    materialize,
+    new_run_folder,
+    output_folder,
+    records,
+    write_table,
+)
 
 MODES = ("all", "threshold-only", "drift-only")
 DEPLOYMENT = "deployment"
@@ -44,6 +53,7 @@ def run_optimization(
     mode: str = "all",
     search: Search = Search(),
     limits: DriftLimits = DriftLimits(),
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Tune thresholds, check drift or both; write their reports and publish their headline figures as metrics.
 
@@ -51,7 +61,7 @@ def run_optimization(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
-    validation = read_table(spark, data_dir, "baseline_scores")
+    validation = read_table(spark, baseline_dir or data_dir, "baseline_scores")
     if validation.isEmpty():
         raise UnusableDataError("baseline_scores is empty: there is no validation data to optimise on")
     folder = output_folder(spark, "optimization", out_dir)
@@ -65,7 +75,7 @@ def run_optimization(
         }
 
     def check() -> dict:
-        found = check_drift(spark, data_dir, folder, limits).first()
+        found = check_drift(spark, data_dir, folder, limits, baseline_dir).first()
         level = float(STATUSES.index(found.overall_status))
         return {"PSI": found.psi, "CurrentAUC": found.current_auc, "CurrentKS": found.current_ks, "DriftStatus": level}
 
@@ -79,13 +89,55 @@ def run_optimization(
     return metrics
 
 
+def tune_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    search: Search = Search(),
+    limits: DriftLimits = DriftLimits(),
+) -> DataFrame:
+    """Tune a saved card model's thresholds on the labelled transactions, and check its scores of requests for drift.
+
+    ``model_dir`` holds a model, or training runs of which the newest is taken; by default it is ``data_dir``. The
+    validation scores are written as ``baseline_scores``, so ``out_dir`` can be the ``baseline_dir`` of other jobs.
+    """
+    model, folder = load_card_model(spark, model_dir or data_dir), output_folder(spark, "model-tuning", out_dir)
+    valid = apply_model(read_table(spark, data_dir, "score_requests"), model).where("error_type IS NULL")
+    validation, traffic = concurrently(
+        spark,
+        lambda: _write_baseline(model, labelled(read_table(spark, data_dir, "card_txns")), folder),
+        lambda: materialize(valid.select("request_id", F.col("model_score").alias(SCORE)).distinct()),
+    )
+    best, drift, n_validation, n_traffic = concurrently(
+        spark,
+        lambda: tune_and_report(validation, folder, search),
+        lambda: compare_and_report(validation, traffic, folder, limits).first(),
+        validation.count,
+        traffic.count,
+    )
+    return best.select(
+        F.lit(n_validation).cast("long").alias("n_validation"),
+        F.lit(n_traffic).cast("long").alias("n_traffic"),
+        *PAIR,
+        "total_cost",
+        "fraud_catch_rate",
+        *(F.lit(drift[name]).alias(name) for name in ("psi", "psi_status")),
+    )
+
+
 @dataclass(frozen=True)
 class Deployment:
-    """What requests are scored with. Without folders, the model and the store are those among the input tables."""
+    """What requests are scored with. Without folders, the model, store and baseline are those among the input tables.
+
+    ``log_end`` is the last ``logged_at`` from before the deployment. Only later traffic says anything about it.
+    """
 
     thresholds: Thresholds = Thresholds()
     model_dir: str | None = None
     store_dir: str | None = None
+    baseline_dir: str | None = None
+    log_end: str | None = None
 
     @classmethod
     def latest(cls, spark: SparkSession, runs_dir: str | None) -> Deployment:
@@ -96,6 +148,17 @@ class Deployment:
         deployed = files.read_json(spark, f"{run}/{RUN_REPORT}")[DEPLOYMENT]
         return cls(**deployed | {"thresholds": Thresholds(**deployed["thresholds"])})
 
+    def drift_status(self, spark: SparkSession, data_dir: str, folder: str, limits: DriftLimits) -> str:
+        """Judge the model scores that were logged since the deployment against its own. Without any, all is green."""
+        if self.baseline_dir is None:
+            return check_drift(spark, data_dir, folder, limits).first().overall_status
+        is_new = F.col("logged_at") > clock(datetime.fromisoformat(self.log_end))
+        traffic = read_table(spark, data_dir, "score_log").where(is_new).withColumn(SCORE, F.col("model_score"))
+        if traffic.isEmpty():
+            return GREEN
+        baseline = read_table(spark, self.baseline_dir, "baseline_scores")
+        return compare_and_report(baseline, traffic, folder, limits).first().overall_status
+
 
 def retrain_and_redeploy(
     spark: SparkSession,
@@ -105,49 +168,63 @@ def retrain_and_redeploy(
     card_boosting: Boosting = CARD_BOOSTING,
     wide_boosting: Boosting = WIDE_BOOSTING,
     force: bool = False,
+    max_auc_loss: float = 0.02,
 ) -> DataFrame:
     """Check drift and, if it is critical, renew both models, the entity store and the thresholds; then score requests.
 
-    Otherwise the requests are scored with what is already deployed. The result is that of ``score_request_batch``,
-    with the drift status and the thresholds used. Each run has a new folder in ``out_dir``, and its report, written
-    last, names the deployment, so a run that stops halfway deploys nothing.
+    A new card model is not deployed if its AUC on held-out rows is over ``max_auc_loss`` below the current one's.
+    The result is that of ``score_request_batch``, with the drift status and the thresholds used. Each run has a new
+    folder in ``out_dir``, and its report, written last, names the deployment, so a run that stops deploys nothing.
     """
     deployment, folder = Deployment.latest(spark, out_dir), new_run_folder(spark, DEPLOYMENT, out_dir)
-    status = check_drift(spark, data_dir, folder, limits).first().overall_status
-    retrained = force or status == RED
-    if retrained:
+    status = deployment.drift_status(spark, data_dir, folder, limits)
+    outcome, evidence = {"drift_status": status, "retrained": force or status == RED}, {}
+    if outcome["retrained"]:
+        cards = read_table(spark, data_dir, "card_txns")
         card_run, wide_run, store_dir = (f"{folder}/{part}" for part in (fast_lane.JOB, deep_lane.JOB, "entity-store"))
-        _, risk = concurrently(
+        training, _, split = concurrently(
             spark,
-            lambda: fast_lane.train_card_models(read_table(spark, data_dir, "card_txns"), card_run, card_boosting),
+            lambda: records(fast_lane.train_card_models(cards, card_run, card_boosting)),
             lambda: deep_lane.train_wide_models(read_wide(spark, data_dir), wide_run, wide_boosting),
+            lambda: sampling.stratified_split(cards, fast_lane.ID),
         )
-        load_exports(_as_export(risk), store_dir, read_store(spark, data_dir, deployment.store_dir))
-        deployment = Deployment(_retune(spark, card_run, folder), card_run, store_dir)
+        current_store = read_store(spark, data_dir, deployment.store_dir)
+        load_exports(read_export(spark, f"{wide_run}/{RISK_TABLE}"), store_dir, current_store)
+
+        aucs = _held_out_aucs(split, current=deployment.model_dir or data_dir, new=card_run)
+        accepted = aucs["new"] is None or aucs["new"] >= aucs["current"] - max_auc_loss
+        deployment = replace(deployment, model_dir=card_run if accepted else deployment.model_dir, store_dir=store_dir)
+        deployment = _recalibrated(deployment, split.where("split = 'val'"), data_dir, folder)
+        evidence = {"training": training, "held_out_auc": aucs, "new_model_accepted": accepted}
 
-    answers = score_request_batch(spark, data_dir, folder, **vars(deployment))
-    outcome = {"drift_status": status, "retrained": retrained}
-    files.write_json(spark, f"{folder}/{RUN_REPORT}", outcome | {DEPLOYMENT: asdict(deployment)})
+    answers = score_request_batch(
+        spark, data_dir, folder, deployment.thresholds, deployment.model_dir, deployment.store_dir
+    )
+    files.write_json(spark, f"{folder}/{RUN_REPORT}", outcome | evidence | {DEPLOYMENT: asdict(deployment)})
     context = outcome | asdict(deployment.thresholds)
     return answers.withColumns({name: F.lit(value) for name, value in context.items()})
 
 
-def _as_export(risk: DataFrame) -> DataFrame:
-    """Trained entity risk as store updates. The stand-in entity for missing ids is left out: no request means it."""
-    return risk.where(F.col("entity_id") != MISSING_CATEGORY).select(
-        F.xxhash64(*ENTITY).alias("update_id"),
-        clock(datetime.now(UTC).replace(tzinfo=None)).alias("exported_at"),
-        *ENTITY,
-        "risk_score",
-        "fraud_rate",
-        F.col("avg_anomaly_score").alias("anomaly_score"),
-        "transaction_count",
-    )
+def _model_scores(model: CardModel, cards: DataFrame) -> DataFrame:
+    return model.score(cards).select("row_id", F.col("model_score").alias(SCORE), LABEL)
+
+
+def _write_baseline(model: CardModel, validation: DataFrame, folder: str) -> DataFrame:
+    return write_table(_model_scores(model, validation), f"{folder}/baseline_scores.parquet")
+
+
+def _held_out_aucs(split: DataFrame, **model_dirs: str) -> dict[str, float | None]:
+    """Each model's AUC on the same rows, which the new model was not fitted on; None if they lack a class."""
+    spark, held_out = split.sparkSession, split.where("split != 'train'")
+    scores = {name: _model_scores(load_card_model(spark, path), held_out) for name, path in model_dirs.items()}
+    return dict.fromkeys(model_dirs) | dict(ranking.auc(tagged_union("model", scores), ["model"]).collect())
 
 
-def _retune(spark: SparkSession, card_run: str, folder: str) -> Thresholds:
-    """Tune on the new model's validation split, on the scale that decisions use: blended, with no known entity."""
-    validation = spark.read.parquet(f"{card_run}/scores").where("model = 'logistic' AND split = 'val'")
-    blended = with_decision(validation.withColumns({"model_score": F.col(SCORE), "entity_risk": F.lit(0.0)}))
-    best = tune_and_report(blended, folder).first()
-    return Thresholds(best.pass_threshold, best.block_threshold)
+def _recalibrated(deployment: Deployment, validation: DataFrame, data_dir: str, folder: str) -> Deployment:
+    """Give a deployment its own baseline, and thresholds on the scale that decisions use: blended, with no entity."""
+    spark = validation.sparkSession
+    baseline = _write_baseline(load_card_model(spark, deployment.model_dir or data_dir), validation, folder)
+    blended = with_decision(baseline.withColumns({"model_score": F.col(SCORE), "entity_risk": F.lit(0.0)}))
+    thresholds = Thresholds(*tune_and_report(blended, folder).select(*PAIR).first())
+    log_end = read_table(spark, data_dir, "score_log").agg(F.max("logged_at")).first()[0] or datetime.min
+    return replace(deployment, thresholds=thresholds, baseline_dir=folder, log_end=log_end.isoformat())

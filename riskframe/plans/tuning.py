@@ -29,10 +29,17 @@ PROPOSED_THRESHOLDS = Thresholds(0.1, 0.9)
 
 
 def optimize_thresholds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, costs: Costs = Costs()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    costs: Costs = Costs(),
+    baseline_dir: str | None = None,
 ) -> DataFrame:
-    """Find the cheapest thresholds on the validation scores, under a catch-rate floor that they can reach."""
-    scores = read_table(spark, data_dir, "baseline_scores")
+    """Find the cheapest thresholds on the validation scores, under a catch-rate floor that they can reach.
+
+    ``baseline_dir`` names another folder with ``baseline_scores``, such as the output of ``tune_saved_model``.
+    """
+    scores = read_table(spark, baseline_dir or data_dir, "baseline_scores")
     return tune_and_report(scores, output_folder(spark, "threshold-tuning", out_dir), Search(costs))
 
 

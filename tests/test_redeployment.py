@@ -1,20 +1,26 @@
 """Retraining happens only on critical drift, and what it deploys stays deployed."""
 
+import json
 import shutil
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pandas as pd
 
 from riskframe.functions.policy import Thresholds
 from riskframe.models.boosted import CARD_BOOSTING, WIDE_BOOSTING
+from riskframe.models.linear import LinearModel
+from riskframe.operators.drift import DriftLimits
+from riskframe.plans import deep_lane, fast_lane
+from riskframe.plans.entities import entity_fraud_rates
 from riskframe.plans.lifecycle import DEPLOYMENT, Deployment, retrain_and_redeploy
 from riskframe.plans.scoring import score_request_batch
 from riskframe.sources.schemas import TABLES
 from riskframe.sources.store import read_store
 from riskframe.sources.workspace import latest_run_folder
 from tests.compare import assert_same_rows, reports
-from tests.tables import read_rows, write_rows
+from tests.tables import START, read_rows, write_rows
 
 # These tests are about the job's steps and not about the models' accuracy.
 SHORT_MODELS = {
@@ -28,7 +34,8 @@ def with_production_scores(source_dir, target: Path, **changes) -> str:
     target.mkdir()
     for name in set(TABLES) - {"score_log"}:
         shutil.copyfile(f"{source_dir}/{name}.parquet", target / f"{name}.parquet")
-    return write_rows(target, "score_log", [row | changes for row in read_rows(source_dir, "baseline_scores")])
+    rows = [row | {"logged_at": START} | changes for row in read_rows(source_dir, "baseline_scores")]
+    return write_rows(target, "score_log", rows)
 
 
 def test_without_critical_drift_nothing_is_retrained(spark, tiny_dir, tmp_path):
@@ -40,7 +47,7 @@ def test_without_critical_drift_nothing_is_retrained(spark, tiny_dir, tmp_path):
 
 def test_critical_drift_renews_models_store_and_thresholds_for_good(spark, tiny_dir, tmp_path):
     drifted, runs = with_production_scores(tiny_dir, tmp_path / "drifted", risk_score=0.85), str(tmp_path / "runs")
-    answers = retrain_and_redeploy(spark, drifted, runs, **SHORT_MODELS)
+    answers = retrain_and_redeploy(spark, drifted, runs, max_auc_loss=1.0, **SHORT_MODELS)
     assert answers.select("drift_status", "retrained").distinct().collect() == [("red", True)]
 
     deployment = Deployment.latest(spark, runs)
@@ -56,7 +63,29 @@ def test_critical_drift_renews_models_store_and_thresholds_for_good(spark, tiny_
     passed, border = scored.decision == "pass", round(deployment.thresholds.pass_below, 4)
     assert scored.risk_score[passed].max() <= border <= scored.risk_score[~passed].min()
 
-    later = retrain_and_redeploy(spark, with_production_scores(tiny_dir, tmp_path / "calm"), runs)
+    later = retrain_and_redeploy(spark, drifted, runs)
     outcome = ("drift_status", "retrained")
     assert later.select(*outcome).distinct().collect() == [("green", False)]
     assert_same_rows(later.drop(*outcome).collect(), answers.drop(*outcome).collect())
+
+    def status_after(rows: list[dict]) -> str:
+        write_rows(drifted, "score_log", [row | {"logged_at": START + timedelta(days=1)} for row in rows])
+        return deployment.drift_status(spark, drifted, str(tmp_path / "checks"), DriftLimits())
+
+    baseline = read_rows(deployment.baseline_dir, "baseline_scores")
+    like_its_own = [row | {"model_score": row["risk_score"]} for row in baseline]
+    assert (status_after(like_its_own), status_after([{"model_score": 0.99}] * 100)) == ("green", "red")
+
+
+def test_a_worse_model_is_reported_and_not_deployed(spark, small_dir, tmp_path, monkeypatch):
+    def train_backwards(cards, run_folder, _):
+        deployed = LinearModel.load(spark, small_dir)
+        LinearModel(tuple(replace(term, weight=-term.weight) for term in deployed.terms), 0.0).save(spark, run_folder)
+        return cards.limit(0)
+
+    monkeypatch.setattr(fast_lane, "train_card_models", train_backwards)
+    monkeypatch.setattr(deep_lane, "train_wide_models", lambda _, run, __: entity_fraud_rates(spark, small_dir, run))
+    retrain_and_redeploy(spark, small_dir, str(tmp_path), force=True)
+    report = json.loads(Path(latest_run_folder(spark, DEPLOYMENT, str(tmp_path)), "results.json").read_text())
+    assert report["held_out_auc"]["new"] < 0.5 < report["held_out_auc"]["current"] and not report["new_model_accepted"]
+    assert report[DEPLOYMENT]["model_dir"] is None and report[DEPLOYMENT]["store_dir"]
