@@ -25,7 +25,7 @@ from riskframe.sources.workspace import materialize
 COHORT_PAGES = 32
 
 _CONSTANT_SHARE = 0.8
-_MIN_PAGES_FOR_CONSTANT_PARAGRAPH = 8
+_MIN_PAGES_FOR_CONSTANT_PROSE = 8
 _REGION_SHARE = 0.6
 _MAX_LINK_SHARE = 0.8
 _SIBLINGS_AT_ONCE = 32
@@ -85,6 +85,7 @@ class Slot:
     tag: str
     names: frozenset[str]
     children: list[Slot] = field(default_factory=list)
+    in_prose: bool = False
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     characters: int = 0
@@ -94,9 +95,8 @@ class Slot:
         return self.texts[text] >= max(2, _CONSTANT_SHARE * self.pages)
 
     def is_constant(self, text: str) -> bool:
-        """Among running paragraphs a few articles may share one by chance, so there it takes more of them."""
-        is_single = len(self.texts) <= self.pages
-        return self.recurs(text) and (is_single or self.texts[text] >= _MIN_PAGES_FOR_CONSTANT_PARAGRAPH)
+        """A few articles may share a plain heading or paragraph by chance, so there it takes more of them."""
+        return self.recurs(text) and (not self.in_prose or self.texts[text] >= _MIN_PAGES_FOR_CONSTANT_PROSE)
 
     def weight(self) -> float:
         """The mean number of characters per page that vary and are not in links."""
@@ -132,9 +132,9 @@ class Wrapper:
         self._slots[node] = slot
         partners = {run: (slot.children[child], below) for child, run, below in matching}
         added: dict[Slot | None, list[Slot]] = {}
-        last = None
+        last, in_prose = None, node.tag in FLOW and not node.names
         for number, (first, *others) in enumerate(_runs(node)):
-            child, below = partners.get(number) or (Slot(first.tag, first.names), [])
+            child, below = partners.get(number) or (Slot(first.tag, first.names, in_prose=in_prose), [])
             if number in partners:
                 last = child
             else:
@@ -195,7 +195,7 @@ class Wrapper:
             if node is region:
                 break
             if node.tag == "h1":
-                headline = [block for block in node.blocks() if not self._is_constant(block)] or headline
+                headline = [block for block in node.blocks() if not self._slots[block].recurs(block.text)] or headline
         return headline
 
     def _weight(self, node: Node) -> float:

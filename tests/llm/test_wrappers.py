@@ -74,6 +74,11 @@ def test_copies_near_copies_and_a_popular_paragraph_stay_content():
     assert sum(text.endswith("So it goes.") for text in main_texts(quoting)) == 10
 
 
+def test_a_headline_that_a_few_articles_share_stays():
+    pages = [f"<article><h1>Live updates</h1><p>{prose(random.Random(seed), 30)}" for seed in range(3)]
+    assert all(text.startswith("Live updates\n\n") for text in main_texts(pages))
+
+
 def test_blocks_references_and_white_space():
     page = "<title>T</title><article><h1>A &amp; B</h1><p><b>one<br>t<i>w</i>o\n &#x1F600;&nbsp;&lt;p&gt;<p> </p>x<hr>y"
     page += "<p hidden>z</p><!-- <p>no --><ul><li>a<li>b"
