@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, links_per_contraction: int = LINKS_PE
             held.append(batch)
             if sum(map(len, held)) >= links_per_contraction:
                 yield _stars(pa.Table.from_batches(held))
-                held = []
+                # The last link stays, in case the next ones belong to the same node.
+                held = [batch[-1:]]
         if held:
             yield _stars(pa.Table.from_batches(held))
 
@@ -37,9 +38,9 @@ def connected_components(links: DataFrame, links_per_contraction: int = LINKS_PE
         stars = materialize(links.mapInArrow(contract, "node long, root long"))
         unsettled = materialize(_unsettled(stars))
         if unsettled.isEmpty():
-            return stars
+            return materialize(stars.distinct())
         jumped = attach(stars, unsettled, "root", "node").select("node", F.coalesce("higher", "root").alias("root"))
-        links = jumped.repartition("node")
+        links = jumped.repartition("node").sortWithinPartitions("node")
 
 
 def _unsettled(stars: DataFrame) -> DataFrame:

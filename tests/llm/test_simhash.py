@@ -79,6 +79,18 @@ def test_long_chains_and_large_stars_are_resolved_across_tasks(spark):
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_a_node_that_two_tasks_resolve_alike_is_listed_once(spark):
+    parts = [local_table(spark, links, "one long, other long").coalesce(1) for links in ([(3, 1)], [(3, 2), (2, 1)])]
+    with session_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        assert sorted(connected_components(parts[0].union(parts[1])).collect()) == [(2, 1), (3, 1)]
+
+
+def test_a_nodes_links_meet_even_if_each_fills_a_contraction(spark):
+    links = local_table(spark, [(9, 1), (9, 2), (9, 3)], "one long, other long")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert sorted(connected_components(links, 1).collect()) == [(2, 1), (3, 1), (9, 1)]
+
+
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
 def test_exactly_one_row_of_each_group_stays(request, session):
     rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (None, "a b c"), (None, "alone"), (8, None), (9, ""), (5, "own")]
