@@ -39,7 +39,7 @@ RULES = (
 
 _BLOCK = re.compile(r"-----BEGIN [A-Z ]{1,40}-----\s{1,8}((?:[A-Za-z0-9+/]{16,}+\s+)*[A-Za-z0-9+/]+=*)")
 _VALUE = re.compile(r"""[:=] {0,8}["']?([^\s"'&,:;=@]{6,}=*)""")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}=*")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.-]{16,}=*")
 _PLAIN = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)\.*")
 _CALIBRATION_SHARE = 4
 # The 95% quantile of the normal distribution.
