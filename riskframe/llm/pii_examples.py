@@ -69,16 +69,15 @@ ID_FORMS = ("###-##-####", "???######", "?########")
 KINDS = {"given": "person", "family": "person", "street": "address", "phone": "phone", "id": "id", "iban": "id"}
 
 _SHOUTED_SHARE = 0.04
-_MAX_USES = 8
 
 
 def labelled_examples(passages: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     """Texts with their spans: ``passages`` of the corpus into which made-up personal data and decoys are put.
 
-    A passage is used a few times at most, or a small corpus would teach that its own personal data are ordinary.
+    No passage is used twice, or a small corpus would teach that its own personal data are ordinary.
     """
     draw = random.Random(seed)
-    for passage in islice(chain(*[passages] * _MAX_USES, repeat("")), count):
+    for passage in islice(chain(passages, repeat("")), count):
         values = _values(draw)
         words = (passage.upper() if draw.random() < _SHOUTED_SHARE else passage).split(" ")
         sentences = [draw.choice(LEAD_INS) + each for each in draw.sample(INTRODUCTIONS, draw.choice((0, 1, 2, 2)))]
