@@ -138,17 +138,14 @@ def _ngrams(texts: Sequence[str], orders: Sequence[int]) -> Iterator[tuple[np.nd
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Counts per chunk. Spark adds them up within the task, in memory that it can spill."""
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            partials = [
-                pa.table(np.unique(ngrams.view(np.int64), return_counts=True), names=["ngram", "n"])
-                for part in chunks(texts)
-                for ngrams, _ in _ngrams(texts[part].to_pylist(), orders)
-            ]
-            counts = pa.concat_tables(partials).group_by("ngram", use_threads=False).aggregate([("n", "sum")])
-            rows = {"lang": pa.repeat(lang, len(counts)), "ngram": counts["ngram"], "n": counts["n_sum"]}
-            yield from pa.table(rows).to_batches()
+            for part in chunks(texts):
+                for ngrams, _ in _ngrams(texts[part].to_pylist(), orders):
+                    distinct, counts = np.unique(ngrams.view(np.int64), return_counts=True)
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "ngram": distinct, "n": counts})
 
 
 def _popcounts(masks: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
