@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,13 +31,18 @@ def partitions_for(rows: DataFrame, n_items: int, items_per_partition: int) -> i
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> list[Row]:
-    """At most ``max_rows`` rows to fit a model on. Their choice and order depend on their content alone."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).collect()
+    """At most ``max_rows`` rows to fit a model on. Their choice and order depend on their content alone.
+
+    A filter first leaves just a few more than that. Otherwise every task would send its own ``max_rows`` best rows.
+    """
+    draw = F.xxhash64(*rows.columns)
+    share = (max_rows + 6 * math.sqrt(max_rows) + 20) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows).collect()
 
 
 def sample_passages(docs: DataFrame, max_passages: int, length: int, id_col: str, text_col: str) -> list[str]:
     """Passages of up to ``length`` characters from random places in random documents, as settings for examples."""
     texts = docs.select(F.xxhash64(id_col, text_col).alias("draw"), text_of(text_col).alias("text"))
     start = F.pmod("draw", F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
-    passages = texts.where("text != ''").select("draw", F.substring("text", start, length).alias("text"))
+    passages = texts.select("draw", F.substring("text", start, length).alias("text"))
     return [row.text for row in bounded_sample(passages, max_passages)]
