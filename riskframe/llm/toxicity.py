@@ -4,6 +4,8 @@ Words are cut into short pieces, so that inflections and compounds share their c
 counts of its own in each model only if the classes clearly differ in using it. The counts of all other expressions are
 handed down (Siivola, Hirsimäki and Virpioja, 2007), in the end to one backoff distribution that both models share.
 So a rare word does not count as evidence for whichever class happened to contain it.
+
+The model is a set of stored tables that grow with the labelled text. Tasks hold one block of them at a time.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import clamp
+from riskframe.functions.numeric import clamp, sigmoid
 from riskframe.llm.arrays import FlatText, find
 from riskframe.llm.batches import annotate, chunks, text_of
 from riskframe.llm.frames import attach
 from riskframe.llm.training import Calibration
-from riskframe.sources.workspace import cached, materialize, pin
+from riskframe.operators.rows import union_all
+from riskframe.sources.workspace import cached, materialize
 
 _CLASSES = ("ordinary", "toxic")
 _SHARED_CELLS = 1 << 20
@@ -33,14 +36,18 @@ _PIECE_MASK = 2**32 - 1
 @dataclass(frozen=True)
 class ToxicitySettings:
     """An expression is distinctive if one class uses it ``min_ratio`` times as often as the other, with a G statistic
-    of ``min_evidence`` (p = 0.001). The model holds the ``max_expressions`` clearest pieces and as many pairs; the
-    rest are scored through the shared counts."""
+    of ``min_evidence`` (p = 0.001). The model keeps them all. Tasks hold about ``block_entries`` of its entries at a
+    time; a larger model takes one pass over the documents for each block and gives the same scores."""
 
     piece_length: int = 5
     discount: float = 0.75
     min_ratio: float = 3.0
     min_evidence: float = 10.83
-    max_expressions: int = 500_000
+    block_entries: int = 2_000_000
+
+    def __post_init__(self) -> None:
+        if not (0 < self.discount < 1 and self.block_entries > 0):
+            raise ValueError("discount must be in (0, 1) and block_entries positive")
 
 
 @dataclass(frozen=True)
@@ -60,29 +67,45 @@ class Lookup:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``P(piece | previous) = pairs[previous, piece] + backoff[previous] * (pieces[piece] + rest * shared[piece])``,
-    where ``rest`` is the mass that the class's distinctive pieces leave."""
+class ModelBlock:
+    """The entries of every ``n_blocks``-th piece, which is the whole model if there is just one block."""
 
+    number: int
+    n_blocks: int
     pairs: Lookup
     backoff: Lookup
     pieces: Lookup
     shared: np.ndarray
+    rest: np.ndarray
+
+    def factors(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """One row per piece and a column per class. Their product over all blocks is the piece's probability."""
+        alone = self.pieces[pieces] + self.shared.take(pieces % len(self.shared))[:, None] * self.rest
+        is_held = (pieces % self.n_blocks == self.number)[:, None]
+        return self.backoff[previous] * np.where(is_held, self.pairs[previous << 32 | pieces] + alone, 1.0)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``P(piece | previous) = backoff[previous] * (pairs[previous, piece] + pieces[piece] + rest * shared[piece])``,
+    where ``rest`` is the mass that the class's distinctive pieces leave. The tables hold ``(key, ordinary, toxic)``."""
+
+    pairs: DataFrame
+    backoff: DataFrame
+    pieces: DataFrame
+    shared: np.ndarray
+    rest: np.ndarray
+    n_blocks: int
     piece_length: int
     calibration: Calibration = Calibration()
 
-    def probabilities(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """One row per piece: its probability under the ordinary and under the toxic model."""
-        rest = 1 - self.pieces.values.sum(axis=0)
-        alone = self.pieces[pieces] + self.shared.take(pieces % len(self.shared))[:, None] * rest
-        return self.pairs[previous << 32 | pieces] + self.backoff[previous] * alone
+    def block(self, number: int) -> ModelBlock:
+        def entries(table: DataFrame, default: float) -> Lookup:
+            last_piece = F.col(table.columns[0]).bitwiseAND(_PIECE_MASK)
+            return Lookup.of(table.where(last_piece % self.n_blocks == number), default)
 
-    def log_likelihoods(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Each text's mean log-probability per piece under the ordinary and under the toxic model; 0 without words."""
-        pieces, owners = _pieces(texts, self.piece_length)
-        logs = np.log(self.probabilities(_preceding(pieces, owners), pieces))
-        lengths = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
-        return [np.bincount(owners, column, len(texts)) / lengths for column in logs.T]
+        lookups = entries(self.pairs, 0.0), entries(self.backoff, 1.0), entries(self.pieces, 0.0)
+        return ModelBlock(number, self.n_blocks, *lookups, self.shared, self.rest)
 
 
 def fit_toxicity_model(
@@ -118,13 +141,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     A null text or one without words is no evidence either way: both likelihoods are 0. Rows and other columns pass
     through, except columns with those three names, which are replaced.
     """
+    rows = docs.select(F.struct("*").alias("row"), *(F.lit(0.0).alias(name) for name in _CLASSES))
+    for number in range(model.n_blocks):
+        earlier = materialize(rows) if number else rows
+        rows = _add_log_factors(earlier, f"row.`{text_col}`", model.block(number), model.piece_length)
+
+    log_odds = F.expr("toxic - ordinary") * float(model.calibration.slope) + float(model.calibration.intercept)
+    scored = F.col("row")
+    for name in _CLASSES:
+        scored = scored.withField(f"{name}_log_likelihood", F.col(name))
+    return rows.select(scored.withField("toxicity", sigmoid(log_odds)).alias("row")).select("row.*")
+
 
-    def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        ordinary, toxic = model.log_likelihoods(texts.to_pylist())
-        return ordinary, toxic, model.calibration(toxic - ordinary)
+def _add_log_factors(rows: DataFrame, text_col: str, block: ModelBlock, piece_length: int) -> DataFrame:
+    """Add one block's part of each text's mean log-probability to the running sums of both classes."""
 
-    schema = "ordinary_log_likelihood double, toxic_log_likelihood double, toxicity double"
-    return annotate(docs, text_of(text_col), score, schema)
+    def mean_logs(texts: pa.Array) -> list[np.ndarray]:
+        pieces, owners = _pieces(texts.to_pylist(), piece_length)
+        logs = np.log(block.factors(_preceding(pieces, owners), pieces))
+        lengths = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+        return [np.bincount(owners, column, len(texts)) / lengths for column in logs.T]
+
+    parts = annotate(rows, text_of(text_col), mean_logs, "ordinary_part double, toxic_part double")
+    return parts.selectExpr("row", *(f"{name} + {name}_part AS {name}" for name in _CLASSES))
 
 
 def _pieces(texts: Sequence[str], piece_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,48 +217,66 @@ def _merged(pairs: np.ndarray, counts: np.ndarray, sketches: np.ndarray) -> tupl
 
 
 def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _CLASSES]
-    previous, piece = F.shiftrightunsigned("pair", 32).alias("previous"), F.col("pair").bitwiseAND(_PIECE_MASK)
-    discounted = {name: F.greatest(F.col(name) - settings.discount, F.lit(0.0)) for name in _CLASSES}
-
-    own_pairs = _distinctive(pairs, pairs.agg(*sums).first(), settings).withColumn("previous", previous)
-    contexts = pairs.select(previous, *_CLASSES).join(F.broadcast(own_pairs), "previous", "left_semi")
-    contexts = contexts.groupBy("previous").agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
-    shares = {name: discounted[name] / F.greatest(f"all_{name}", F.lit(1)) for name in _CLASSES}
-    pair_shares = pin(own_pairs.join(contexts, "previous").withColumns(shares))
-    backoff = pair_shares.groupBy("previous").agg(*((1 - F.sum(name)).alias(name) for name in _CLASSES))
-
-    with cached(_handed_down(pairs, own_pairs, "pair").groupBy(piece.alias("piece")).agg(*sums)) as pieces:
-        totals = pieces.agg(*sums).first()
+    own_pairs = _distinctive(pairs, pairs.agg(*_sums()).first(), settings)
+    pair_weights, backoff = _pair_level(pairs, own_pairs, settings.discount)
+
+    piece = F.col("pair").bitwiseAND(_PIECE_MASK).alias("piece")
+    with cached(_handed_down(pairs, own_pairs, "pair").groupBy(piece).agg(*_sums())) as pieces:
+        totals = pieces.agg(*_sums()).first()
         own_pieces = _distinctive(pieces, totals, settings)
-        pooled = _handed_down(pieces, own_pieces, "piece").groupBy(F.col("piece") % _SHARED_CELLS)
-        cells, counts = (column.to_numpy() for column in pooled.agg(F.expr("sum(ordinary + toxic)")).toArrow().columns)
-    piece_shares = own_pieces.withColumns({name: discounted[name] / max(totals[name], 1) for name in _CLASSES})
-
-    # What the discounts take from the shared counts is spread evenly, for pieces that were never seen.
-    shared = np.full(_SHARED_CELLS, settings.discount * max(len(cells), 1) / _SHARED_CELLS)
-    shared[cells] += counts - settings.discount
-    return ToxicityModel(
-        Lookup.of(pair_shares.select("pair", *_CLASSES), 0.0),
-        Lookup.of(backoff, 1.0),
-        Lookup.of(piece_shares, 0.0),
-        (shared / shared.sum()).astype(np.float32),
-        settings.piece_length,
-    )
+        shared = _shared_distribution(_handed_down(pieces, own_pieces, "piece"), settings.discount)
+    kept = own_pieces.withColumns(_discounted(settings.discount))
+    piece_shares = kept.withColumns({name: F.col(name) / max(totals[name], 1) for name in _CLASSES})
+    rest = 1 - np.array(kept.agg(*_sums()).first()) / np.maximum(totals, 1)
+
+    tables = pair_weights, backoff, piece_shares
+    n_blocks = max(-(-union_all([table.select("toxic") for table in tables]).count() // settings.block_entries), 1)
+    return ToxicityModel(*tables, shared, rest, n_blocks, settings.piece_length)
+
+
+def _sums(prefix: str = "") -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(prefix + name) for name in _CLASSES]
+
+
+def _discounted(discount: float) -> dict[str, Column]:
+    return {name: F.greatest(F.col(name) - discount, F.lit(0.0)) for name in _CLASSES}
+
+
+def _pair_level(pairs: DataFrame, own_pairs: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
+    """Each distinctive pair's count relative to what its context hands down, and that share of each such context."""
+    previous = F.shiftrightunsigned("pair", 32)
+    kept = own_pairs.withColumns({"previous": previous, **_discounted(discount)})
+    kept_by_context = materialize(kept.groupBy("previous").agg(*_sums("kept_")))
+    followers = attach(pairs.withColumn("previous", previous), kept_by_context, "previous", "pair")
+    sizes = [F.greatest(F.sum(name), F.lit(1)).alias(f"all_{name}") for name in _CLASSES]
+    contexts = materialize(followers.where("kept_toxic IS NOT NULL").groupBy(*kept_by_context.columns).agg(*sizes))
+
+    relative = [f"{name} / (all_{name} - kept_{name}) AS {name}" for name in _CLASSES]
+    weights = materialize(attach(kept, contexts, "previous", "pair").selectExpr("pair", *relative))
+    return weights, contexts.selectExpr("previous", *(f"1 - kept_{name} / all_{name} AS {name}" for name in _CLASSES))
+
+
+def _shared_distribution(pieces: DataFrame, discount: float) -> np.ndarray:
+    """Pool both classes by hash cell. What the discounts take is spread evenly, for pieces that were never seen."""
+    pooled = pieces.groupBy(F.col("piece") % _SHARED_CELLS).agg(F.expr("sum(ordinary + toxic)"))
+    cells, counts = (column.to_numpy() for column in pooled.toArrow().columns)
+    shared = np.full(_SHARED_CELLS, discount * max(len(cells), 1) / _SHARED_CELLS)
+    shared[cells] += counts - discount
+    return (shared / shared.sum()).astype(np.float32)
 
 
 def _distinctive(counts: DataFrame, totals: Sequence[int], settings: ToxicitySettings) -> DataFrame:
-    """The rows, at most ``max_expressions``, whose counts the sizes of the classes do not explain."""
+    """The rows whose counts the sizes of the classes do not explain, as a stored table."""
     if not all(totals):
         return counts.limit(0)
     expected = [F.expr("ordinary + toxic") * (total / sum(totals)) for total in totals]
     excess = [F.col(name) / share for name, share in zip(_CLASSES, expected, strict=True)]
     evidence = 2 * sum(F.zeroifnull(F.col(name) * F.log(over)) for name, over in zip(_CLASSES, excess, strict=True))
     clear = (evidence >= settings.min_evidence) & (F.greatest(*excess) >= settings.min_ratio * F.least(*excess))
-    return pin(counts.where(clear).orderBy(F.desc(evidence), counts.columns[0]).limit(settings.max_expressions))
+    return materialize(counts.where(clear))
 
 
 def _handed_down(counts: DataFrame, own: DataFrame, key: str) -> DataFrame:
     """What the next lower order sees: an expression with counts of its own counts once, any other in full."""
-    marked = counts.join(F.broadcast(own.select(key, F.lit(1).alias("once"))), key, "left")
+    marked = attach(counts, own.select(key, F.lit(1).alias("once")), key, key)
     return marked.select(key, *(F.least(name, "once").alias(name) for name in _CLASSES))

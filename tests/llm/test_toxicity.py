@@ -13,9 +13,10 @@ from riskframe.sources.workspace import local_table
 from tests.llm.corpus import documents, in_order, prose, write_tables
 
 
-def fitted(spark, labelled: list[tuple[str, int]]) -> toxicity.ToxicityModel:
+def fitted(spark, labelled: list[tuple[str, int]], **settings) -> toxicity.ToxicityModel:
     labels = local_table(spark, [(at, label) for at, (_, label) in enumerate(labelled)], "doc_id long, toxic int")
-    return toxicity.fit_toxicity_model(documents(spark, [text for text, _ in labelled]), labels)
+    docs = documents(spark, [text for text, _ in labelled])
+    return toxicity.fit_toxicity_model(docs, labels, settings=toxicity.ToxicitySettings(**settings))
 
 
 def with_phrase(draw: random.Random, phrase: str) -> str:
@@ -46,13 +47,26 @@ def test_a_phrase_is_learned_although_its_words_are_harmless(spark, phrase_model
 
 @pytest.mark.parametrize("name", ["phrase_model", "toxicity_model"])
 def test_probabilities_add_up_to_one_in_every_context(request, name):
-    model = request.getfixturevalue(name)
+    model = request.getfixturevalue(name).block(0)
     pieces = np.arange(len(model.shared))
     own = np.concatenate([model.pieces.keys, model.pairs.keys % 2**32])
     pieces[own % len(pieces)] = own
-    assert len(own)
+    assert len(own) and model.n_blocks == 1
     for previous in (12345, *model.backoff.keys[:3]):
-        assert model.probabilities(np.full(len(pieces), previous), pieces).sum(axis=0) == pytest.approx([1, 1], 1e-5)
+        assert model.factors(np.full(len(pieces), previous), pieces).sum(axis=0) == pytest.approx([1, 1], 1e-5)
+
+
+def test_a_model_of_several_blocks_keeps_every_entry_and_scores_alike(strained_spark, phrase_model):
+    draw = random.Random(0)
+    labelled = [(with_phrase(draw, ("lost get", "get lost")[at % 2]), at % 2) for at in range(120)]
+    whole = phrase_model.block(0)
+    n_entries = len(whole.pairs.keys) + len(whole.backoff.keys) + len(whole.pieces.keys)
+    in_blocks = fitted(strained_spark, labelled, block_entries=max(n_entries // 3, 1))
+    assert in_blocks.n_blocks > 1 and in_blocks.pairs.count() == len(whole.pairs.keys)
+
+    docs = documents(strained_spark, [with_phrase(draw, "get lost"), with_phrase(draw, "lost get"), "get", "", None])
+    one, other = (toxicity.score_toxicity(docs, model).sort("doc_id").toPandas() for model in (phrase_model, in_blocks))
+    pd.testing.assert_frame_equal(one, other, rtol=1e-9)
 
 
 def test_many_copies_of_one_toxic_text_do_not_taint_its_ordinary_words(strained_spark):
