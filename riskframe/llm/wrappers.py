@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 from riskframe.llm.batches import text_of
 from riskframe.llm.dom import FLOW, HEADINGS, Node, parse
 from riskframe.llm.frames import attach
+from riskframe.operators.lookup import hot_keys, salted_left_join
 from riskframe.sources.workspace import materialize
 
 COHORT_PAGES = 32
@@ -45,7 +46,10 @@ def extract_main_text(
     Character references are decoded and white space in a block becomes one space. Null or empty HTML gives an empty
     text. A page that is alone on its host, or whose URL is null or names none, is judged by its own structure. Copies
     of an article count once, so they do not make it template, and repeated rows are returned as often as they came.
-    Other columns are ignored, and an empty table gives no rows. The HTML is shuffled once.
+    Other columns are ignored, and an empty table gives no rows.
+
+    The HTML is shuffled once. If a row has more copies than a cohort has pages, copies are first merged within their
+    tasks and later get their text by a salted join. Either way, repeats of a row change no page's text.
     """
     host = F.lower(F.regexp_extract(url_col, r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
     draw = F.xxhash64(id_col, url_col, html_col)
@@ -56,18 +60,35 @@ def extract_main_text(
         F.when(host != "", F.xxhash64(host)).otherwise(0).alias("host"),
         draw.alias("draw"),
     )
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
-    dealt = attach(rows, materialize(sizes), "host", "draw")
-    cohorts = dealt.select("id", "url", "html", "host", F.zeroifnull(F.pmod("draw", "cohorts")).alias("cohort"))
+    copies = rows.groupBy("host", "draw").agg(F.count("*").alias("copies"))
+    hosts = copies.groupBy("host").agg(
+        F.ceil(F.count("*") / cohort_pages).alias("cohorts"), (F.max("copies") > cohort_pages).alias("crowded")
+    )
+    sizes = materialize(hosts.where("cohorts > 1 OR crowded"))
+    if sizes.where("crowded").isEmpty():
+        return _extract_by_cohort(rows, sizes).drop("draw").toDF(id_col, url_col, "text")
+
+    page = F.struct("id", "url", "draw").alias("page")
+    texts = _extract_by_cohort(rows.distinct(), sizes).select(page, "text")
+    # The numbers are stored, so that a task that is run again deals each copy to the same salt.
+    wanted = materialize(rows.select(page, F.monotonically_increasing_id().alias("number")))
+    served = salted_left_join(wanted, texts, hot_keys(wanted.select("page")), "number")
+    return served.select("page.id", "page.url", "text").toDF(id_col, url_col, "text")
+
+
+def _extract_by_cohort(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(id, url, draw, text)`` of each row. ``sizes`` gives the number of cohorts of the hosts that have several."""
+    dealt = attach(rows, sizes, "host", "draw")
+    cohorts = dealt.select(*rows.columns, F.zeroifnull(F.pmod("draw", "cohorts")).alias("cohort"))
 
     def extract(cohort: pa.Table) -> pa.Table:
         sources = cohort["html"].to_pylist()
         groups = [sources] if cohort["host"][0].as_py() else [[html] for html in sources]
         texts = [text for group in groups for text in main_texts(group)]
-        return cohort.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        return cohort.select(["id", "url", "draw"]).append_column("text", pa.array(texts, pa.string()))
 
-    schema = cohorts.select("id", "url").schema.add("text", StringType())
-    return cohorts.groupBy("host", "cohort").applyInArrow(extract, schema).toDF(id_col, url_col, "text")
+    schema = cohorts.select("id", "url", "draw").schema.add("text", StringType())
+    return cohorts.groupBy("host", "cohort").applyInArrow(extract, schema)
 
 
 def main_texts(sources: Sequence[str]) -> list[str]:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskframe.llm import jobs
+from riskframe.llm import jobs, wrappers
 from riskframe.llm.dom import Node
 from riskframe.llm.wrappers import Slot, extract_main_text, main_texts, simple_tree_matching
 from riskframe.sources.workspace import local_table
@@ -115,6 +116,19 @@ def test_nulls_repeats_clashes_and_empty_tables(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_thousands_of_copies_of_a_row_enter_a_cohort_once_and_change_no_text(spark, monkeypatch):
+    rows = [(at, f"//x.example/{at}", page) for at, (page, _) in enumerate(site("unmarked", 40))]
+    rows += [(None, None, "<p>a"), (None, None, "<p>b"), (None, "//y.example", None)]
+    alone = Counter(extract_main_text(local_table(spark, rows, PAGES)).collect())
+
+    extract, sizes = wrappers._extract_by_cohort, []
+    monkeypatch.setattr(wrappers, "_extract_by_cohort", lambda *args: sizes.append(args[0].count()) or extract(*args))
+    repeated = local_table(spark, rows + [rows[0], rows[40]] * 2000, PAGES).repartition(5)
+    crowded = Counter(extract_main_text(repeated).collect())
+    assert crowded == {row: 2001 if row.page_id == 0 or row.text == "a" else 1 for row in alone}
+    assert sizes == [len(rows)]
+
+
 def test_a_crawl_yields_the_text_of_its_article_elements(spark, small_dir):
     expected = []
     for page_id, url, page in pd.read_parquet(f"{small_dir}/pages.parquet").values:
