@@ -70,7 +70,7 @@ class LanguageFilters:
 def fit_language_filters(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", settings: FilterSettings = FilterSettings()
 ) -> LanguageFilters:
-    """Count the n-grams of all rows that name a language, and fill the filters one language at a time.
+    """Count the n-grams of all rows that name a language, and fill each filter with the frequent ones.
 
     Rows without a language, marked ``und`` or without letters teach nothing, so the filters may know no language.
     """
