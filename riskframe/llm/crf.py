@@ -2,6 +2,10 @@
 
 Neighbouring tokens are joined as in a linear chain, and skip edges join distant mentions of the same thing. The loops
 that result rule out exact inference, so marginals come from loopy belief propagation, in training as in use.
+
+The mention with the clearest cue leads, and has a skip edge to every other. So a cue arrives undiminished however many
+mentions there are. Only the next clearest answers it, and only if it has some cue of its own. The other edges are
+directed: those mentions are conditioned on the lead's label, or their mere number would outvote any cue.
 """
 
 from __future__ import annotations
@@ -18,11 +22,16 @@ FREE = -1
 
 # Larger edge weights could make products of messages underflow in single precision.
 _MAX_EDGE_WEIGHT = 7.0
+# A closer mention hears its lead but does not answer: in so short a loop a belief would only confirm itself.
+_MIN_LOOP = 4
+# From this probability of being background, a mention counts as having no cue.
+_BARE = 0.9
 
 
 class Graph(NamedTuple):
     """``features`` has a row of weight numbers per feature template. ``known`` is each token's given label or ``FREE``;
-    a given label also cuts the chain. Skip edges run from ``earlier`` to ``later``, each without repeats."""
+    a given label also cuts the chain, and label 0 is the background. ``earlier`` and ``later`` pair each mention with
+    the next one of the same thing, in order and one thing after another."""
 
     features: Sequence[np.ndarray]
     known: np.ndarray
@@ -30,24 +39,35 @@ class Graph(NamedTuple):
     later: np.ndarray
 
 
+class SkipEdges(NamedTuple):
+    """From ``leads`` to ``followers``, and back where they are ``mutual``. No token hears more than one other."""
+
+    leads: np.ndarray = np.zeros(0, int)
+    followers: np.ndarray = np.zeros(0, int)
+    mutual: np.ndarray = np.zeros(0, bool)
+
+
 class Beliefs(NamedTuple):
-    """Each token's marginals, and the last messages that were sent along the chain and the skip edges."""
+    """Each token's marginals and the last messages that it got along the chain and the skip edges."""
 
     marginals: np.ndarray
     from_left: np.ndarray
     from_right: np.ndarray
-    from_earlier: np.ndarray
-    from_later: np.ndarray
+    from_mention: np.ndarray
+    edges: SkipEdges
 
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Log-potentials: per feature and label, per labels of neighbours, and per labels at the ends of a skip edge."""
+    """Log-potentials: per feature and label, per labels of neighbours, and per labels at the ends of a skip edge.
+
+    Messages that still change after ``sweeps`` sweeps are damped more and more, so that oscillating loops settle too.
+    """
 
     emissions: np.ndarray
     transitions: np.ndarray
     skips: np.ndarray
-    sweeps: int = 6
+    sweeps: int = 50
 
     @classmethod
     def fit(
@@ -71,27 +91,25 @@ class SkipChainCrf:
                     edges.clip(-_MAX_EDGE_WEIGHT, _MAX_EDGE_WEIGHT, out=edges)
         return model
 
-    def infer(self, graph: Graph) -> Beliefs:
-        """Send all messages at once, ``sweeps`` times. The count is fixed so that no document affects another."""
-        own, chain, skip = self._potentials(graph), np.exp(self.transitions), np.exp(self.skips)
-        earlier, later = graph.earlier, graph.later
-        from_left, from_right, local = np.ones_like(own), np.ones_like(own), own.copy()
-        from_earlier, from_later = np.ones((2, len(later), own.shape[1]), own.dtype)
-        for _ in range(self.sweeps):
-            from_left[1:] = _message(local[:-1] * from_left[:-1], chain)
-            from_right[:-1] = _message(local[1:] * from_right[1:], chain.T)
-            from_earlier, from_later = (
-                _message(local[earlier] / from_later * from_left[earlier] * from_right[earlier], skip),
-                _message(local[later] / from_earlier * from_left[later] * from_right[later], skip.T),
-            )
-            local[earlier] = own[earlier]
-            local[later] = own[later] * from_earlier
-            local[earlier] *= from_later
-        return Beliefs(_normalised(local * from_left * from_right), from_left, from_right, from_earlier, from_later)
+    def infer(self, graph: Graph, labels: np.ndarray | None = None) -> Beliefs:
+        """Settle the chain alone, which shows where the cues are, and then the chain and the skip edges together.
+
+        In training, directed edges start from the true ``labels`` of their leads.
+        """
+        own = self._potentials(graph)
+        from_left, from_right, from_mention = messages = np.ones((3, *own.shape), own.dtype)
+        self._settle(own, messages, np.arange(len(own)), SkipEdges())
+        edges = live = _skip_edges(graph, _normalised(own * from_left * from_right)[:, 0])
+        if labels is not None:
+            leads, followers, mutual = edges
+            from_mention[followers[~mutual]] = _normalised(np.exp(self.skips))[labels[leads[~mutual]]]
+            live = SkipEdges(*(column[mutual] for column in edges))
+        self._settle(own, messages, np.append(edges.leads, edges.followers), live)
+        return Beliefs(_normalised(own * from_mention * from_left * from_right), *messages, edges)
 
     def gradients(self, graph: Graph, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected less observed feature counts: the slopes of the negative log-likelihood."""
-        marginals, from_left, from_right, from_earlier, from_later = self.infer(graph)
+        marginals, from_left, from_right, from_mention, (leads, followers, mutual) = self.infer(graph, labels)
         truth = np.eye(len(self.skips), dtype=marginals.dtype)[labels]
 
         def edge_slopes(weights: np.ndarray, one, to_one: np.ndarray, other, to_other: np.ndarray) -> np.ndarray:
@@ -101,13 +119,48 @@ class SkipChainCrf:
 
         features = np.concatenate(graph.features)
         errors = np.tile((marginals - truth).T, len(graph.features))
-        skips = edge_slopes(self.skips, graph.earlier, from_later, graph.later, from_earlier)
+        one, other, led = leads[mutual], followers[mutual], followers[~mutual]
+        skips = edge_slopes(self.skips, one, from_mention[one], other, from_mention[other])
+        skips += truth[leads[~mutual]].T @ (marginals[led] - truth[led])
         return (
             np.column_stack([np.bincount(features, error, len(self.emissions)) for error in errors]),
             edge_slopes(self.transitions, slice(None, -1), from_right[:-1], slice(1, None), from_left[1:]),
             (skips + skips.T) / 2,
         )
 
+    def _settle(self, own: np.ndarray, messages: np.ndarray, first: np.ndarray, edges: SkipEdges) -> None:
+        """Update ``messages`` until none changes. After ``first``, only tokens that heard something new send again,
+        so each document takes as many sweeps as it needs and affects no other."""
+        from_left, from_right, from_mention = messages
+        chain, skip, tolerance = np.exp(self.transitions), np.exp(self.skips), np.sqrt(np.finfo(own.dtype).eps)
+        has_news, ones, sweep = np.zeros(len(own), bool), np.ones(own.shape[1], own.dtype), 0
+
+        def belief(tokens: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            return own.take(tokens, axis=0) * one.take(tokens, axis=0) * other.take(tokens, axis=0)
+
+        def deliver(inbox: np.ndarray, tokens: np.ndarray, new: np.ndarray) -> None:
+            old = inbox.take(tokens, axis=0)
+            if sweep > self.sweeps:
+                new = old * (new / old) ** (self.sweeps / sweep)
+            changed = np.flatnonzero(np.abs(new / old - 1) @ ones > tolerance * len(ones))
+            inbox[tokens[changed]] = new.take(changed, axis=0)
+            has_news[tokens[changed]] = True
+
+        has_news[first] = True
+        while has_news.any():
+            rightward, leftward = np.flatnonzero(has_news[:-1]), np.flatnonzero(has_news[1:]) + 1
+            touched = has_news[edges.leads] | has_news[edges.followers]
+            has_news[:], sweep = False, sweep + 1
+            deliver(from_left, rightward + 1, _message(belief(rightward, from_left, from_mention), chain))
+            deliver(from_right, leftward - 1, _message(belief(leftward, from_right, from_mention), chain.T))
+            if touched.any():
+                leads, followers, mutual = (column[touched] for column in edges)
+                answers = _message(belief(followers, from_left, from_right), skip.T)
+                deliver(from_mention, leads[mutual], answers[mutual])
+                # Dividing by an answer that was never sent holds the lead's marginals fixed.
+                held = np.where(mutual[:, None], 1, from_mention[leads] / answers)
+                deliver(from_mention, followers, _message(belief(leads, from_left, from_right) * held, skip))
+
     def _potentials(self, graph: Graph) -> np.ndarray:
         scores = np.zeros((len(graph.known), len(self.skips)), self.emissions.dtype)
         for numbers in graph.features:
@@ -118,6 +171,22 @@ class SkipChainCrf:
         return potentials
 
 
+def _skip_edges(graph: Graph, background: np.ndarray) -> SkipEdges:
+    """Edges to each mention from the one least likely to be ``background``."""
+    is_first = graph.earlier != np.append(-1, graph.later)[:-1]
+    things = np.cumsum(is_first) - 1
+    mentions, things = np.append(graph.earlier[is_first], graph.later), np.append(things[is_first], things)
+    order = np.lexsort((mentions, background[mentions], things))
+    mentions, things = mentions[order], things[order]
+    is_lead = np.diff(things, prepend=-1) != 0
+    followers, things = mentions[~is_lead], things[~is_lead]
+    leads = mentions[is_lead][things]
+    able = np.flatnonzero((np.abs(followers - leads) >= _MIN_LOOP) & (background[followers] < _BARE))
+    mutual = np.zeros(len(leads), bool)
+    mutual[able] = np.diff(things[able], prepend=-1) != 0
+    return SkipEdges(leads, followers, mutual)
+
+
 def _message(sender: np.ndarray, potential: np.ndarray) -> np.ndarray:
     return _normalised(sender @ potential)
 

@@ -31,7 +31,6 @@ _N_SHAPES = _N_FORMS * 7 * 3
 _WORD_OFFSETS, _SHAPE_OFFSETS = (-3, -2, -1, 0, 1, 2), (-2, -1, 0, 1, 2)
 _PADDING = 3
 _STEM_LENGTH = 6
-_MIN_SKIP = 4
 _MIN_WORD_TEXTS = 5
 _TEXTS_PER_BATCH = 100
 _CHUNK_BYTES = 1 << 17
@@ -91,7 +90,7 @@ class Tokens:
         templates += [(np.roll(shapes, -offset), _N_SHAPES) for offset in _SHAPE_OFFSETS]
         firsts = np.cumsum([0, *(size for _, size in templates)])
         features = [numbers + first for (numbers, _), first in zip(templates, firsts)]
-        return Graph(features, self.labels(given, FREE), *self._skip_edges())
+        return Graph(features, self.labels(given, FREE), *self._repeats())
 
     def labels(self, spans_by_text: Iterable[Sequence[Span]], default: int) -> np.ndarray:
         """The label of the span that each token overlaps. Padding is always ``other``."""
@@ -102,18 +101,15 @@ class Tokens:
                 labels[first : np.searchsorted(self.starts, offset + end)] = LABELS.index(kind)
         return self._padded(labels, 0)
 
-    def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Join each capitalised word to the text's next one with the same stem, and each long number to its repeat.
-
-        Close repeats are left to the chain: in so short a loop a belief would only confirm itself.
-        """
+    def _repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each capitalised word with the text's next one of the same stem, and each long number likewise."""
         lengths, has_digit = self.ends - self.starts, self.forms & _DIGIT != 0
         linked = np.flatnonzero(np.where(has_digit, lengths >= 4, (self.forms >= 16) & (lengths >= 3)))
         stem_ends = np.where(has_digit, self.ends, np.minimum(self.ends, self.starts + _STEM_LENGTH))
         stems = self._hasher(self.starts[linked], stem_ends[linked])
         order = np.argsort(stems, kind="stable")
         stems, linked = stems[order], linked[order]
-        same = (stems[1:] == stems[:-1]) & (np.diff(self.owners[linked]) == 0) & (np.diff(linked) >= _MIN_SKIP)
+        same = (stems[1:] == stems[:-1]) & (np.diff(self.owners[linked]) == 0)
         return self.places[linked[:-1][same]], self.places[linked[1:][same]]
 
     def _padded(self, values: np.ndarray, padding: int) -> np.ndarray:

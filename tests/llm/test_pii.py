@@ -65,6 +65,27 @@ def test_one_cue_labels_all_mentions_but_only_through_skip_edges(tagger):
     assert len(tagged(chain_only, STORY.format("Dr."))) < 3
 
 
+@pytest.mark.parametrize("n_before", [0, 25, 50])
+def test_one_cue_labels_fifty_mentions_wherever_it_stands(tagger, n_before):
+    bare = "The weather was fine. Okonkwo spoke about rivers. "
+    text = f"{bare * n_before}Yesterday Dr. Okonkwo arrived. {bare * (50 - n_before)}"
+    assert tagged(tagger, text) == [("person", "Okonkwo")] * 51
+    assert tagged(tagger, bare * 50) == []
+
+
+def test_a_cue_reaches_past_a_close_repeat(tagger):
+    text = "Dr. Okonkwo left. Okonkwo spoke about rivers. The weather was fine. Later, we thanked Okonkwo."
+    assert tagged(tagger, text) == [("person", "Okonkwo")] * 3
+
+
+def test_evidence_travels_the_whole_length_of_a_chain():
+    transitions, nobody = 6 * np.eye(2), np.zeros(0, int)
+    graph = Graph([np.zeros(40, int)], np.array([1] + [FREE] * 39), nobody, nobody)
+    marginals = SkipChainCrf(np.zeros((1, 2)), transitions, np.zeros((2, 2))).infer(graph).marginals
+    step = np.exp(transitions) / np.exp(transitions).sum(axis=1)
+    np.testing.assert_allclose(marginals[-1], np.linalg.matrix_power(step, 39)[1], atol=1e-6)
+
+
 def test_a_cue_in_one_document_does_not_reach_the_next(tagger):
     texts = [STORY.format("Dr.") + " Dear", "Okonkwo is a large town."]
     assert tagger.tag(texts, 0.8) == [tagger.tag(texts[:1], 0.8)[0], []]
