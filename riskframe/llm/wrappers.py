@@ -7,11 +7,14 @@ vary most. Spark deals each host's pages into cohorts of bounded size, and each
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,8 @@ _CONSTANT_SHARE = 0.8
 _MIN_PAGES_FOR_CONSTANT_PROSE = 8
 _REGION_SHARE = 0.6
 _MAX_LINK_SHARE = 0.8
-_SIBLINGS_AT_ONCE = 32
+_MIN_PAIRS_FOR_ARRAYS = 400
+_CACHED_MATCHINGS = 1 << 16
 
 Matching = list[tuple[int, int, "Matching"]]
 
@@ -234,18 +238,80 @@ def simple_tree_matching(slot: Slot, node: Node) -> tuple[int, Matching]:
     """The largest alignment of two trees that keeps order and ancestry: its score, and which child of ``slot`` meets
     which run of children of ``node``. Nodes must agree in their tag, and score double if also in their names.
 
-    Long lists of siblings are aligned in stretches, so that the work does not grow with the square of their number.
+    Lists of siblings are aligned whole, however long they are.
     """
     if slot.tag != node.tag or (slot.names != node.names and slot.names.isdisjoint(node.names)):
         return 0, []
-    score, matching, runs = 1 + (slot.names == node.names), [], _runs(node)
-    for start in range(0, min(len(slot.children), len(runs)), _SIBLINGS_AT_ONCE):
-        stretch = slice(start, start + _SIBLINGS_AT_ONCE)
-        pairs = [[simple_tree_matching(child, run[0]) for run in runs[stretch]] for child in slot.children[stretch]]
-        for row, column in _best_path([[own for own, _ in row] for row in pairs]):
-            score += pairs[row][column][0]
-            matching.append((start + row, start + column, pairs[row][column][1]))
-    return score, matching
+    score, firsts = 1 + (slot.names == node.names), [run[0] for run in _runs(node)]
+    if not slot.children or not firsts:
+        return score, []
+    if len(slot.children) * len(firsts) >= _MIN_PAIRS_FOR_ARRAYS:
+        met = _align_long_lists(slot.children, firsts)
+    else:
+        pairs = [[simple_tree_matching(child, first) for first in firsts] for child in slot.children]
+        path = _best_path([[own for own, _ in row] for row in pairs])
+        met = [(row, column, *pairs[row][column]) for row, column in path]
+    return score + sum(own for _, _, own, _ in met), [(row, column, below) for row, column, _, below in met]
+
+
+def _align_long_lists(slots: list[Slot], nodes: list[Node]) -> list[tuple[int, int, int, Matching]]:
+    """The siblings that meet, with their scores and matchings. Subtrees of the same shape are compared only once."""
+    (rows, slot_kinds), (columns, node_kinds) = _kinds(slots), _kinds(nodes)
+
+    @lru_cache(_CACHED_MATCHINGS)
+    def match(slot_kind: int, node_kind: int) -> tuple[int, Matching]:
+        return simple_tree_matching(slot_kinds[slot_kind], node_kinds[node_kind])
+
+    size, spread = (len(slot_kinds), len(node_kinds)), np.array(columns)
+    scores = np.fromiter((match(*kinds)[0] for kinds in np.ndindex(size)), np.int32).reshape(size)
+    path = _best_long_path(lambda row: scores[rows[row]].take(spread), len(rows), len(columns))
+    return [(row, column, *match(rows[row], columns[column])) for row, column in path]
+
+
+def _kinds(trees: Sequence[Slot | Node]) -> tuple[list[int], list]:
+    """The number of each tree's shape, and one tree of each shape."""
+    known: dict[tuple, int] = {}
+    numbers = [known.setdefault(_shape(tree), len(known)) for tree in trees]
+    return numbers, list(dict(zip(numbers, trees, strict=True)).values())
+
+
+def _shape(tree: Slot | Node) -> tuple:
+    """All that the matching sees of a tree."""
+    children = tree.children if isinstance(tree, Slot) else [run[0] for run in _runs(tree)]
+    return tree.tag, tree.names, *map(_shape, children)
+
+
+def _best_long_path(scores_of: Callable[[int], np.ndarray], height: int, width: int) -> list[tuple[int, int]]:
+    """The cells of ``_best_path`` without its whole table: few rows are kept, and those between are computed again."""
+
+    def best_from(row: int, below: np.ndarray) -> np.ndarray:
+        options = np.append(np.maximum(below[:-1], below[1:] + scores_of(row)), below[-1])
+        return np.maximum.accumulate(options[::-1])[::-1]
+
+    stride, best = math.isqrt(height), np.zeros(width + 1, np.int32)
+    kept = {height: best}
+    for row in reversed(range(height)):
+        best = best_from(row, best)
+        if row % stride == 0:
+            kept[row] = best
+
+    path, column = [], 0
+    for start in range(0, height, stride):
+        rows = range(start, min(start + stride, height))
+        table = {rows.stop: kept[rows.stop]}
+        for row in reversed(rows):
+            table[row] = best_from(row, table[row + 1])
+        for row in rows:
+            here, below, scores = table[row], table[row + 1], scores_of(row)
+            while here[column]:
+                if scores[column] and here[column] == below[column + 1] + scores[column]:
+                    path.append((row, column))
+                    column += 1
+                    break
+                if here[column] == below[column]:
+                    break
+                column += 1
+    return path
 
 
 def _best_path(scores: list[list[int]]) -> list[tuple[int, int]]:

@@ -95,6 +95,30 @@ def test_matching_keeps_order_and_ancestry():
     assert simple_tree_matching(slot, page) == (8, [(1, 2, [(0, 0, []), (1, 1, [])])])
 
 
+@pytest.mark.parametrize("n_sections", [20, 500])
+def test_a_notice_after_a_long_article_is_still_template(n_sections):
+    draw = random.Random(1)
+    sections = [(prose(draw, 4), prose(draw, 30)) for _ in range(n_sections)]
+    body = "".join(f"<h2>{heading}</h2><p>{paragraph}</p>" for heading, paragraph in sections)
+    page = TEMPLATES["unmarked"].format(title="Long", body=body, noise=prose(draw, 6, "or"), optional="")
+    sources, articles = zip(*site("unmarked", 10), strict=True)
+    assert main_texts([page, *sources]) == ["\n\n".join(["Long", *map("\n\n".join, sections)]), *articles]
+
+
+def test_long_lists_are_aligned_as_by_the_plain_table(monkeypatch):
+    draw = random.Random(2)
+
+    def tree(kind, tag, *widths):
+        tags = draw.choices(["div", "p", "h2"], k=draw.randint(0, widths[0])) if widths else []
+        names = frozenset(draw.choice(["a", "a", "ab"]))
+        return kind(tag, names, [tree(kind, each, *widths[1:]) for each in tags])
+
+    pairs = [(tree(Slot, "body", 70, 3), tree(Node, "body", 70, 3)) for _ in range(40)]
+    found = [simple_tree_matching(*pair) for pair in pairs]
+    monkeypatch.setattr(wrappers, "_MIN_PAIRS_FOR_ARRAYS", 10**9)
+    assert found == [simple_tree_matching(*pair) for pair in pairs]
+
+
 def test_very_deep_and_very_wide_pages_lose_no_text():
     wide = ["<article>" + "".join(f"<div>{page} {at}</div>" for at in range(3000)) for page in "ab"]
     assert [text.count("\n\n") for text in main_texts(wide)] == [2999, 2999]
