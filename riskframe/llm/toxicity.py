@@ -29,7 +29,6 @@ from riskframe.sources.workspace import cached, materialize
 
 _CLASSES = ("ordinary", "toxic")
 _SHARED_CELLS = 1 << 20
-_SKETCH_BITS = 64
 _PIECE_MASK = 2**32 - 1
 
 
@@ -180,8 +179,7 @@ def _preceding(pieces: np.ndarray, owners: np.ndarray) -> np.ndarray:
 def _pair_counts(training: DataFrame, piece_length: int) -> DataFrame:
     """Each pair's continuation count in both classes: after how many different pieces it occurs.
 
-    Unlike a plain count, a thousand copies of one text do not raise it. It is estimated by linear counting from a bit
-    sketch, and a pair that fills its sketch is common enough to be given its plain count.
+    Unlike a plain count, a thousand copies of one text do not raise it. It is exact at every size.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,31 +187,29 @@ def _pair_counts(training: DataFrame, piece_length: int) -> DataFrame:
             for label in pc.unique(batch["label"]):
                 texts = batch["text"].filter(pc.equal(batch["label"], label))
                 partials = [_occurrences(texts[part].to_pylist(), piece_length) for part in chunks(texts)]
-                pair, n, sketch = _merged(*map(np.concatenate, zip(*partials, strict=True)))
-                yield pa.record_batch({"label": pa.repeat(label, len(pair)), "pair": pair, "n": n, "sketch": sketch})
+                pairs, before = _distinct(*map(np.concatenate, zip(*partials, strict=True)))
+                firsts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+                lists = pa.ListArray.from_arrays(np.append(firsts, len(pairs)).astype(np.int32), before)
+                yield pa.record_batch({"label": pa.repeat(label, len(firsts)), "pair": pairs[firsts], "before": lists})
 
-    def continuations(label: int) -> Column:
-        own = F.col("label") == label
-        n, filled = F.sum(F.when(own, F.col("n"))), F.bit_count(F.bit_or(F.when(own, F.col("sketch"))))
-        return F.zeroifnull(F.least(n, F.rint(-_SKETCH_BITS * F.log(1 - filled / _SKETCH_BITS)).cast("long")))
+    partial = training.mapInArrow(tally, "label int, pair long, before array<int>").repartition("pair")
+    triples = partial.withColumn("before", F.explode("before")).distinct()
+    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES)]
+    return triples.groupBy("pair").agg(*counts)
 
-    partial = training.mapInArrow(tally, "label int, pair long, n long, sketch long").repartition("pair")
-    return partial.groupBy("pair").agg(*(continuations(label).alias(name) for label, name in enumerate(_CLASSES)))
 
-
-def _occurrences(texts: Sequence[str], piece_length: int) -> tuple[np.ndarray, ...]:
+def _occurrences(texts: Sequence[str], piece_length: int) -> tuple[np.ndarray, np.ndarray]:
     pieces, owners = _pieces(texts, piece_length)
     previous = _preceding(pieces, owners)
-    sketches = 1 << (_preceding(previous, owners) % _SKETCH_BITS)
-    return _merged(previous << 32 | pieces, np.ones(len(pieces), np.int64), sketches)
+    return _distinct(previous << 32 | pieces, _preceding(previous, owners).astype(np.int32))
 
 
-def _merged(pairs: np.ndarray, counts: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Add up the counts and unite the sketches of equal pairs."""
-    order = np.argsort(pairs)
-    pairs = pairs[order]
-    firsts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
-    return pairs[firsts], np.add.reduceat(counts[order], firsts), np.bitwise_or.reduceat(sketches[order], firsts)
+def _distinct(pairs: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each combination of a pair and the piece before it once, in the order of the pairs."""
+    known, ranks = np.unique(pairs, return_inverse=True)
+    triples = np.sort(ranks << 32 | before.view(np.uint32))
+    triples = triples[np.diff(triples, prepend=-1) != 0]
+    return known[triples >> 32], triples.astype(np.int32)
 
 
 def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> ToxicityModel:

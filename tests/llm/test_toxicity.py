@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,13 @@ def test_many_copies_of_one_toxic_text_do_not_taint_its_ordinary_words(strained_
     assert bakery < 0.3 < rude and empty < 0.3
 
 
+def test_a_common_pair_counts_its_different_predecessors_and_not_its_copies(spark):
+    words = ["".join(letters) for letters in product("bcdfghjklm", repeat=3)]
+    rows = [(label, f"{word} get lost") for label, own in enumerate([words, words[:40]]) for word in own] * 3
+    counts = toxicity._pair_counts(local_table(spark, rows, "label int, text string").repartition(4), 5)
+    assert max((row.ordinary, row.toxic) for row in counts.collect()) == (1000, 40)
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     draw = random.Random(3)
     docs = [{"doc_id": at, "text": with_phrase(draw, "zorg" * (at % 2))} for at in range(60)]
