@@ -19,12 +19,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop null texts, texts without letters, and those of which no language of the corpus has enough n-grams.
 
     A document is never judged by its own ``lang``, which may be null. If there is no language to learn at all, every
-    text with a letter stays. All columns pass through unchanged.
+    text with a letter stays. Sharing an alphabet with a language is no evidence. All columns pass through unchanged.
     """
     filters = jobs.learn_languages(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = language.identify_language(docs.select(F.struct("*").alias("row")), filters, "row.text")
+    rows = docs.select(F.struct("*").alias("row"))
+    identified = language.identify_language(rows, filters, "row.text", single_letters=False)
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 

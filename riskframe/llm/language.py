@@ -101,19 +101,24 @@ def fit_language_filters(
     return filters
 
 
-def identify_language(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, filters: LanguageFilters, text_col: str = "text", single_letters: bool = True
+) -> DataFrame:
     """Add ``lang_pred``, the language that contains most of the text's n-grams, and that share as ``lang_score``.
 
     Shares are corrected for each filter's false positives, and ties go to the language with more training text. Null
     texts and those without a letter get ``und`` and 0, as do all texts if the filters know no language. Rows and other
     columns pass through, except columns with those two names, which are replaced.
+
+    All languages of an alphabet share its letters, so only a score without ``single_letters`` tells whether a language
+    is known at all. Single East Asian characters stand for words or syllables, and always count.
     """
     names = np.array([*filters.languages, UNDETERMINED], dtype=object)
     false_rates = filters.false_positive_rates()
 
     def decide(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hits, n_ngrams = np.zeros((len(texts), len(filters.languages))), np.zeros(len(texts))
-        for ngrams, owners in _ngrams(texts.to_pylist(), filters.settings.orders):
+        for ngrams, owners in _ngrams(texts.to_pylist(), filters.settings.orders, single_letters):
             hits += _popcounts(filters.masks(ngrams), owners, len(texts))[:, : len(filters.languages)]
             n_ngrams += np.bincount(owners, minlength=len(texts))
         shares = (hits / np.maximum(n_ngrams, 1)[:, None] - false_rates) / (1 - false_rates)
@@ -123,7 +128,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_col: str =
     return annotate(docs, text_of(text_col), decide, "lang_pred string, lang_score double")
 
 
-def _ngrams(texts: Sequence[str], orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(
+    texts: Sequence[str], orders: Sequence[int], single_letters: bool = True
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per order, the hashes and text numbers of the n-grams of lower-cased words set off by single spaces."""
     flat = FlatText([f" {text}" for text in texts])
     letters = flat.mapped(lambda char: fold(char) if unicodedata.category(char)[0] in "LM" else _SPACE, np.uint64)
@@ -132,8 +139,11 @@ def _ngrams(texts: Sequence[str], orders: Sequence[int]) -> Iterator[tuple[np.nd
     kept[flat.offsets[:-1]] = True
     kept &= np.repeat(np.logical_or.reduceat(flat.mapped(str.isalpha, bool), flat.offsets[:-1]), lengths)
     owners = owners_of(lengths)
+    alone = in_word
+    if not single_letters:
+        alone = in_word & flat.mapped(lambda char: unicodedata.east_asian_width(char) == "W", bool)
     for order in orders:
-        used = kept & in_word if order == 1 else kept
+        used = kept & alone if order == 1 else kept
         yield window_hashes(letters[used], owners[used], order)
 
 

@@ -39,6 +39,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert tokens[0].decoded.replace(" ", "").replace("</w>", " ").strip() == clean[0]
 
 
+def test_unlearned_languages_are_dropped_although_their_letters_are_known(spark, small_dir, tmp_path):
+    # Sentences made up for the test, in Finnish, Indonesian and Swahili.
+    texts = [
+        "Huomenna lähdemme aikaisin aamulla järvelle kalastamaan, jos sää pysyy kauniina koko päivän.",
+        "Besok pagi kami akan pergi ke pasar untuk membeli sayuran dan buah yang masih segar.",
+        "Kesho asubuhi tutakwenda sokoni kununua mboga na matunda kwa ajili ya watoto wetu.",
+    ]
+    data_dir = write_tables(tmp_path, documents=[{"doc_id": -1, "text": text} for text in texts])
+    known, foreign = (read_corpus_table(spark, folder, "documents") for folder in (small_dir, data_dir))
+    kept = corpus_pipeline.keep_known_languages(spark, known.unionByName(foreign), data_dir)
+    assert sorted(kept.select("doc_id").collect()) == sorted(known.select("doc_id").collect())
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows_clashing_columns_and_empty_tables(spark, tmp_path, name, stage):
     data_dir = write_tables(tmp_path, documents=[{"text": text} for text in ODD_TEXTS * 2], benchmark=[{}])
