@@ -75,7 +75,7 @@ class SecretClassifier:
         for (number, span, by_rule), probability in zip(places, self.probabilities(candidates).tolist(), strict=True):
             if by_rule or probability >= self.threshold:
                 found[number].append(Finding(*span, by_rule, round(probability, 4)))
-        return [sorted(findings, key=lambda finding: finding.start) for findings in found]
+        return [sorted(findings, key=lambda finding: finding.start) for findings in map(_trimmed, texts, found)]
 
 
 def train_classifier(
@@ -150,7 +150,7 @@ def redact_secrets(
 
 
 def _other_candidates(text: str, certain: Sequence[Span]) -> list[Span]:
-    """Blocks, then assigned values, then tokens, as far as they overlap nothing before them."""
+    """Blocks, then assigned values, then tokens, each whole, unless the spans before it already cover all of it."""
     spans = [Span("block", *match.span(1)) for match in _BLOCK.finditer(text)]
     spans += [Span("value", *match.span(1)) for match in _VALUE.finditer(text)]
     spans += [Span("token", *match.span()) for match in _TOKEN.finditer(text) if not _PLAIN.fullmatch(match[0])]
@@ -158,12 +158,26 @@ def _other_candidates(text: str, certain: Sequence[Span]) -> list[Span]:
     for span in certain:
         taken[span.start : span.end] = True
     for span in spans:
-        if not taken[span.start : span.end].any():
+        if not taken[span.start : span.end].all():
             taken[span.start : span.end] = True
             free.append(span)
     return free
 
 
+def _trimmed(text: str, findings: Sequence[Finding]) -> list[Finding]:
+    """The rules' findings, and of each other one the parts that none before it covers, unless only a full stop."""
+    uncovered, parts = np.ones(len(text), np.int8), []
+    for finding in findings:
+        if finding.by_rule:
+            parts.append(finding)
+        else:
+            edges = finding.start + np.flatnonzero(np.diff(uncovered[finding.start : finding.end], prepend=0, append=0))
+            stretches = edges.reshape(-1, 2).tolist()
+            parts += [finding._replace(start=start, end=end) for start, end in stretches if text[start:end] != "."]
+        uncovered[finding.start : finding.end] = 0
+    return parts
+
+
 def _in_context(text: str, span: Span) -> Candidate:
     start = _ASSIGNMENT.match(text, span.start).start(2) if span.kind == "assign" else span.start
     return Candidate(text[max(start - LEFT, 0) : start], text[start : span.end], text[span.end : span.end + RIGHT])

@@ -35,10 +35,10 @@ def rule_spans(text: str, rules: Sequence[Rule]) -> list[Span]:
 
 
 def redact(text: str, spans: Iterable[Span], marker: str) -> str:
-    """The text with one marker in place of each stretch of overlapping spans."""
+    """The text with one marker in place of each stretch of overlapping or touching spans."""
     kept, done = [], 0
     for start, end in sorted((span.start, span.end) for span in spans):
-        if start >= done:
+        if start > done or not kept:
             kept += [text[done:start], marker]
         done = max(done, end)
     return "".join([*kept, text[done:]])

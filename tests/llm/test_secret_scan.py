@@ -100,6 +100,14 @@ def test_redaction_changes_nothing_but_the_secrets(spark, classifier):
     assert secret_scan.redact_secrets(docs, classifier).collect() == expected
 
 
+def test_a_value_that_goes_on_after_the_rule_ends_is_redacted_whole(spark, classifier):
+    # A password made up for the test.
+    texts = ["password=Summer2024!xK9#pQ and more", f"The key is {HEX}."]
+    assert [finding[:4] for finding in classifier.scan(texts)[0]] == [("assign", 0, 19, True), ("value", 19, 26, False)]
+    redacted = secret_scan.redact_secrets(documents(spark, texts), classifier)
+    assert in_order(redacted, "text") == ["[REDACTED] and more", "The key is [REDACTED]."]
+
+
 def test_a_higher_recall_lowers_the_threshold_and_one_class_is_refused(spark):
     rows = [(*candidate, label) for candidate, label in labelled_findings([], 1200, seed=1)]
     findings = local_table(spark, [*rows, (None, None, None, True), ("a", "b", "c", None)], FINDINGS)
