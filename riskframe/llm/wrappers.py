@@ -196,11 +196,20 @@ class Wrapper:
         return distinct
 
     def _region(self, page: Node) -> Node:
-        """Descend for as long as one container holds most of what varies, or of all text if nothing varies."""
+        """Where the page varies most. A lone headed ``article`` is preferred if its body varies too, or if less than
+        its length varies outside it, as among copies of one article."""
         declared = [node for node in page.walk() if node.tag == "article"]
         headed = [node for node in declared if any(each.tag == "h1" for each in node.walk())]
         if len(headed) == 1:
-            return headed[0]
+            (article,) = headed
+            titles = {block for node in article.walk() if node.tag == "h1" for block in node.blocks()}
+            body_varies = any(self._weights[self._slots[block]] for block in article.blocks() if block not in titles)
+            if body_varies or self._weight(page) - self._weight(article) <= article.size():
+                return article
+        return self._most_varying(page)
+
+    def _most_varying(self, page: Node) -> Node:
+        """Descend for as long as one container holds most of what varies, or of all text if nothing varies."""
         weigh = self._weight if self._weight(page) else Node.size
         region = page
         while region.tag != "article" and region.children:

@@ -75,6 +75,12 @@ def test_copies_near_copies_and_a_popular_paragraph_stay_content():
     assert sum(text.endswith("So it goes.") for text in main_texts(quoting)) == 10
 
 
+def test_an_article_element_of_the_template_does_not_hide_the_text_that_varies():
+    sources, articles = zip(*site("unmarked", 10), strict=True)
+    box = "<article><h1>About this site</h1><p>We have brought you the news for many years.</p></article>"
+    assert main_texts([page + box for page in sources]) == list(articles)
+
+
 def test_a_headline_that_a_few_articles_share_stays():
     pages = [f"<article><h1>Live updates</h1><p>{prose(random.Random(seed), 30)}" for seed in range(3)]
     assert all(text.startswith("Live updates\n\n") for text in main_texts(pages))
