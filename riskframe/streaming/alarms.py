@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.policy import BLOCK
 from riskframe.operators.alarms import SERVICE_RULES, STARTED, AlarmRule, Alarms
+from riskframe.operators.lookup import among
 from riskframe.operators.metrics import with_series
 from riskframe.operators.rows import latest_by_key
 from riskframe.sources.history import History, overlaps, touched_stretches
@@ -78,7 +79,7 @@ def watch(readings: DataFrame, alarms: Alarms, out_dir: str, options: StreamOpti
             return
 
         def of_touched_series(rows: DataFrame) -> DataFrame:
-            return rows.join(added.select(*alarms.series).distinct(), list(alarms.series), "left_semi")
+            return among(rows, added.select(*alarms.series).distinct())
 
         nearby = tallies.within([(start - timedelta(seconds=reach_s), end) for start, end in affected])
         is_affected, is_start = overlaps(affected, "period_start"), F.col("event") == STARTED
